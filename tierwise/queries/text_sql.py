@@ -28,7 +28,10 @@ CONTENT_NOISE = (
     "[^a-z]+",
 )
 
-# What stands between a mail and the one it quotes. U+E000 stands in for an R inside a word.
+# A private-use character that stands in for an R inside a word, where it starts no marker.
+INNER_R = chr(0xE000)
+
+# What stands between a mail and the one it quotes.
 QUOTE_MARKERS = (
     r"From\s?:\s?xxxxx@xxxx\.test Sent\s?:.{30,70}Subject\s?:|On.{30,60}wrote:|R[eE]\s?:"
     r"|\*{5}\(PERSON\) Support issue submit|\s?\*{5}\(PHONE\)\s*$"
@@ -80,10 +83,11 @@ def _without_footers(text: str) -> str:
 
 
 def _pieces(mails: str) -> str:
-    guarded = _replaced("interaction_content", rf"([\pL\pN_])R([eE]{SPACE}?:)", "\\1\\2")
+    inside_word = rf"([\pL\pN_])R([eE]{SPACE}?:)"
+    guarded = _replaced("interaction_content", inside_word, rf"\1{INNER_R}\2")
     return f"""
 SELECT row_id, ticket_id, (generate_subscripts(pieces, 1) - 1)::INT AS fragment_no,
-       replace(unnest(pieces), '', 'R') AS fragment
+       replace(unnest(pieces), '{INNER_R}', 'R') AS fragment
 FROM (SELECT *, regexp_split_to_array({guarded}, '{QUOTE_MARKERS}') AS pieces FROM {mails})
 """
 
