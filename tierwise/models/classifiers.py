@@ -1,10 +1,9 @@
-"""The classifiers that can fill a level of the cascade."""
+"""What it takes to fill a level of the cascade, besides `Logistic` and `Forest`."""
 
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassifier
 
 from tierwise.models.examples import LevelExamples
 
@@ -22,37 +21,9 @@ class LevelClassifier(Protocol):
         """Learn from the columns `features`, `label` and `weight` of the examples' rows."""
 
 
-@dataclass(frozen=True)
-class Forest:
-    """A random forest that tries the square root of the features at each node.
-
-    Every leaf must hold 1 / `max_leaves` of the training weight. Without that floor the trees
-    would grow with the data, and a forest has to fit into every task that scores with it.
-    """
-
-    name: ClassVar[str] = "random_forest"
-    trees: int = 300
-    max_depth: int = 30
-    seed: int = 42
-    max_leaves: int = 500
-
-    def fit(self, examples: LevelExamples) -> Model:
-        """Nearly all weights of a term are zero, so two bins carry what its quantiles could."""
-        forest = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            seed=self.seed,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            minWeightFractionPerNode=1 / self.max_leaves,
-            maxBins=2,
-        )
-        return forest.fit(examples.rows)
-
-
 @dataclass(frozen=True)
 class Custom:
-    """Any other Spark ML classifier."""
+    """Any Spark ML classifier."""
 
     estimator: Estimator
     name: str = "custom"

@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 # A model holds numbers for every class and feature, so there is an end to what can be trained.
 MAX_CLASSES = 50_000
 
-# Fitting makes many passes. A task with fewer rows times classes than this mostly waits.
-MIN_WORK_PER_TASK = 200_000
+# Fitting makes many passes, and a task with fewer rows than this would be mostly overhead.
+MIN_ROWS_PER_TASK = 8_000
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def _balanced(rows: DataFrame, level: str, sizes: dict[str, int]) -> DataFrame:
         index.cast("double").alias("label", metadata=nominal),
         F.get(weights, index).alias("weight"),
     )
-    n_tasks = max(2, math.ceil(n_rows * len(sizes) / MIN_WORK_PER_TASK))
+    n_tasks = max(2, math.ceil(n_rows / MIN_ROWS_PER_TASK))
     return checkpoint(examples).coalesce(n_tasks)
 
 

@@ -1,34 +1,18 @@
 """The weighted softmax loss of a table and its gradient, summed by Spark in one pass."""
 
 import math
-import pickle
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# The functions below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# No task or process adds up more partial sums than this.
-MAX_FAN_IN = 64
-
-# Rows in compressed sparse form: row offsets, feature indices, values, labels and weights.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+from tierwise.models.blocks import MAX_FAN_IN, Block, sparse_blocks
 
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        indices, values, labels, weights = batch.columns
-        offsets = indices.offsets.to_numpy()
-        parts = (indices.flatten(), values.flatten(), labels, weights)
-        block = (offsets - offsets[0], *(part.to_numpy() for part in parts))
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _block_moments(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -39,10 +23,10 @@ def _block_moments(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 def _block_loss(coefficients: np.ndarray, block: Block) -> tuple[float, np.ndarray]:
     offsets, indices, values, labels, weights = block
-    indices, lengths = indices.astype(np.intp), np.diff(offsets)
+    indices, starts, lengths = indices.astype(np.intp), offsets[:-1], np.diff(offsets)
     truth = labels, np.arange(len(labels))
 
-    margins = np.stack([np.add.reduceat(row[indices] * values, offsets[:-1]) for row in coefficients])
+    margins = np.stack([np.add.reduceat(row[indices] * values, starts) for row in coefficients])
     margins -= margins.max(axis=0)
     odds = np.exp(margins)
     totals = odds.sum(axis=0)
@@ -60,25 +44,15 @@ def _add(left: tuple, right: tuple) -> tuple:
 
 
 class SoftmaxLoss:
-    """Rows of `features`, `label` and `weight`, cached on the executors as sparse blocks.
+    """The loss of some examples, whose last coefficient is the intercept.
 
-    Every row gets one more feature that is always 1, so the last coefficient is the intercept.
-    Use it as a context manager, which frees the cache.
+    Use it as a context manager, which keeps the examples cached on the executors meanwhile.
     """
 
     def __init__(self, examples: DataFrame, n_features: int):
-        vector = F.unwrap_udt("features")
-        dense_indices = F.sequence(F.lit(0), F.size(vector["values"]) - 1)
-        rows = examples.select(
-            F.array_append(F.coalesce(vector["indices"], dense_indices), n_features).alias("indices"),
-            F.array_append(vector["values"], 1.0).alias("values"),
-            F.col("label").cast("int"),
-            "weight",
-        )
-        packed = rows.mapInArrow(_pack, "block binary").rdd
         self.width = n_features + 1
-        self._blocks = packed.map(lambda row: pickle.loads(row.block))
-        self._depth = max(1, math.ceil(math.log(max(packed.getNumPartitions(), 1), MAX_FAN_IN)))
+        self._blocks = sparse_blocks(examples, n_features)
+        self._depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), MAX_FAN_IN))
 
     def __enter__(self) -> "SoftmaxLoss":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,0 +1,169 @@
+"""What a task does for a forest: place a block's rows in the leaves, count them, choose splits.
+
+A split asks whether a row has a feature. The rows that do move to a new leaf and the others stay
+where they are, so all work is proportional to the non-zero features.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+
+# These functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TREES_PER_GROUP = 10
+MIN_GAIN = 1e-12
+
+# A block's rows by feature: where each feature's rows start, and the rows.
+Postings = tuple[np.ndarray, np.ndarray]
+
+# Sorted codes of (tree, leaf, candidate, class), and the sampled rows that each one stands for.
+Counts = tuple[np.ndarray, np.ndarray]
+
+
+def postings_of(offsets: np.ndarray, indices: np.ndarray, values: np.ndarray) -> Postings:
+    """Turn a block's features per row into its rows per feature."""
+    present = values != 0
+    rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))[present]
+    starts = np.append(0, np.cumsum(np.bincount(indices[present])))
+    return starts, rows[np.argsort(indices[present], kind="stable")]
+
+
+def _rows_with(postings: Postings, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each feature in turn, and how many belong to each."""
+    starts, rows = postings
+    sizes = starts[features + 1] - starts[features]
+    jumps = starts[features] - (np.cumsum(sizes) - sizes)
+    return rows[np.arange(sizes.sum()) + np.repeat(jumps, sizes)], sizes
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+def merge_counts(left: Counts, right: Counts) -> Counts:
+    """The sum of two sets of counts."""
+    codes, counts = map(np.concatenate, zip(left, right))
+    order = np.argsort(codes, kind="stable")
+    starts = _run_starts(codes[order])
+    return codes[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """The sizes that tasks need to know, and their steps.
+
+    `leaves` holds a leaf number per tree and row. `splits` has the columns tree, leaf, feature and
+    new leaf. `candidates` lists the features that each tree may split on; its first is the feature
+    that every row has, whose counts are therefore those of the whole leaf.
+    """
+
+    n_trees: int
+    max_leaves: int
+    n_classes: int
+
+    def roots(self, n_rows: int) -> np.ndarray:
+        """The `leaves` before any split."""
+        return np.zeros((self.n_trees, n_rows), np.min_scalar_type(self.max_leaves))
+
+    def descend(self, leaves: np.ndarray, postings: Postings, splits: np.ndarray) -> np.ndarray:
+        """The `leaves` after one more layer of splits."""
+        tree, leaf, feature, new_leaf = splits.T.astype(np.intp)
+        asked = np.full(self.n_trees * self.max_leaves, -1, np.int32)
+        target = np.zeros(len(asked), leaves.dtype)
+        asked[tree * self.max_leaves + leaf] = feature
+        target[tree * self.max_leaves + leaf] = new_leaf
+
+        width = len(postings[0])
+        trees, features = np.divmod(np.unique(tree * width + feature), width)
+        rows, sizes = _rows_with(postings, features)
+        moved = leaves.flatten()
+        cells = np.repeat(trees * leaves.shape[1], sizes) + rows
+        nodes = np.repeat(trees * self.max_leaves, sizes) + moved[cells]
+        moving = np.flatnonzero(asked[nodes] == np.repeat(features, sizes))
+        moved[cells[moving]] = target[nodes[moving]]
+        return moved.reshape(leaves.shape)
+
+    def count(
+        self,
+        candidates: np.ndarray,
+        leaves: np.ndarray,
+        postings: Postings,
+        labels: np.ndarray,
+        draws: np.ndarray,
+    ) -> Iterator[tuple[int, Counts]]:
+        """Per group of trees, a block's counts. `draws` tells how often a tree sampled a row."""
+        n_candidates = candidates.shape[1]
+        per_leaf = np.int64(n_candidates * self.n_classes)
+        for first in range(0, self.n_trees, TREES_PER_GROUP):
+            features = candidates[first : first + TREES_PER_GROUP].ravel()
+            tree, candidate = np.divmod(np.arange(len(features)), n_candidates)
+            tree += first
+            rows, sizes = _rows_with(postings, features)
+            cells = np.repeat(tree * len(labels), sizes) + rows
+            codes = np.repeat(tree * self.max_leaves * per_leaf + candidate * self.n_classes, sizes)
+            codes += leaves.ravel()[cells] * per_leaf + labels[rows]
+            sampled = np.repeat(codes, draws.ravel()[cells])
+            yield first // TREES_PER_GROUP, np.unique(sampled, return_counts=True)
+
+    def _weigh(self, counted: Counts, n_candidates: int) -> np.ndarray:
+        """The counts as weights that give all classes of a tree's sample an equal share of 1."""
+        codes, counts = counted
+        tree = codes // (self.max_leaves * n_candidates * self.n_classes)
+        tree_class = tree * self.n_classes + codes % self.n_classes
+        whole = codes // self.n_classes % n_candidates == 0
+        sizes = np.bincount(tree_class[whole], counts[whole], self.n_trees * self.n_classes)
+        n_sampled_classes = np.count_nonzero(sizes.reshape(self.n_trees, -1), axis=1)
+        return counts / (sizes[tree_class] * n_sampled_classes[tree])
+
+    def _gains(self, counted: Counts, n_candidates: int) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of (tree, leaf, candidate) that leave weight on both sides, and their Gini gain."""
+        codes, weights = counted[0], self._weigh(counted, n_candidates)
+        option = codes // self.n_classes
+        in_leaf = weights[np.searchsorted(codes, codes - option % n_candidates * self.n_classes)]
+        starts = _run_starts(option)
+        options = option[starts]
+        moving, squares, overlap = (
+            np.add.reduceat(weights * factor, starts) for factor in (1, weights, in_leaf)
+        )
+        whole = np.searchsorted(options, options - options % n_candidates)
+        staying = moving[whole] - moving
+        allowed = np.minimum(moving, staying) >= 1 / self.max_leaves
+        staying_purity = (squares[whole] - 2 * overlap + squares) / np.where(allowed, staying, 1)
+        gains = squares / moving + staying_purity - squares[whole] / moving[whole]
+        useful = allowed & (gains > MIN_GAIN)
+        return options[useful], gains[useful]
+
+    def best_splits(self, candidates: np.ndarray, counted: Counts) -> np.ndarray:
+        """The `splits` for a group of trees, given its counts over all rows."""
+        n_candidates = candidates.shape[1]
+        options, gains = self._gains(counted, n_candidates)
+        ranked = options[np.lexsort((-gains, options // n_candidates))]
+        node, candidate = np.divmod(ranked[_run_starts(ranked // n_candidates)], n_candidates)
+        tree, leaf = np.divmod(node, self.max_leaves)
+
+        nodes = counted[0] // (n_candidates * self.n_classes)
+        n_leaves = np.bincount(nodes[_run_starts(nodes)] // self.max_leaves)
+        new_leaf = n_leaves[tree] + np.arange(len(tree)) - np.searchsorted(tree, tree)
+        return np.column_stack([tree, leaf, candidates[tree, candidate], new_leaf]).astype(np.int32)
+
+    def votes(self, counted: Counts) -> tuple[np.ndarray, np.ndarray]:
+        """From counts of whole leaves: codes of (tree, leaf, class) and the class's share there."""
+        codes, weights = counted[0], self._weigh(counted, 1)
+        nodes = codes // self.n_classes
+        return codes, (weights / np.bincount(nodes, weights)[nodes]).astype(np.float32)
+
+    def ballots(self, codes: np.ndarray, shares: np.ndarray) -> list[np.ndarray]:
+        """`votes` as a table of leaves by classes per tree. A tree that sampled no row abstains."""
+        node, label = np.divmod(codes, self.n_classes)
+        tree, leaf = np.divmod(node, self.max_leaves)
+        n_leaves = np.ones(self.n_trees, np.intp)
+        np.maximum.at(n_leaves, tree, leaf + 1)
+        ends = np.cumsum(n_leaves)
+        table = np.zeros((ends[-1], self.n_classes), np.float32)
+        table[(ends - n_leaves)[tree] + leaf, label] = shares
+        table[~table.any(axis=1)] = 1 / self.n_classes
+        return np.split(table, ends[:-1])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, Settings
 from tierwise.models.cascade import Cascade
-from tierwise.models.classifiers import Forest
+from tierwise.models.forest import Forest
 from tierwise.models.logistic import Logistic
 from tierwise.models.registry import ModelRegistry
 from tierwise.models.ticket_model import TicketModel, fit_models

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,24 +51,28 @@ def file_sizes(spark: SparkSession, path: str, names: str = "*") -> dict[str, in
     return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write or rewrite a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location)) as stream:
+        stream.write(content)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value of a small JSON file."""
-    storage, location = _locate(spark, path)
-    stream = storage.open(location)
-    try:
-        return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write or rewrite a small JSON file."""
-    storage, location = _locate(spark, path)
-    stream = storage.create(location)
-    try:
-        stream.write(json.dumps(value, indent=2, ensure_ascii=False).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, json.dumps(value, indent=2, ensure_ascii=False).encode())
 
 
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
