@@ -1,17 +1,20 @@
 """Comparing results, and running the library's DuckDB statements."""
 
+import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierwise.runtime.sizing import local_frame
+
 
 def _plain(value):
     if isinstance(value, datetime):
@@ -43,11 +46,29 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def apply_to(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]
+) -> list:
+    """The values of a column expression for some texts, in their order."""
+    frame = local_frame(spark, enumerate(texts), "place int, text string").repartition(2)
+    return [value for _, value in sorted(frame.select("place", function(frame.text)).collect())]
+
+
+def read_report(folder: Path) -> list[dict[str, str]]:
+    """The records of all CSV files in a folder, read without Spark."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a folder of tables."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+            scan = f"read_parquet('{table}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM {scan}")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -69,8 +69,14 @@ def _content_noise(desk: Desk) -> list[Noise]:
     ]
 
 
+def _ignoring_case(noise: Noise) -> Noise:
+    """The same as a case-insensitive match on lower-cased text, at about half the cost."""
+    pattern = re.sub(r"(?<!\\)[is]", lambda letter: CASE_VARIANTS[letter[0]], noise.pattern)
+    return noise._replace(pattern=pattern)
+
+
 def _blank_out(text: Column, noise: Noise) -> Column:
-    pattern = "(?U)" + re.sub(r"(?<!\\)[is]", lambda match: CASE_VARIANTS[match[0]], noise.pattern)
+    pattern = f"(?U){noise.pattern}"
     if not noise.hints:
         return F.regexp_replace(text, pattern, " ")
     return evaluate_once(
@@ -88,8 +94,8 @@ def clean_summary(summary: Column | str) -> Column:
 
 def clean_content(content: Column | str, desk: Desk = Desk()) -> Column:
     """A mail body reduced to lower-case unaccented words, without dates, masks or courtesies."""
-    without_noise = reduce(_blank_out, _content_noise(desk), F.lower(or_empty(content)))
-    return squeeze(without_noise, gap="[^a-zıſ]")
+    noise = map(_ignoring_case, _content_noise(desk))
+    return squeeze(reduce(_blank_out, noise, F.lower(or_empty(content))), gap="[^a-zıſ]")
 
 
 def combine_texts(cleaned_summary: Column | str, cleaned_content: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, Settings
+from tierwise.errors import InvalidInputError
 from tierwise.models.cascade import Cascade
 from tierwise.models.forest import Forest
 from tierwise.models.logistic import Logistic
@@ -23,7 +24,6 @@ from tierwise.runtime.workspace import materialize
 from tierwise.sources.csv_files import CsvFiles
 from tierwise.sources.exports import with_row_id
 
-STANDARD_CASCADES = {"rf": Cascade.of(Forest()), "lr": Cascade.of(Logistic())}
 ALL_MODELS = "all"
 TRUTH_NAMES = {level: f"{level}_true" for level in LEVELS}
 
@@ -54,14 +54,17 @@ class TrainingRun:
     score_sheet: DataFrame
 
 
-def choose_cascades(choice: str = ALL_MODELS) -> dict[str, Cascade]:
+def choose_cascades(
+    choice: str = ALL_MODELS, forest: Forest = Forest(), logistic: Logistic = Logistic()
+) -> dict[str, Cascade]:
     """The standard cascades that 'rf', 'lr' or 'all' stands for."""
+    cascades = {"rf": Cascade.of(forest), "lr": Cascade.of(logistic)}
     if choice == ALL_MODELS:
-        return dict(STANDARD_CASCADES)
-    if choice not in STANDARD_CASCADES:
-        options = ", ".join([*STANDARD_CASCADES, ALL_MODELS])
+        return cascades
+    if choice not in cascades:
+        options = ", ".join([*cascades, ALL_MODELS])
         raise ValueError(f"Unknown model {choice!r}; choose one of {options}")
-    return {choice: STANDARD_CASCADES[choice]}
+    return {choice: cascades[choice]}
 
 
 def split_corpus(tickets: DataFrame, settings: Settings = Settings()) -> SplitCorpus:
@@ -107,12 +110,12 @@ def train(
     spark = raw.sparkSession
     models_folder = f"{output}/models"
     tickets = usable_tickets(raw)
-    corpus = split_corpus(tickets, settings)
-    models, summary = run_together(
-        spark,
-        lambda: fit_and_serve(corpus.train, cascades, models_folder, settings),
-        lambda: describe_tickets(tickets),
+    corpus, summary = run_together(
+        spark, lambda: split_corpus(tickets, settings), lambda: describe_tickets(tickets)
     )
+    if summary["n_rows"] < 2:
+        raise InvalidInputError("Training and testing need at least two rows with a root label")
+    models = fit_and_serve(corpus.train, cascades, models_folder, settings)
 
     cases = corpus.test.select(
         F.col("row_id").alias("case_id"), "ticket_id", "ticket_summary", "text_combined", *LEVELS
