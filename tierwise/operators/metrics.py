@@ -111,16 +111,21 @@ def _class_scores(outcomes: DataFrame) -> DataFrame:
 
 def level_metrics(outcomes: DataFrame) -> DataFrame:
     """Per model and level, regardless of the chain: accuracy and the unweighted class means."""
-    n_classes = F.count("class_name")
+
+    def class_mean(score: str) -> Column:
+        """Decimals add up alike in any order, so equal predictions get exactly equal means."""
+        total = F.sum(F.col(score).cast("decimal(20,18)")).cast("double")
+        return _ratio(total, F.count("class_name"))
+
     return (
         _class_scores(outcomes)
         .groupBy(*MODEL_LEVEL)
         .agg(
             F.sum("support").alias("n_samples"),
             _ratio(F.sum("n_correct"), F.sum("support")).alias("accuracy"),
-            _ratio(F.sum("precision"), n_classes).alias("precision_macro"),
-            _ratio(F.sum("recall"), n_classes).alias("recall_macro"),
-            _ratio(F.sum("f1_score"), n_classes).alias("f1_macro"),
+            class_mean("precision").alias("precision_macro"),
+            class_mean("recall").alias("recall_macro"),
+            class_mean("f1_score").alias("f1_macro"),
         )
     )
 

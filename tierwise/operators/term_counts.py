@@ -105,7 +105,8 @@ def frequent_terms(occurrences: DataFrame, min_share: float = 0.001) -> DataFram
             F.count("*").alias("n_rows"),
         )
     )
-    merged = sketches.agg(
+    # Without a key, Spark would make a buffer for each empty partition and fail to serialise it.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_tracked})").alias("sketch"),
         F.sum("n_rows").alias("n_rows"),
     )
