@@ -11,6 +11,7 @@ from tierwise.config import Desk
 from tierwise.functions.strings import (
     WORD_END,
     WORD_START,
+    caseless_hint,
     contains_any,
     evaluate_once,
     or_empty,
@@ -23,15 +24,17 @@ MONTHS = "january february march april may june july august september october no
 SHORT_MONTHS = "jan feb mar apr jun jul aug sep oct nov dec"
 WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday"
 
-# The only letters of lower-cased text that equal an ASCII letter when case is ignored.
-CASE_VARIANTS = {"i": "[iı]", "s": "[sſ]"}
+# The only letters of lower-cased text that equal an ASCII letter when case is ignored. While a body
+# is cleaned, their capitals stand in for them, as classes of ASCII letters match much faster.
+CASE_VARIANTS = {"ı": "I", "ſ": "S"}
 
 
 class Noise(NamedTuple):
     """A pattern to blank out of lower-cased text.
 
     If `hints` are given, every match contains one of them. A substring search is far cheaper
-    than trying several alternatives at each position, so texts without a hint skip the pattern.
+    than a regular expression, so texts without a hint skip the pattern. Hints leave out the
+    letters that have `CASE_VARIANTS`.
     """
 
     pattern: str
@@ -39,7 +42,7 @@ class Noise(NamedTuple):
 
 
 REPLY_PREFIXES = Noise(rf"(?=[swyfr])(?:sv|wg|ynt|fwd?|{WORD_START}re?)\s*:", (":",))
-BRACKETS = Noise(r"[\[\]]")
+BRACKETS = Noise(r"[\[\]]", ("[", "]"))
 
 
 def _content_noise(desk: Desk) -> list[Noise]:
@@ -50,28 +53,32 @@ def _content_noise(desk: Desk) -> list[Noise]:
     return [
         REPLY_PREFIXES,
         BRACKETS,
-        Noise(f"{vendor} support issue submit"),
+        Noise(f"{vendor} support issue submit", ("upport ",)),
         Noise(whole_words("null", "nan"), ("null", "nan")),
         Noise("(?:from|subject|sent) :", (" :",)),
         Noise(whole_words(*MONTHS.split(), *SHORT_MONTHS.split(), *WEEKDAYS.split())),
         Noise(r"\d\d[:.]\d\d"),
-        Noise(rf"{address}|\*{{5}}\([a-zıſ]+\)", (desk.address_mask.lower(), "*")),
-        Noise(rf"dear(?: (?:customer|user)|(?<=^dear){WORD_END})"),
+        Noise(rf"{address}|\*{{5}}\([a-zA-Z]+\)", (caseless_hint(desk.address_mask), "*")),
+        Noise(rf"dear(?: (?:customer|user)|(?<=^dear){WORD_END})", ("dear",)),
         Noise(whole_words("hello", "hallo", "hi", "good morning")),
         Noise(
             "thank you(?: very (?:much|kindly)| for (?:your )?"
-            "(?:patience|cooperation|reply|response|contacting|availability|providing))?"
+            "(?:patience|cooperation|reply|response|contacting|availability|providing))?",
+            ("thank you",),
         ),
-        Noise(f"sent from my {brand}(?: cell)? phone"),
-        Noise("original message"),
-        Noise("customer support team"),
-        Noise("we apologize for the inconvenience"),
+        Noise(f"sent from my {brand}(?: cell)? phone", ("from my ",)),
+        Noise("original message", ("nal me",)),
+        Noise("customer support team", ("upport team",)),
+        Noise("we apologize for the inconvenience", ("we apolog",)),
     ]
 
 
 def _ignoring_case(noise: Noise) -> Noise:
-    """The same as a case-insensitive match on lower-cased text, at about half the cost."""
-    pattern = re.sub(r"(?<!\\)[is]", lambda letter: CASE_VARIANTS[letter[0]], noise.pattern)
+    """Let the pattern's letters match the stand-ins too; escapes such as \\s stay as they are."""
+    pattern = noise.pattern
+    for variant, capital in CASE_VARIANTS.items():
+        letter = capital.lower()
+        pattern = re.sub(rf"(?<!\\)[{letter}{variant}]", f"[{letter}{capital}]", pattern)
     return noise._replace(pattern=pattern)
 
 
@@ -94,8 +101,15 @@ def clean_summary(summary: Column | str) -> Column:
 
 def clean_content(content: Column | str, desk: Desk = Desk()) -> Column:
     """A mail body reduced to lower-case unaccented words, without dates, masks or courtesies."""
-    noise = map(_ignoring_case, _content_noise(desk))
-    return squeeze(reduce(_blank_out, noise, F.lower(or_empty(content))), gap="[^a-zıſ]")
+    text = F.lower(or_empty(content))
+    for variant, capital in CASE_VARIANTS.items():
+        text = F.replace(text, F.lit(variant), F.lit(capital))
+    for noise in _content_noise(desk):
+        text = _blank_out(text, _ignoring_case(noise))
+    text = squeeze(text, gap="[^a-zA-Z]")
+    for variant, capital in CASE_VARIANTS.items():
+        text = F.replace(text, F.lit(capital), F.lit(variant))
+    return text
 
 
 def combine_texts(cleaned_summary: Column | str, cleaned_content: Column | str) -> Column:

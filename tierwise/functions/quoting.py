@@ -6,7 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tierwise.config import Desk
-from tierwise.functions.strings import WORD_START, contains_any, or_empty, starting_like, trim
+from tierwise.functions.strings import (
+    WORD_START,
+    caseless_hint,
+    contains_any,
+    or_empty,
+    starting_like,
+    trim,
+)
 
 PERSON_MASK = r"\*{5}\(PERSON\)"
 PHONE_MASK = r"\*{5}\(PHONE\)"
@@ -40,6 +47,11 @@ def _footer_pattern(desk: Desk) -> str:
     return f"(?iu){openings}(?:{'|'.join(footers)})"
 
 
+def _may_have_footer(text: Column | str, desk: Desk) -> Column:
+    """A cheap test that spares most texts the pattern: each footer names the vendor or a mask."""
+    return contains_any(F.lower(text), [caseless_hint(desk.vendor), "*"])
+
+
 def split_quotes(content: Column, desk: Desk = Desk()) -> Column:
     """The pieces between a mail's quote markers, empty ones included; null for null."""
     may_quote = content.isNull() | contains_any(content, ":*")
@@ -48,12 +60,14 @@ def split_quotes(content: Column, desk: Desk = Desk()) -> Column:
 
 def strip_footers(text: Column | str, desk: Desk = Desk()) -> Column:
     """The trimmed text without the desk's standard footers."""
-    return trim(F.regexp_replace(or_empty(text), _footer_pattern(desk), ""))
+    stripped = F.regexp_replace(text, _footer_pattern(desk), "")
+    return trim(F.when(_may_have_footer(text, desk), stripped).otherwise(or_empty(text)))
 
 
 def count_footers(text: Column | str, desk: Desk = Desk()) -> Column:
     """The number of footers that `strip_footers` removes."""
-    return F.regexp_count(or_empty(text), F.lit(_footer_pattern(desk)))
+    n_footers = F.regexp_count(text, F.lit(_footer_pattern(desk)))
+    return F.when(_may_have_footer(text, desk), n_footers).otherwise(0)
 
 
 def passages(content: Column, desk: Desk = Desk()) -> Column:

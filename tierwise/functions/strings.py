@@ -41,6 +41,14 @@ def contains_any(text: Column, needles: Iterable[str]) -> Column:
     return reduce(or_, (F.contains(text, F.lit(needle)) for needle in needles))
 
 
+def caseless_hint(phrase: str) -> str:
+    """A part of the phrase that is found in the lower case of anything equal to it but for case.
+
+    That rules out 'i' and 's', which also equal 'ı' and 'ſ'.
+    """
+    return max(re.findall("[a-hj-rt-z0-9@. ]+", phrase.lower()), key=len, default="")
+
+
 def squeeze(text: Column, gap: str = r"\s") -> Column:
     """Turn each run of the character class `gap` into one space and trim the ends.
 

@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 from tierwise.config import LEVELS, MISSING
 from tierwise.functions.arrays import literal_array, named_vector, vector_size
 from tierwise.functions.labels import one_hot
-from tierwise.operators.labels import class_counts
+from tierwise.operators.labels import class_sizes
 from tierwise.runtime.concurrency import map_together
-from tierwise.runtime.sizing import collect_bounded
 from tierwise.runtime.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-# A model holds numbers for every class and feature, so there is an end to what can be trained.
-MAX_CLASSES = 50_000
-
 # Fitting makes many passes, and a task with fewer rows than this would be mostly overhead.
 MIN_ROWS_PER_TASK = 8_000
 
@@ -39,24 +35,16 @@ class LevelExamples:
     rows: DataFrame | None
 
 
-def class_sizes(rows: DataFrame, levels: Sequence[str] = LEVELS) -> dict[str, dict[str, int]]:
-    """Per level, the number of rows of each known label, in code point order."""
-    sizes: dict[str, dict[str, int]] = {level: {} for level in levels}
-    counts = collect_bounded(class_counts(rows, levels), MAX_CLASSES, "classes")
-    for level, label, n_rows in sorted(counts):
-        sizes[level][label] = n_rows
-    return sizes
-
-
 def with_features(rows: DataFrame, parent_classes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add `features`: the text features, then a one-hot block for each parent label column."""
-    width = sum(len(classes) for classes in parent_classes.values())
-    if not width:
-        return rows.withColumn("features", F.col("text_features"))
+    n_terms, n_parents = vector_size(rows, "text_features"), sum(map(len, parent_classes.values()))
+    if not n_parents:
+        return rows.select("*", named_vector(F.col("text_features"), "features", n_terms))
     blocks = F.concat(*(one_hot(column, classes) for column, classes in parent_classes.items()))
-    encoded = rows.select("*", named_vector(array_to_vector(blocks), "parents", width))
-    assembler = VectorAssembler(inputCols=["text_features", "parents"], outputCol="features")
-    return assembler.transform(encoded).drop("parents")
+    encoded = rows.select("*", named_vector(array_to_vector(blocks), "parents", n_parents))
+    assembler = VectorAssembler(inputCols=["text_features", "parents"], outputCol="assembled")
+    features = named_vector(F.col("assembled"), "features", n_terms + n_parents)
+    return assembler.transform(encoded).select(*rows.columns, features)
 
 
 def _balanced(rows: DataFrame, level: str, sizes: dict[str, int]) -> DataFrame:
@@ -66,7 +54,7 @@ def _balanced(rows: DataFrame, level: str, sizes: dict[str, int]) -> DataFrame:
     index = (F.array_position(literal_array(list(sizes), "string"), F.col(level)) - 1).cast("int")
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
     examples = rows.select(
-        F.col("features").alias("features", metadata={"level": level}),
+        "features",
         index.cast("double").alias("label", metadata=nominal),
         F.get(weights, index).alias("weight"),
     )

@@ -7,9 +7,8 @@ from tierwise.config import LEVELS
 from tierwise.functions.chains import Chain
 from tierwise.functions.labels import one_hot, per_level
 from tierwise.functions.terms import terms
-from tierwise.models.examples import class_sizes
 from tierwise.models.vocabulary import Vocabulary
-from tierwise.operators.labels import class_counts
+from tierwise.operators.labels import class_counts, class_sizes
 from tierwise.operators.ranking import top_per_key
 from tierwise.operators.term_counts import frequent_terms
 

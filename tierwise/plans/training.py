@@ -125,8 +125,8 @@ def train(
         predictions.append(predict_labelled(model, cases).withColumn("model", F.lit(name)))
         registry = ModelRegistry(spark, models_folder, name)
         locations[name] = registry.location(registry.serving_version())
-    sheet = evaluate(reduce(DataFrame.union, predictions), f"{output}/reports", summary, locations)
-    return TrainingRun(corpus, models, sheet)
+    tested = materialize(reduce(DataFrame.union, predictions))
+    return TrainingRun(corpus, models, evaluate(tested, f"{output}/reports", summary, locations))
 
 
 def train_from_exports(

@@ -15,9 +15,11 @@ MAX_BROADCAST_ROWS = 100_000
 ROW_GROUP_BYTES = 128 * 2**20
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A frame of a few known rows. Passing them as Arrow lets the optimizer see their size."""
-    spark_schema = StructType.fromDDL(schema)
+    spark_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(spark_schema.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(spark_schema))
     return spark.createDataFrame(table, spark_schema)
