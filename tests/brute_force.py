@@ -16,7 +16,8 @@ from tierwise.functions.csv_text import NULL_SPELLINGS
 def read_csv(text: str, skip_spaces: bool) -> tuple[list[str], list[list[str | None]]]:
     """The header and the records of a file, by Python's own CSV reader."""
     lines = io.StringIO(text.removeprefix("\N{BOM}"), newline="")
-    header, *records = [row for row in csv.reader(lines, skipinitialspace=skip_spaces) if row] or [[]]
+    rows = [row for row in csv.reader(lines, skipinitialspace=skip_spaces) if row]
+    header, *records = rows or [[]]
     return header, [[None if cell in NULL_SPELLINGS else cell for cell in row] for row in records]
 
 

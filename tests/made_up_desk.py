@@ -59,6 +59,11 @@ ODD_TEXTS = [
 ]
 
 
+def _mostly(draw: random.Random, labels: tuple, weight: int, *others: str | None) -> list:
+    """The labels, each now and then replaced by one of the others."""
+    return [draw.choice([label] * weight + list(others)) for label in labels]
+
+
 def _mail(draw: random.Random) -> tuple[tuple[str, str, str], str, str]:
     path = draw.choice(list(TOPICS))
     words = draw.sample(TOPICS[path].split(), 3)
@@ -82,12 +87,12 @@ def _interactions(draw: random.Random) -> list[tuple]:
         (y2, y3, y4), summary, content = _mail(draw)
         ticket = draw.choice([7, draw.randrange(100), draw.randrange(100)])
         y2 = draw.choice([y2, y2, y2, f" {y2}{NO_BREAK_SPACE}"])
-        y3, y4 = (draw.choice([label] * 12 + [None, " ", MISSING]) for label in (y3, y4))
+        y3, y4 = _mostly(draw, (y3, y4), 12, None, " ", MISSING)
         records.append((ticket, summary, content, draw.choice(["Shop", None, " "]), y2, y3, y4))
     records += [(7, *texts, "Shop", "Request", None, "Refund") for texts in ODD_TEXTS]
     records += [(None, "Refund", "money back", "nan", "Request", "Payment", "Refund")] * 2
     records += [(7, "typo", "any news?", "Shop", y2, "", "") for y2 in ("Reqeust", "defect")]
-    unlabelled = [(7, "first", "any news?", "Shop", y2, "Other", "Other") for y2 in (None, "", "\t")]
+    unlabelled = [(7, "first", "any news?", "Shop", y2, "Odd", "Odd") for y2 in (None, "", "\t")]
     return [
         (3 * place, ticket, None, *rest, f"desk_{draw.randrange(4)}.csv")
         for place, (ticket, *rest) in enumerate(unlabelled + records + records[:3])
@@ -116,7 +121,8 @@ def _exports(draw: random.Random) -> list[tuple]:
 def _uploads(draw: random.Random) -> list[tuple]:
     texts = [_mail(draw)[1:] for _ in range(12)] + ODD_TEXTS
     header = "Ticket Summary,Interaction content"
-    with_ids = [(place, *pair, draw.choice(["m1", "m1", "", "NULL"])) for place, pair in enumerate(texts)]
+    odd_ids = ["m1", "m1", "", "NULL"]
+    with_ids = [(place, *pair, draw.choice(odd_ids)) for place, pair in enumerate(texts)]
     return [
         ("numbered.csv", _as_csv(header, texts)),
         ("two ids.csv", _as_csv(f"Ticket id,{header},row_id", with_ids)),
@@ -138,19 +144,20 @@ def _chains(draw: random.Random) -> list[tuple]:
     for case in range(60):
         path = draw.choice(list(TOPICS))
         for model in ["rf", "lr", "Svm"][: draw.randint(1, 3)]:
-            truth = [draw.choice([label] * 4 + [MISSING]) for label in path]
+            truth = _mostly(draw, path, 4, MISSING)
             truth[2] = MISSING if model == "Svm" else truth[2]
-            predicted = [draw.choice([label] * 4 + ["Payment", "accuracy", MISSING]) for label in path]
+            predicted = _mostly(draw, path, 4, "Payment", "accuracy", MISSING)
             texts = [draw.choice([None, "", " ", "😀" * 130]) for _ in range(2)]
             confidences = [_confidence(draw) for _ in path]
-            rows.append((case, model, draw.choice([None, 1]), *texts, *truth, *predicted, *confidences))
+            ticket = draw.choice([None, 1])
+            rows.append((case, model, ticket, *texts, *truth, *predicted, *confidences))
     return rows
 
 
 def _log(draw: random.Random) -> list[tuple]:
     rows = []
     for log_id in range(400):
-        path = [draw.choice([label] * 5 + ["Novel", MISSING]) for label in draw.choice(list(TOPICS))]
+        path = _mostly(draw, draw.choice(list(TOPICS)), 5, "Novel", MISSING)
         answers = [value for label in path for value in (label, _confidence(draw))]
         message = draw.choice([None, 5, 5, *(draw.randrange(120) for _ in range(4))])
         version = draw.choice(["lr", "lr", "rf"])

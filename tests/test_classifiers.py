@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
@@ -31,7 +32,8 @@ def random_problem(n_classes, n_rows=200, seed=0):
 def as_examples(spark, features, labels, weights):
     def vector(place, row):
         stored = np.flatnonzero(row)
-        return Vectors.dense(row) if place % 3 == 1 else Vectors.sparse(len(row), stored, row[stored])
+        sparse = Vectors.sparse(len(row), stored, row[stored])
+        return Vectors.dense(row) if place % 3 == 1 else sparse
 
     rows = [
         (vector(place, row), float(label), float(weight))
@@ -91,11 +93,12 @@ def test_each_layer_takes_the_splits_that_brute_force_finds_best():
     for _ in range(6):
         offered = np.array([random.permutation(N_FEATURES)[:3] for _ in range(shape.n_trees)])
         candidates = np.column_stack([np.full(shape.n_trees, N_FEATURES), offered])
-        halves = [
-            dict(shape.count(candidates, leaves[:, p], as_postings(features[p]), labels[p], draws[:, p]))
-            for p in (slice(70), slice(70, None))
+        blocks = [
+            (leaves[:, rows], as_postings(features[rows]), labels[rows], draws[:, rows])
+            for rows in (slice(70), slice(70, None))
         ]
-        splits = shape.best_splits(candidates, merge_counts(halves[0][0], halves[1][0]))
+        counts = [counted for block in blocks for _, counted in shape.count(candidates, *block)]
+        splits = shape.best_splits(candidates, merge_counts(*counts))
         chosen = {(tree, leaf): (feature, new_leaf) for tree, leaf, feature, new_leaf in splits}
 
         expected = leaves.copy()
@@ -140,6 +143,14 @@ def test_a_forest_follows_its_seed_however_its_counts_are_merged(spark, monkeypa
     assert not np.array_equal(reseeded, direct)
 
 
+@pytest.mark.parametrize("classifier", [Logistic(max_iterations=3), Forest(trees=12, max_depth=3)])
+def test_losing_every_cached_block_changes_nothing(spark, monkeypatch, classifier):
+    examples = as_examples(spark, *random_problem(3))
+    cached = probabilities(classifier.fit(examples), examples)
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    np.testing.assert_array_equal(probabilities(classifier.fit(examples), examples), cached)
+
+
 def test_without_any_signal_both_classifiers_call_it_even(spark):
     features, labels, weights = random_problem(2)
     examples = as_examples(spark, 0 * features, labels, weights)

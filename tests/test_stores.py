@@ -121,7 +121,8 @@ def test_a_corrected_row_hands_its_passages_back(spark, tmp_path):
 
 
 def test_alerts_follow_the_thresholds_of_the_latest_run(spark, odd_dir, tmp_path):
-    log, reviews = (read_table(spark, odd_dir, name) for name in ("prediction_log", "label_feedback"))
+    log = read_table(spark, odd_dir, "prediction_log")
+    reviews = read_table(spark, odd_dir, "label_feedback")
     baseline = class_counts(inputs.tickets(spark, odd_dir))
     n_eager = write_alerts(log, reviews, baseline, str(tmp_path), AlertThresholds(0, 1, 1)).count()
     alerts = write_alerts(log, reviews, baseline, str(tmp_path))

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -59,10 +60,8 @@ def test_both_models_from_raw_files(spark, odd_dir):
     n_rows = sum(bool((row.y2 or "").strip()) for row in loaded)
     n_test = -(-n_rows // 5)
     sheet = training.train_all_models(spark, odd_dir).collect()
-    assert_rows(
-        [row[:5] for row in sheet],
-        [(name, level, n_rows, n_rows - n_test, n_test) for name in ("lr", "rf") for level in LEVELS],
-    )
+    assert_rows([row[:2] for row in sheet], product(("lr", "rf"), LEVELS))
+    assert {row[2:5] for row in sheet} == {(n_rows, n_rows - n_test, n_test)}
     assert len({(row.level, row.n_samples) for row in sheet}) == len(LEVELS)
     assert all(0.85 <= row.chained_accuracy <= 1 for row in sheet)
 
@@ -84,7 +83,8 @@ def test_reported_scores_follow_from_the_saved_model(spark, training_run, traine
     answers = ["case_id", *(f"{level}_{part}" for level in LEVELS for part in ("pred", "conf"))]
     for name, scores in report["models"].items():
         written = spark.read.parquet(str(reports / "test_predictions" / f"model={name}"))
-        assert scores["chained_accuracy"] == pytest.approx(brute_force.mean_score(written.collect()))
+        recomputed = brute_force.mean_score(written.collect())
+        assert scores["chained_accuracy"] == pytest.approx(recomputed)
         loaded = TicketModel.load(spark, scores["model_artefact"])
         again = loaded.predict(written.select("case_id", "text_combined"))
         assert sorted(again.select(answers).collect()) == sorted(written.select(answers).collect())

@@ -10,14 +10,21 @@ from tierwise.functions.arrays import literal_array
 from tierwise.functions.strings import trim
 
 
+def trim_label(column: str) -> Column:
+    """The trimmed label. Most begin and end in visible ASCII, which is far quicker to establish."""
+    label = F.col(column)
+    is_trim = label.between("!", "~") & F.substring(label, -1, 1).between("!", "~")
+    return F.when(is_trim, label).otherwise(trim(label))
+
+
 def has_root_label() -> Column:
     """Whether a raw row can be trained on. The null test is kept apart so that scans can use it."""
-    return F.isnotnull(ROOT_LEVEL) & (trim(ROOT_LEVEL) != "")
+    return F.isnotnull(ROOT_LEVEL) & (trim_label(ROOT_LEVEL) != "")
 
 
-def tidy_label(label: Column | str) -> Column:
+def tidy_label(column: str) -> Column:
     """The trimmed label, or the missing token for a null or blank one."""
-    return F.coalesce(F.nullif(trim(label), F.lit("")), F.lit(MISSING))
+    return F.coalesce(F.nullif(trim_label(column), F.lit("")), F.lit(MISSING))
 
 
 def one_hot(label: Column | str, classes: Sequence[str]) -> Column:

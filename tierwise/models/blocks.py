@@ -43,7 +43,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def sparse_blocks(examples: DataFrame, n_features: int) -> "RDD[Block]":
+def sparse_blocks(examples: DataFrame, n_features: int) -> RDD[Block]:
     """Rows of `features`, `label` and `weight`, one block per Arrow batch.
 
     This is an RDD because every pass reuses the same cached arrays and needs no new query plan.

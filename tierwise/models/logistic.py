@@ -64,15 +64,15 @@ def _curvature_scaling(loss: SoftmaxLoss, n_classes: int, penalty: float) -> Sca
 def _descent(gradient: np.ndarray, history: deque, scale: Scaling) -> np.ndarray:
     """The L-BFGS direction (Nocedal 1980) from recent steps and their changes of gradient."""
     direction, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(_dot(step, direction) / _dot(step, change))
-        direction = direction - shares[-1] * change
+    for step, change, curvature in reversed(history):
+        shares.append(_dot(step, direction) / curvature)
+        direction -= shares[-1] * change
     direction = scale(direction)
     if history:
-        step, change = history[-1]
-        direction *= _dot(step, change) / _dot(change, scale(change))
-    for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - _dot(change, direction) / _dot(step, change)) * step
+        _, change, curvature = history[-1]
+        direction *= curvature / _dot(change, scale(change))
+    for (step, change, curvature), share in zip(history, reversed(shares)):
+        direction += (share - _dot(change, direction) / curvature) * step
     return direction
 
 
@@ -96,7 +96,8 @@ def _minimize(
         next_value, next_gradient = objective(point + step)
         iterations += 1
         if next_value <= value - SUFFICIENT_DECREASE * length * promised:
-            history.append((step, next_gradient - gradient))
+            change = next_gradient - gradient
+            history.append((step, change, _dot(step, change)))
             point, value, gradient, length = point + step, next_value, next_gradient, 1.0
         else:
             length *= STEP_SHRINK
@@ -137,7 +138,7 @@ class Logistic:
         return solution
 
     def fit(self, examples: LevelExamples) -> LogisticRegressionModel:
-        """The solution as a Spark ML model, which scores inside the JVM and saves like any other."""
+        """The solution as a Spark ML model, which scores in the JVM and saves like any other."""
         coefficients = self.solve(examples).coefficients
         slopes, intercepts = coefficients[:, :-1], coefficients[:, -1]
         return LogisticRegressionModel._create_from_java_class(

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, MISSING, ROOT_LEVEL, TEXT_COLUMNS
-from tierwise.functions.labels import has_root_label, per_level, tidy_label
-from tierwise.functions.strings import or_empty, trim
+from tierwise.functions.labels import has_root_label, per_level, tidy_label, trim_label
+from tierwise.functions.strings import or_empty
 from tierwise.runtime.sizing import collect_bounded
 
 UNKNOWN_AREA = "nan"
@@ -26,7 +26,7 @@ def normalize_labels(raw: DataFrame) -> DataFrame:
     return raw.where(has_root_label()).withColumns(
         {
             **{column: or_empty(column) for column in TEXT_COLUMNS},
-            "y1": F.coalesce(trim("y1"), F.lit(UNKNOWN_AREA)),
+            "y1": F.coalesce(trim_label("y1"), F.lit(UNKNOWN_AREA)),
             **{level: tidy_label(level) for level in LEVELS},
         }
     )

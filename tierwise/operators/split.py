@@ -57,7 +57,8 @@ def _quotas(rows: DataFrame, settings: SplitSettings) -> list[Quota]:
     n_rows = sum(sizes.values())
     n_train = n_rows - math.ceil(n_rows * Fraction(str(settings.test_share)))
     granted = {stratum: size * n_train // n_rows for stratum, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda stratum: (-(sizes[stratum] * n_train % n_rows), stratum))
+    remainders = {stratum: size * n_train % n_rows for stratum, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda stratum: (-remainders[stratum], stratum))
     for stratum in by_remainder[: n_train - sum(granted.values())]:
         granted[stratum] += 1
     return [Quota(name, size, granted[name], size - granted[name]) for name, size in sizes.items()]
@@ -81,13 +82,13 @@ def _last_training_draws(draws: DataFrame, quotas: list[Quota]) -> DataFrame:
     spark = draws.sparkSession
     offset = F.col("draw.hash") / 2.0**64 + 0.5 - F.col("n_train") / F.col("n_rows")
     margin = QUANTILE_MARGIN / F.sqrt("n_rows")
-    rank = F.sum("count").over(Window.partitionBy("stratum").orderBy(F.asc_nulls_first("last_draw")))
+    in_draw_order = Window.partitionBy("stratum").orderBy(F.asc_nulls_first("last_draw"))
     found = (
         draws.join(F.broadcast(local_frame(spark, quotas, QUOTA_SCHEMA)), "stratum")
         .where(offset <= margin)
         .groupBy("stratum", "n_train", F.when(offset >= -margin, F.col("draw")).alias("last_draw"))
         .count()
-        .withColumn("rank", rank)
+        .withColumn("rank", F.sum("count").over(in_draw_order))
         .where((F.col("rank") == F.col("n_train")) & F.isnotnull("last_draw"))
         .select("stratum", "last_draw")
     )

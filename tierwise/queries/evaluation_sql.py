@@ -2,7 +2,7 @@
 
 
 def scored(chains: str) -> str:
-    """A relation of true and predicted labels, with the depth of its first mistake and its score."""
+    """Rows of true and predicted labels, with the depth of the first mistake and the score."""
     return f"""
 SELECT *,
        coalesce(list_position([

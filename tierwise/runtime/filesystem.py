@@ -1,6 +1,8 @@
 """Small files and folder listings on any storage that Spark can reach (HDFS, S3, local, ...)."""
 
 import json
+import posixpath
+import re
 import uuid
 from contextlib import closing
 from typing import Any
@@ -34,21 +36,31 @@ def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def subfolders(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
-    """The sorted names of a folder's entries, or only of those that hold a given file."""
-    storage, pattern = _locate(spark, f"{folder}/*/{holding}" if holding else f"{folder}/*")
-    found = (status.getPath() for status in storage.globStatus(pattern) or ())
-    return sorted((path.getParent() if holding else path).getName() for path in found)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder lies at the path."""
+    storage, location = _locate(spark, path)
+    return storage.isDirectory(location)
 
 
-def file_sizes(spark: SparkSession, path: str, names: str = "*") -> dict[str, int]:
-    """The size in bytes of a file, or of each file in a folder whose name matches a glob."""
-    storage, location = _locate(spark, path)
-    if storage.isFile(location):
-        found = [storage.getFileStatus(location)]
-    else:
-        found = storage.globStatus(_locate(spark, f"{path}/{names}")[1]) or ()
-    return {status.getPath().toString(): status.getLen() for status in found if status.isFile()}
+def escape(path: str) -> str:
+    """A glob that matches just this path. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, fetched from the JVM in one piece however many there are."""
+    storage, location = _locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.globStatus(location))
+    if not paths:
+        return []
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def subfolders(spark: SparkSession, folder: str, holding: str | None = None) -> list[str]:
+    """The sorted names of a folder's entries, or only of those that hold a given file."""
+    suffix = f"/{holding}" if holding else ""
+    paths = glob(spark, f"{escape(folder)}/*{suffix}")
+    return sorted(posixpath.basename(path.removesuffix(suffix)) for path in paths)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -80,7 +92,7 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     storage, location = _locate(spark, path)
     if storage.exists(location):
         raise FileExistsError(path)
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     write_json(spark, draft, value)
     if not storage.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)

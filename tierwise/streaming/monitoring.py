@@ -30,7 +30,7 @@ class BandCounter:
     """Keeps the counts of `daily_bands` current, counting each log_id once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._entries = AppendTable(spark, f"{folder}/entries", LOG_SCHEMA)
+        self._counted = AppendTable(spark, f"{folder}/counted", "log_id bigint")
         self._counts = KeyedTable(spark, f"{folder}/counts", BAND_SCHEMA, BAND_KEY)
         self._checkpoint = f"{folder}/checkpoint"
 
@@ -39,14 +39,18 @@ class BandCounter:
         return StreamJob.by_load(log, self.process, self._checkpoint)
 
     def process(self, log: DataFrame, load_id: str) -> None:
-        """Add the new entries of one batch to the counts of their days."""
-        added = daily_bands(self._entries.append_unseen(log, "log_id", load_id))
+        """Add the new entries of one batch to the counts of their days.
+
+        Their ids are recorded last, so a retry after any stop still finds the same entries new.
+        """
+        added = daily_bands(self._counted.unseen(log, "log_id"))
         totals = (
-            added.unionByName(self._counts.lookup(added))
+            added.unionByName(self._counts.lookup(daily_bands(log)))
             .groupBy(*BAND_KEY)
             .agg(*(F.sum(count).alias(count) for count in BAND_COUNTS))
         )
         self._counts.upsert(totals, load_id)
+        self._counted.append(log.select("log_id").distinct(), load_id)
 
     def read(self) -> DataFrame:
         """The current counts per day, model and level."""
