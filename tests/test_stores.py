@@ -1,4 +1,4 @@
-"""Tables that grow by loads: repeats, late arrivals and stops."""
+"""Stored tables under reruns, repeats, late arrivals and stops."""
 
 from datetime import timedelta
 
@@ -15,6 +15,7 @@ from tierwise.plans.stores import FeedbackStore, PredictionStore
 from tierwise.queries import inputs, monitoring_sql, text_sql
 from tierwise.runtime.sizing import local_frame
 from tierwise.sinks.loads import AppendTable, KeyedTable
+from tierwise.sinks.results import write_table
 from tierwise.sources.schemas import REVIEW_SCHEMA
 from tierwise.sources.tables import read_table
 
@@ -25,6 +26,14 @@ def pairs(spark, *rows):
     return local_frame(spark, rows, PAIRS)
 
 
+def test_a_result_never_replaces_somebody_elses_folder(spark, tmp_path):
+    (tmp_path / "tickets").mkdir()
+    (tmp_path / "tickets" / "mine.csv").write_text("kept")
+    with pytest.raises(FileExistsError, match="not an earlier result"):
+        write_table(pairs(spark, (1, "a")), str(tmp_path), "tickets")
+    assert (tmp_path / "tickets" / "mine.csv").read_text() == "kept"
+
+
 def test_half_a_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     table.append(pairs(spark, (1, "a")), "first")

@@ -116,7 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         options.run(spark, options).show(SHOWN_ROWS, truncate=40)
-    except (InvalidInputError, FileNotFoundError) as error:
+    except (InvalidInputError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"tierwise: {error}\n")
 
 

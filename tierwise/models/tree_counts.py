@@ -16,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TREES_PER_GROUP = 10
 MIN_GAIN = 1e-12
+DRAW_BITS = 8
 
 # A block's rows by feature: where each feature's rows start, and the rows.
 Postings = tuple[np.ndarray, np.ndarray]
@@ -35,13 +36,15 @@ def postings_of(offsets: np.ndarray, indices: np.ndarray, values: np.ndarray) ->
 def _rows_with(postings: Postings, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of each feature in turn, and how many belong to each."""
     starts, rows = postings
-    sizes = starts[features + 1] - starts[features]
-    jumps = starts[features] - (np.cumsum(sizes) - sizes)
-    return rows[np.arange(sizes.sum()) + np.repeat(jumps, sizes)], sizes
+    firsts, ends = starts[features], starts[features + 1]
+    runs = [rows[first:end] for first, end in zip(firsts.tolist(), ends.tolist())]
+    return np.concatenate(runs or [rows[:0]], dtype=np.intp), ends - firsts
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
+    is_start = np.ones(len(ordered), bool)
+    is_start[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_start)
 
 
 def merge_counts(left: Counts, right: Counts) -> Counts:
@@ -96,18 +99,29 @@ class ForestShape:
         draws: np.ndarray,
     ) -> Iterator[tuple[int, Counts]]:
         """Per group of trees, a block's counts. `draws` tells how often a tree sampled a row."""
-        n_candidates = candidates.shape[1]
-        per_leaf = np.int64(n_candidates * self.n_classes)
-        for first in range(0, self.n_trees, TREES_PER_GROUP):
-            features = candidates[first : first + TREES_PER_GROUP].ravel()
-            tree, candidate = np.divmod(np.arange(len(features)), n_candidates)
-            tree += first
-            rows, sizes = _rows_with(postings, features)
-            cells = np.repeat(tree * len(labels), sizes) + rows
-            codes = np.repeat(tree * self.max_leaves * per_leaf + candidate * self.n_classes, sizes)
-            codes += leaves.ravel()[cells] * per_leaf + labels[rows]
-            sampled = np.repeat(codes, draws.ravel()[cells])
-            yield first // TREES_PER_GROUP, np.unique(sampled, return_counts=True)
+        per_leaf = candidates.shape[1] * self.n_classes
+        per_tree = self.max_leaves * per_leaf
+        entry_type = np.promote_types(np.uint32, np.min_scalar_type(per_tree << DRAW_BITS))
+        candidate_codes = np.arange(0, per_leaf, self.n_classes, dtype=entry_type)
+        labels = labels.astype(entry_type)
+
+        def count_tree(tree: int) -> Counts:
+            """A row's draws ride in the low bits of its code, so a plain sort groups them."""
+            row_codes = leaves[tree].astype(entry_type) * per_leaf + labels
+            rows, sizes = _rows_with(postings, candidates[tree])
+            entries = (row_codes << DRAW_BITS | draws[tree]).take(rows)
+            entries += np.repeat(candidate_codes << DRAW_BITS, sizes)
+            entries.sort()
+            codes = entries >> DRAW_BITS
+            starts = _run_starts(codes)
+            counts = np.add.reduceat(entries & (2**DRAW_BITS - 1), starts, dtype=entry_type)
+            sampled = np.flatnonzero(counts)
+            found = codes[starts[sampled]].astype(np.int64) + tree * per_tree
+            return found, counts[sampled].astype(np.int64)
+
+        for group, first in enumerate(range(0, self.n_trees, TREES_PER_GROUP)):
+            trees = range(first, min(first + TREES_PER_GROUP, self.n_trees))
+            yield group, tuple(map(np.concatenate, zip(*map(count_tree, trees))))
 
     def _weigh(self, counted: Counts, n_candidates: int) -> np.ndarray:
         """The counts as weights that give all classes of a tree's sample an equal share of 1."""

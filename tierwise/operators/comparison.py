@@ -38,7 +38,7 @@ def compare_models(predictions: DataFrame, chain: Chain = Chain()) -> DataFrame:
     later_models = F.slice("pattern", F.col("place") + 2, F.size("pattern"))
     contests = (
         _case_patterns(predictions, chain)
-        .select("*", F.posexplode("pattern").alias("place", "a"))
+        .select("*", F.posexplode_outer("pattern").alias("place", "a"))
         .select("count", "a", F.explode(later_models).alias("b"))
     )
     a, b, n_cases = F.col("a"), F.col("b"), F.sum("count")

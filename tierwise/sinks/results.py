@@ -1,6 +1,7 @@
 """Results that a rerun replaces.
 
-Each is written under a fixed name inside the output folder, so nothing else there is touched.
+Each is written under a fixed name inside the output folder, which also records the names that the
+library has taken. Whatever else lies there is never touched, even if it has the same name.
 """
 
 from collections.abc import Sequence
@@ -8,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tierwise.runtime import filesystem
+
+CLAIMS_FOLDER = "_tierwise"
+
 # Standard CSV: quotes are doubled, and cells keep their outer spaces.
 CSV_OPTIONS = {
     "header": True,
@@ -17,8 +22,15 @@ CSV_OPTIONS = {
 }
 
 
-def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _replacing(
+    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str]
+) -> DataFrameWriter:
+    spark, path, claim = frame.sparkSession, f"{folder}/{name}", f"{folder}/{CLAIMS_FOLDER}/{name}"
+    if not filesystem.exists(spark, claim):
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier result; choose another output folder")
+        filesystem.make_folder(spark, claim)
+    writer = frame.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
     return writer.partitionBy(*partition_by)
 
 
@@ -26,14 +38,14 @@ def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    path = f"{folder}/{name}"
-    _replacing(frame, partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    _replacing(frame, folder, name, partition_by).save(format="parquet")
+    reader = frame.sparkSession.read.schema(frame.schema)
+    return reader.parquet(filesystem.escape(f"{folder}/{name}")).select(*frame.columns)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write any number of rows as a folder of CSV files, each with a header."""
-    _replacing(frame, partition_by).options(**CSV_OPTIONS).csv(f"{folder}/{name}")
+    _replacing(frame, folder, name, partition_by).save(format="csv", **CSV_OPTIONS)
 
 
 def write_report(frame: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
