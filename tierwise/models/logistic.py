@@ -3,7 +3,7 @@
 Spark ML's own fit divides each feature by its standard deviation even when asked not to
 standardise. Rare terms have almost none, so their penalty dominates the search, and TF-IDF input
 takes hundreds of passes. Scaling each step by the curvature of loss and penalty together reaches
-the same optimum in a few dozen. The result is an ordinary Spark ML model.
+the same optimum in about twenty. The result is an ordinary Spark ML model.
 """
 
 import logging
@@ -26,11 +26,13 @@ REMEMBERED_STEPS = 10
 SUFFICIENT_DECREASE = 1e-4
 STEP_SHRINK = 0.3
 
-# A guess at how undecided the fitted model is about a typical row. It affects only the speed.
-TYPICAL_DOUBT = 0.05
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-Scaling = Callable[[np.ndarray], np.ndarray]
+class _Terrain(NamedTuple):
+    """The objective at a point and, if it was measured, a stand-in for its inverse Hessian."""
+
+    value: float
+    gradient: np.ndarray
+    scale: Callable[[np.ndarray], np.ndarray] | None
 
 
 class Solution(NamedTuple):
@@ -46,59 +48,66 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("ij,ij->", left, right))
 
 
-def _curvature_scaling(loss: SoftmaxLoss, n_classes: int, penalty: float) -> Scaling:
-    """An estimate of the inverse Hessian that is diagonal once the features are centred."""
-    sums, squares = loss.moments()
-    total_weight, means = sums[-1], sums[:-1] / sums[-1]
-    doubt = TYPICAL_DOUBT / n_classes
-    curvature = doubt * (squares[:-1] - total_weight * means**2) + penalty
+def _curvature_scaling(sums: np.ndarray, squares: np.ndarray, penalty: float) -> Callable:
+    """An inverse Hessian that is diagonal once each class's features are centred."""
+    totals = sums[:, -1:]
+    means = sums[:, :-1] / totals
+    curvature = squares[:, :-1] - totals * means**2 + penalty
 
     def scale(gradient: np.ndarray) -> np.ndarray:
         slopes = (gradient[:, :-1] - gradient[:, -1:] * means) / curvature
-        intercepts = gradient[:, -1] / (doubt * total_weight) - (slopes * means).sum(axis=1)
-        return np.column_stack([slopes, intercepts])
+        intercepts = gradient[:, -1:] / totals - (slopes * means).sum(axis=1, keepdims=True)
+        return np.hstack([slopes, intercepts])
 
     return scale
 
 
-def _descent(gradient: np.ndarray, history: deque, scale: Scaling) -> np.ndarray:
+def _descent(here: _Terrain, history: deque) -> np.ndarray:
     """The L-BFGS direction (Nocedal 1980) from recent steps and their changes of gradient."""
-    direction, shares = -gradient, []
+    direction, shares = -here.gradient, []
     for step, change, curvature in reversed(history):
         shares.append(_dot(step, direction) / curvature)
         direction -= shares[-1] * change
-    direction = scale(direction)
+    direction = here.scale(direction)
     if history:
         _, change, curvature = history[-1]
-        direction *= curvature / _dot(change, scale(change))
+        direction *= curvature / _dot(change, here.scale(change))
     for (step, change, curvature), share in zip(history, reversed(shares)):
         direction += (share - _dot(change, direction) / curvature) * step
     return direction
 
 
 def _minimize(
-    objective: Objective, point: np.ndarray, scale: Scaling, tolerance: float, max_iterations: int
+    probe: Callable[[np.ndarray, bool], _Terrain],
+    point: np.ndarray,
+    tolerance: float,
+    max_iterations: int,
 ) -> Solution:
-    """Descend until a full step promises less than `tolerance` of the value. A try is a pass."""
+    """Descend until a full step promises less than `tolerance` of the value.
+
+    Each try is one pass over the data. The curvature costs extra and changes ever more slowly, so
+    it is measured only in tries 1, 2, 4, 8 and so on.
+    """
     history: deque = deque(maxlen=REMEMBERED_STEPS)
-    value, gradient = objective(point)
+    here = probe(point, True)
     length, iterations = 1.0, 0
     while True:
-        direction = _descent(gradient, history, scale)
-        promised = -_dot(gradient, direction)
-        converged = promised <= tolerance * value
+        direction = _descent(here, history)
+        promised = -_dot(here.gradient, direction)
+        converged = promised <= tolerance * here.value
         if converged or iterations == max_iterations:
-            return Solution(point, value, iterations, converged)
+            return Solution(point, here.value, iterations, converged)
 
         # The objective is positive, so a step that promises more than all of it is too long.
-        length = min(length, value / promised)
+        length = min(length, here.value / promised)
         step = length * direction
-        next_value, next_gradient = objective(point + step)
         iterations += 1
-        if next_value <= value - SUFFICIENT_DECREASE * length * promised:
-            change = next_gradient - gradient
-            history.append((step, change, _dot(step, change)))
-            point, value, gradient, length = point + step, next_value, next_gradient, 1.0
+        there = probe(point + step, iterations.bit_count() == 1)
+        if there.value <= here.value - SUFFICIENT_DECREASE * length * promised:
+            change = there.gradient - here.gradient
+            if (curvature := _dot(step, change)) > 0:
+                history.append((step, change, curvature))
+            point, here, length = point + step, there._replace(scale=there.scale or here.scale), 1.0
         else:
             length *= STEP_SHRINK
 
@@ -114,22 +123,17 @@ class Logistic:
 
     def solve(self, examples: LevelExamples) -> Solution:
         """The optimal coefficients, with unpenalised intercepts that add up to 0."""
-        n_classes = len(examples.classes)
         penalties = np.append(np.full(examples.n_features, 1 / self.c), 0.0)
+        start = np.zeros((len(examples.classes), len(penalties)))
         with SoftmaxLoss(examples.rows, examples.n_features) as loss:
 
-            def objective(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-                value, gradient = loss(coefficients)
+            def probe(coefficients: np.ndarray, with_curvature: bool) -> _Terrain:
+                value, gradient, *curvature = loss.at(coefficients, with_curvature)
                 pull = penalties * coefficients
-                return float(value) + _dot(pull, coefficients) / 2, gradient + pull
-
-            solution = _minimize(
-                objective,
-                np.zeros((n_classes, loss.width)),
-                _curvature_scaling(loss, n_classes, 1 / self.c),
-                self.tolerance,
-                self.max_iterations,
-            )
+                scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
+                return _Terrain(float(value) + _dot(pull, coefficients) / 2, gradient + pull, scale)
+
+            solution = _minimize(probe, start, self.tolerance, self.max_iterations)
         if not solution.converged:
             log.warning(
                 "Level %s has not converged in %d iterations", examples.level, solution.iterations

@@ -1,8 +1,7 @@
-"""The weighted softmax loss of a table and its gradient, summed by Spark in one pass."""
+"""The weighted softmax loss of a table and its derivatives, summed by Spark in one pass."""
 
 import math
 import sys
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,33 +13,35 @@ from tierwise.models.blocks import MAX_FAN_IN, Block, sparse_blocks
 # These functions travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Keeps the curvature of a class positive even where the model is certain about every row.
+MIN_DOUBT = 1e-5
 
-def _block_moments(width: int, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    offsets, indices, values, _, weights = block
-    weighted = np.repeat(weights, np.diff(offsets)) * values
-    return np.bincount(indices, weighted, width), np.bincount(indices, weighted * values, width)
 
-
-def _block_loss(coefficients: np.ndarray, block: Block) -> tuple[float, np.ndarray]:
+def _block_sums(coefficients: np.ndarray, with_curvature: bool, block: Block) -> list:
     offsets, indices, values, labels, weights = block
     indices, starts, lengths = indices.astype(np.intp), offsets[:-1], np.diff(offsets)
     truth = labels, np.arange(len(labels))
 
+    def per_feature(row_factors: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        products = (np.repeat(factors, lengths) * entries for factors in row_factors)
+        return np.stack([np.bincount(indices, each, coefficients.shape[1]) for each in products])
+
     margins = np.stack([np.add.reduceat(row[indices] * values, starts) for row in coefficients])
     margins -= margins.max(axis=0)
-    odds = np.exp(margins)
-    totals = odds.sum(axis=0)
-    loss = np.sum(weights * (np.log(totals) - margins[truth]))
+    log_chances = margins - np.log(np.exp(margins).sum(axis=0))
+    chances = np.exp(log_chances)
 
-    errors = odds * (weights / totals)
+    errors = weights * chances
     errors[truth] -= weights
-    width = coefficients.shape[1]
-    gradient = [np.bincount(indices, np.repeat(row, lengths) * values, width) for row in errors]
-    return loss, np.stack(gradient)
+    sums = [-np.sum(weights * log_chances[truth]), per_feature(errors, values)]
+    if with_curvature:
+        doubts = weights * (chances * (1 - chances) + MIN_DOUBT)
+        sums += [per_feature(doubts, values), per_feature(doubts, values**2)]
+    return sums
 
 
-def _add(left: tuple, right: tuple) -> tuple:
-    return tuple(a + b for a, b in zip(left, right))
+def _add(left: list, right: list) -> list:
+    return [a + b for a, b in zip(left, right)]
 
 
 class SoftmaxLoss:
@@ -50,7 +51,6 @@ class SoftmaxLoss:
     """
 
     def __init__(self, examples: DataFrame, n_features: int):
-        self.width = n_features + 1
         self._blocks = sparse_blocks(examples, n_features)
         self._depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), MAX_FAN_IN))
 
@@ -61,13 +61,11 @@ class SoftmaxLoss:
     def __exit__(self, *error) -> None:
         self._blocks.unpersist()
 
-    def moments(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per feature, the weighted sums of its values and of their squares."""
-        return self._sum(partial(_block_moments, self.width))
-
-    def __call__(self, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        """The loss and its gradient at a matrix with one row of coefficients per class."""
-        return self._sum(partial(_block_loss, coefficients))
+    def at(self, coefficients: np.ndarray, with_curvature: bool) -> list:
+        """The loss and its gradient, for a matrix with one row of coefficients per class.
 
-    def _sum(self, per_block: Callable[[Block], tuple]) -> tuple:
-        return self._blocks.map(per_block).treeReduce(_add, self._depth)
+        `with_curvature` adds two more such matrices: the sums of the features and of their squares,
+        with each row weighted by the loss's second derivative for that class.
+        """
+        sums = self._blocks.map(partial(_block_sums, coefficients, with_curvature))
+        return sums.treeReduce(_add, self._depth)
