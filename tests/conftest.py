@@ -11,7 +11,10 @@ from tierwise.runtime.session import build_session
 from tierwise.sources.tables import read_table
 
 # Thousands of tiny jobs finish sooner without the optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

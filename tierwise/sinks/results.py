@@ -6,7 +6,7 @@ library has taken. Whatever else lies there is never touched, even if it has the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.runtime import filesystem
@@ -22,15 +22,18 @@ CSV_OPTIONS = {
 }
 
 
-def _replacing(
-    frame: DataFrame, folder: str, name: str, partition_by: Sequence[str]
-) -> DataFrameWriter:
-    spark, path, claim = frame.sparkSession, f"{folder}/{name}", f"{folder}/{CLAIMS_FOLDER}/{name}"
+def _claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a result, provided that it is free or holds an earlier result."""
+    path, claim = f"{folder}/{name}", f"{folder}/{CLAIMS_FOLDER}/{name}"
     if not filesystem.exists(spark, claim):
         if filesystem.exists(spark, path):
             raise FileExistsError(f"{path} is not an earlier result; choose another output folder")
         filesystem.make_folder(spark, claim)
-    writer = frame.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")
+    return path
+
+
+def _replacing(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by)
 
 
@@ -38,19 +41,24 @@ def write_table(
     frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    _replacing(frame, folder, name, partition_by).save(format="parquet")
-    reader = frame.sparkSession.read.schema(frame.schema)
-    return reader.parquet(filesystem.escape(f"{folder}/{name}")).select(*frame.columns)
+    spark = frame.sparkSession
+    path = _claim(spark, folder, name)
+    _replacing(frame, partition_by).parquet(path)
+    return spark.read.schema(frame.schema).parquet(filesystem.escape(path)).select(*frame.columns)
 
 
 def write_csv(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write any number of rows as a folder of CSV files, each with a header."""
-    _replacing(frame, folder, name, partition_by).save(format="csv", **CSV_OPTIONS)
+    _replacing(frame, partition_by).csv(_claim(frame.sparkSession, folder, name), **CSV_OPTIONS)
 
 
 def write_report(frame: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
-    """Write an aggregate that people read as one sorted CSV file."""
-    in_order = frame.repartition(1).sortWithinPartitions(*order)
+    """Write sorted CSV for people to read. Adaptive execution makes a short report one file."""
     structs = (column for column, kind in frame.dtypes if kind.startswith("struct"))
     as_text = {column: F.col(column).cast("string") for column in structs}
-    write_csv(in_order.withColumns(as_text), folder, name)
+    write_csv(frame.orderBy(*order).withColumns(as_text), folder, name)
+
+
+def write_json(spark: SparkSession, value: dict, folder: str, name: str) -> None:
+    """Write a small, nested result as one JSON file."""
+    filesystem.write_json(spark, _claim(spark, folder, name), value)
