@@ -28,7 +28,8 @@ def _quote_pattern(desk: Desk) -> str:
         rf"{PERSON_MASK} Support issue submit",
         rf"\s?{PHONE_MASK}\s*\z",
     ]
-    return rf"(?dU)(?=[FOR*]|\s\*)(?:{'|'.join(markers)})"
+    # The look-ahead tests the first two characters of all markers at once.
+    return rf"(?dU)(?=[^a-z][rneE*])(?:{'|'.join(markers)})"
 
 
 def _footer_pattern(desk: Desk) -> str:

@@ -3,7 +3,7 @@
 Spark ML's own fit divides each feature by its standard deviation even when asked not to
 standardise. Rare terms have almost none, so their penalty dominates the search, and TF-IDF input
 takes hundreds of passes. Scaling each step by the curvature of loss and penalty together reaches
-the same optimum in about twenty. The result is an ordinary Spark ML model.
+the same optimum in a few dozen. The result is an ordinary Spark ML model.
 """
 
 import logging
@@ -27,7 +27,7 @@ SUFFICIENT_DECREASE = 1e-4
 STEP_SHRINK = 0.3
 
 
-class _Terrain(NamedTuple):
+class _Measurement(NamedTuple):
     """The objective at a point and, if it was measured, a stand-in for its inverse Hessian."""
 
     value: float
@@ -62,7 +62,7 @@ def _curvature_scaling(sums: np.ndarray, squares: np.ndarray, penalty: float) ->
     return scale
 
 
-def _descent(here: _Terrain, history: deque) -> np.ndarray:
+def _descent(here: _Measurement, history: deque) -> np.ndarray:
     """The L-BFGS direction (Nocedal 1980) from recent steps and their changes of gradient."""
     direction, shares = -here.gradient, []
     for step, change, curvature in reversed(history):
@@ -78,7 +78,7 @@ def _descent(here: _Terrain, history: deque) -> np.ndarray:
 
 
 def _minimize(
-    probe: Callable[[np.ndarray, bool], _Terrain],
+    measure: Callable[[np.ndarray, bool], _Measurement],
     point: np.ndarray,
     tolerance: float,
     max_iterations: int,
@@ -89,7 +89,7 @@ def _minimize(
     it is measured only in tries 1, 2, 4, 8 and so on.
     """
     history: deque = deque(maxlen=REMEMBERED_STEPS)
-    here = probe(point, True)
+    here = measure(point, True)
     length, iterations = 1.0, 0
     while True:
         direction = _descent(here, history)
@@ -102,7 +102,7 @@ def _minimize(
         length = min(length, here.value / promised)
         step = length * direction
         iterations += 1
-        there = probe(point + step, iterations.bit_count() == 1)
+        there = measure(point + step, iterations.bit_count() == 1)
         if there.value <= here.value - SUFFICIENT_DECREASE * length * promised:
             change = there.gradient - here.gradient
             if (curvature := _dot(step, change)) > 0:
@@ -127,13 +127,14 @@ class Logistic:
         start = np.zeros((len(examples.classes), len(penalties)))
         with SoftmaxLoss(examples.rows, examples.n_features) as loss:
 
-            def probe(coefficients: np.ndarray, with_curvature: bool) -> _Terrain:
+            def measure(coefficients: np.ndarray, with_curvature: bool) -> _Measurement:
                 value, gradient, *curvature = loss.at(coefficients, with_curvature)
                 pull = penalties * coefficients
+                penalised = float(value) + _dot(pull, coefficients) / 2
                 scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
-                return _Terrain(float(value) + _dot(pull, coefficients) / 2, gradient + pull, scale)
+                return _Measurement(penalised, gradient + pull, scale)
 
-            solution = _minimize(probe, start, self.tolerance, self.max_iterations)
+            solution = _minimize(measure, start, self.tolerance, self.max_iterations)
         if not solution.converged:
             log.warning(
                 "Level %s has not converged in %d iterations", examples.level, solution.iterations
