@@ -1,5 +1,6 @@
 """The logistic regression and the forest, on random sparse examples."""
 
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -85,12 +86,25 @@ def gini_gain(weights, labels, moves):
     return purity(moves) + purity(~moves) - purity(moves | ~moves)
 
 
-def test_each_layer_takes_the_splits_that_brute_force_finds_best():
+def gains_by_leaf(features, labels, weights, leaves, offered):
+    """Per leaf of one tree that has a useful split: the gain of each useful feature."""
+    gains = defaultdict(dict)
+    for leaf, feature in product(np.unique(leaves), offered):
+        inside, moves = weights * (leaves == leaf), features[:, feature] > 0
+        if inside[moves].any() and inside[~moves].any():
+            if (gain := gini_gain(inside, labels, moves)) > 1e-12:
+                gains[leaf][feature] = gain
+    return gains
+
+
+@pytest.mark.parametrize("leaves_per_layer", [2, 30])
+def test_each_layer_takes_the_splits_that_brute_force_finds_best(leaves_per_layer):
     features, labels, _ = random_problem(3)
-    shape, random = ForestShape(n_trees=4, max_leaves=25, n_classes=3), np.random.default_rng(1)
+    shape = ForestShape(n_trees=4, max_leaves=6 * leaves_per_layer, n_classes=3)
+    random = np.random.default_rng(1)
     draws = random.poisson(size=(shape.n_trees, len(labels))).astype(np.uint8)
     leaves = shape.roots(len(labels))
-    for _ in range(6):
+    for budget in range(leaves_per_layer, shape.max_leaves + 1, leaves_per_layer):
         offered = np.array([random.permutation(N_FEATURES)[:3] for _ in range(shape.n_trees)])
         candidates = np.column_stack([np.full(shape.n_trees, N_FEATURES), offered])
         blocks = [
@@ -98,23 +112,18 @@ def test_each_layer_takes_the_splits_that_brute_force_finds_best():
             for rows in (slice(70), slice(70, None))
         ]
         counts = [counted for block in blocks for _, counted in shape.count(candidates, *block)]
-        splits = shape.best_splits(candidates, merge_counts(*counts))
-        chosen = {(tree, leaf): (feature, new_leaf) for tree, leaf, feature, new_leaf in splits}
+        splits = shape.best_splits(candidates, budget, merge_counts(*counts))
 
         expected = leaves.copy()
-        for tree, leaf in product(range(shape.n_trees), range(shape.max_leaves)):
+        for tree in range(shape.n_trees):
             weights = draws[tree] / np.bincount(labels, draws[tree])[labels] / shape.n_classes
-            weights = weights * (leaves[tree] == leaf)
-            gains = {
-                feature: gini_gain(weights, labels, moves)
-                for feature, moves in zip(offered[tree], features[:, offered[tree]].T > 0)
-                if min(weights[moves].sum(), weights[~moves].sum()) >= 1 / shape.max_leaves
-            }
-            best = max(gains.values(), default=0)
-            assert ((tree, leaf) in chosen) == (best > 1e-12)
-            if (tree, leaf) in chosen:
-                feature, new_leaf = chosen[tree, leaf]
-                assert gains[feature] == pytest.approx(best)
+            gains = gains_by_leaf(features, labels, weights, leaves[tree], offered[tree])
+            best = sorted((max(each.values()) for each in gains.values()), reverse=True)
+            taken = splits[splits[:, 0] == tree, 1:]
+            room = budget - len(set(leaves[tree]))
+            gained = [gains[leaf][feature] for leaf, feature, _ in taken]
+            assert gained == pytest.approx(best[:room])
+            for leaf, feature, new_leaf in taken:
                 assert new_leaf not in expected[tree]
                 expected[tree, (leaves[tree] == leaf) & (features[:, feature] > 0)] = new_leaf
         leaves = shape.descend(leaves, as_postings(features), splits)

@@ -1,4 +1,4 @@
-"""Training runs and studies, judged by held-out accuracy and by their own reports."""
+"""Training runs and studies, checked by held-out accuracy and by their own reports."""
 
 import json
 from collections import defaultdict

@@ -15,9 +15,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TREES_PER_GROUP = 10
-MIN_GAIN = 1e-12
 DRAW_BITS = 8
 
+# Of a tree's total weight of 1, anything smaller cannot be told from rounding errors.
+MIN_LEAF_WEIGHT = 1e-7
+MIN_GAIN = 1e-12
+
 # A block's rows by feature: where each feature's rows start, and the rows.
 Postings = tuple[np.ndarray, np.ndarray]
 
@@ -145,24 +148,31 @@ class ForestShape:
         )
         whole = np.searchsorted(options, options - options % n_candidates)
         staying = moving[whole] - moving
-        allowed = np.minimum(moving, staying) >= 1 / self.max_leaves
+        allowed = np.minimum(moving, staying) >= MIN_LEAF_WEIGHT
         staying_purity = (squares[whole] - 2 * overlap + squares) / np.where(allowed, staying, 1)
         gains = squares / moving + staying_purity - squares[whole] / moving[whole]
         useful = allowed & (gains > MIN_GAIN)
         return options[useful], gains[useful]
 
-    def best_splits(self, candidates: np.ndarray, counted: Counts) -> np.ndarray:
-        """The `splits` for a group of trees, given its counts over all rows."""
+    def best_splits(self, candidates: np.ndarray, leaf_budget: int, counted: Counts) -> np.ndarray:
+        """The `splits` for a group of trees, given its counts over all rows.
+
+        Each leaf offers its best split. A tree takes the offers in the order of their gain until
+        it has `leaf_budget` leaves.
+        """
         n_candidates = candidates.shape[1]
         options, gains = self._gains(counted, n_candidates)
-        ranked = options[np.lexsort((-gains, options // n_candidates))]
-        node, candidate = np.divmod(ranked[_run_starts(ranked // n_candidates)], n_candidates)
-        tree, leaf = np.divmod(node, self.max_leaves)
-
-        nodes = counted[0] // (n_candidates * self.n_classes)
-        n_leaves = np.bincount(nodes[_run_starts(nodes)] // self.max_leaves)
+        node, candidate = np.divmod(options, n_candidates)
+        by_leaf = np.lexsort((-gains, node))
+        offers = by_leaf[_run_starts(node[by_leaf])]
+        offers = offers[np.lexsort((-gains[offers], node[offers] // self.max_leaves))]
+        tree, leaf = np.divmod(node[offers], self.max_leaves)
+
+        counted_nodes = counted[0] // (n_candidates * self.n_classes)
+        n_leaves = np.bincount(counted_nodes[_run_starts(counted_nodes)] // self.max_leaves)
         new_leaf = n_leaves[tree] + np.arange(len(tree)) - np.searchsorted(tree, tree)
-        return np.column_stack([tree, leaf, candidates[tree, candidate], new_leaf]).astype(np.int32)
+        splits = np.column_stack([tree, leaf, candidates[tree, candidate[offers]], new_leaf])
+        return splits[new_leaf < leaf_budget].astype(np.int32)
 
     def votes(self, counted: Counts) -> tuple[np.ndarray, np.ndarray]:
         """From counts of whole leaves: codes of (tree, leaf, class) and the class's share there."""

@@ -1,4 +1,4 @@
-"""Judging the held-out predictions of several models in `label_chains`."""
+"""Measuring the held-out predictions of several models in `label_chains`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

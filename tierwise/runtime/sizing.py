@@ -53,7 +53,7 @@ def spread(frame: DataFrame, *keys: str, sized_like: DataFrame | None = None) ->
     """Give every core a share of a small input. A large one comes back untouched.
 
     Text processing costs far more per byte than a shuffle does, so idle cores are the greater
-    loss. A stream has no size of its own and is judged by the table given as `sized_like`.
+    loss. A stream has no size of its own and goes by the table given as `sized_like`.
     """
     is_small = _leaves_cores_idle(frame if sized_like is None else sized_like)
     return frame.repartition(_cores(frame), *keys) if is_small else frame
