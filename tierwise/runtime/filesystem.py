@@ -5,7 +5,7 @@ import posixpath
 import re
 import uuid
 from contextlib import closing
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -27,13 +27,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
-def make_scratch_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in `parent` that goes away when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+class ScratchFolder:
+    """A new, uniquely named folder that goes away on `release` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.folder)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder with all that was put into it."""
+        self._storage.delete(self._location, True)
+        self._storage.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of the storage that Spark takes it to be on."""
     storage, location = _locate(spark, path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
-    return path
+    return storage.makeQualified(location).toString()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -28,12 +28,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tierwise/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch(filesystem.ScratchFolder):
+    """Room in the shared folder for the tables of one step; a `with` block frees it at its end."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/tierwise")
+
+    def table(self, frame: DataFrame, compression: str | None = None) -> DataFrame:
+        """Compute a frame once, as Parquet, so that later jobs read only the columns they need."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path, compression=compression)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a wide frame once, as Parquet, so that later jobs read only the columns they need."""
-    spark = frame.sparkSession
-    path = filesystem.make_scratch_folder(spark, f"{shared_folder(spark)}/tierwise") + "/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Compute a wide frame once, as a table that lasts as long as the application."""
+    return Scratch(frame.sparkSession).table(frame)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
