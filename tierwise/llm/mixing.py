@@ -159,4 +159,4 @@ def plan_mix(
     schedule = stream.where(F.col("served") <= total).select(
         "row_key", "epoch", (F.col("served") - F.col("size")).alias("mix_offset")
     )
-    return Mix(sizes, sources, schedule)
+    return Mix(sizes, sources, materialize(schedule))
