@@ -9,10 +9,11 @@ from tests.made_up_desk import MONDAY
 from tests.support import assert_matches_sql, assert_rows, table_rows
 from tierwise.config import AlertThresholds
 from tierwise.operators.labels import class_counts
-from tierwise.plans.corpus import CorpusStore
+from tierwise.plans.corpus_store import CorpusStore
 from tierwise.plans.monitoring import write_alerts
 from tierwise.plans.stores import FeedbackStore, PredictionStore
 from tierwise.queries import inputs, monitoring_sql, text_sql
+from tierwise.runtime import filesystem
 from tierwise.runtime.sizing import local_frame
 from tierwise.sinks.loads import AppendTable, KeyedTable
 from tierwise.sinks.results import write_table
@@ -34,15 +35,14 @@ def test_a_result_never_replaces_somebody_elses_folder(spark, tmp_path):
     assert (tmp_path / "tickets" / "mine.csv").read_text() == "kept"
 
 
-def test_half_a_load_is_invisible_and_can_be_repeated(spark, tmp_path):
+def test_half_a_load_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     table.append(pairs(spark, (1, "a")), "first")
 
-    # A stop between writing the files and marking them as complete.
-    unmarked = pairs(spark, (2, "half")).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
-    )
-    unmarked.parquet(str(tmp_path / "000000002-second"))
+    # A stop between writing the files and publishing them.
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "publish_json", lambda *_: None)
+        table.append(pairs(spark, (2, "half")), "second")
     assert not table.has_load("second")
     assert_rows(table.read(), [(1, "a")])
 
@@ -60,25 +60,50 @@ def test_only_unseen_ids_are_appended(spark, tmp_path):
         assert_rows(added, [(5, "b")])
 
 
-@pytest.mark.parametrize("load_id", ["", "a/b", "snapshot"])
+@pytest.mark.parametrize("load_id", ["", "a/b", "..", "merged"])
 def test_load_ids_must_be_plain_names(spark, tmp_path, load_id):
     with pytest.raises(ValueError, match="id of a load"):
         AppendTable(spark, str(tmp_path), PAIRS).append(pairs(spark), load_id)
 
 
-def test_upserts_outlast_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], max_changes=3)
+def test_upserts_outlast_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["id"], fan_in=3)
     expected = {}
     for load in range(6, 0, -1):
         rows = {0: f"hot {load}", load % 4 + 1: f"value {load}"}
         table.upsert(pairs(spark, *rows.items()), f"load{load}")
         expected |= rows
     table.upsert(pairs(spark, (0, "replayed")), "load6")
-    assert len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert len(list(tmp_path.glob("segments/merged/*"))) == 2
     assert_rows(table.read(), expected.items())
     assert_rows(table.lookup(spark.range(-1, 2)), [(0, expected[0]), (1, expected[1])])
 
 
+def test_the_hundredth_load_finds_few_files(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for load in range(99):
+        table.append(spark.range(load, load + 1, numPartitions=1), f"load{load}")
+    resumed = AppendTable(spark, str(tmp_path), "id bigint")
+    unseen = resumed.unseen(spark.range(95, 100), "id")
+    assert len(unseen.inputFiles()) <= 8
+    assert_rows(resumed.append_unseen(spark.range(95, 100), "id", "load99"), [(99,)])
+    assert_rows(resumed.read(), [(n,) for n in range(100)])
+    assert_rows(resumed.read(before_load="load2"), [(0,), (1,)])
+
+
+def test_a_late_mail_revises_only_the_rows_that_lose_a_passage(spark, tmp_path):
+    def mails(rows):
+        frame = local_frame(spark, rows, "row_id bigint, interaction_content string")
+        blanks = dict.fromkeys(["ticket_summary", "y1", "y3", "y4"], F.lit(""))
+        return frame.withColumns(blanks | {"ticket_id": F.lit(7), "y2": F.lit("A")})
+
+    store = CorpusStore(spark, str(tmp_path))
+    store.merge(mails((n, f"{'x' * n} Re: common") for n in range(1, 200)), "catch_all")
+    store.merge(mails([(0, "common")]), "late")
+    written = spark.read.parquet(str(tmp_path / "segments/late/*"))
+    assert_rows(written.select("row_id", "text_combined"), [(0, "common"), (1, "x")])
+
+
 def test_the_log_may_arrive_in_any_order_and_more_than_once(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "prediction_log")
     store = PredictionStore(spark, str(tmp_path))

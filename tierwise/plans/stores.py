@@ -21,7 +21,7 @@ class _NewestPerMessage:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, order: Sequence[str]):
         self._current = KeyedTable(spark, f"{folder}/current", schema, key=["message_id"])
-        self._quarantine = AppendTable(spark, f"{folder}/quarantine", schema)
+        self._quarantine = AppendTable(spark, f"{folder}/quarantine", schema, key=order[-1:])
         self._order = order
         self._id_column = order[-1]
 

@@ -61,8 +61,8 @@ class FeedbackMatcher:
     """Appends the pairs of `match_reviews` as soon as the later of their two rows has arrived."""
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = MATCH_HOURS):
-        self._entries = AppendTable(spark, f"{folder}/entries", LOG_SCHEMA)
-        self._approvals = AppendTable(spark, f"{folder}/approvals", VERDICT_SCHEMA)
+        self._entries = AppendTable(spark, f"{folder}/entries", LOG_SCHEMA, ["log_id"])
+        self._approvals = AppendTable(spark, f"{folder}/approvals", VERDICT_SCHEMA, ["feedback_id"])
         self._matches = AppendTable(spark, f"{folder}/matches", MATCH_SCHEMA)
         self._checkpoint = f"{folder}/checkpoint"
         self._hours = hours
@@ -93,7 +93,7 @@ class FeedbackMatcher:
             return F.col(column).between(start - reach, end + reach)
 
         all_approvals = self._approvals.read().where(in_reach("reviewed_at"))
-        old_entries = self._entries.read(without_load=load_id).where(
+        old_entries = self._entries.read(before_load=load_id).where(
             in_reach("prediction_timestamp_utc")
         )
         matches = match_reviews(new_entries, all_approvals, self._hours).union(
