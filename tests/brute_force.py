@@ -21,6 +21,22 @@ def read_csv(text: str, skip_spaces: bool) -> tuple[list[str], list[list[str | N
     return header, [[None if cell in NULL_SPELLINGS else cell for cell in row] for row in records]
 
 
+def read_damaged(text: str, skip_spaces: bool) -> tuple[list, list, int | None, int | None]:
+    """The header, the records without row labels, and where surplus cells or an open quote lie."""
+    lines = io.StringIO(text.removeprefix("\N{BOM}") + "\nend", newline="").readlines()
+    reader, rows, first_line = csv.reader(lines, skipinitialspace=skip_spaces), [], 0
+    for row in reader:
+        if lines[first_line].strip(" \t\r\n"):
+            rows.append(row)
+        first_line = reader.line_num
+    open_record = None if rows.pop() == ["end"] else len(rows)
+    header, *records = rows or [[]]
+    n_labels = max(len(records[0]) - len(header), 0) if records else 0
+    records = [[None if it in NULL_SPELLINGS else it for it in row[n_labels:]] for row in records]
+    surplus = next((n for n, row in enumerate(records, 1) if len(row) > len(header)), None)
+    return header, records, surplus, open_record
+
+
 def terms(text: str) -> Counter:
     """The words and word pairs of a text."""
     bare = "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c))

@@ -1,17 +1,20 @@
-"""Checking and reading the CSV files held in `ticket_exports` and `message_uploads`."""
+"""Checking and reading the CSV files that the desk's tables hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.plans.ingest import load_exports
+from tierwise.plans.ingest import load_exports, load_files
 from tierwise.queries import inputs
+from tierwise.runtime.sizing import spread
 from tierwise.runtime.workspace import new_folder
-from tierwise.sources.exports import check_exports
-from tierwise.sources.uploads import check_uploads, upload_messages
+from tierwise.sources.exports import check_exports, parse_exports
+from tierwise.sources.tables import read_table
+from tierwise.sources.uploads import check_uploads, parse_uploads, upload_messages
 
 
 def validate_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per training file: whether it is usable, what it lacks, its phantom columns and records."""
-    return check_exports(inputs.exports(spark, data_dir))
+    return check_exports(inputs.exports(spark, data_dir)).drop("fault_record")
 
 
 def load_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +25,17 @@ def load_ticket_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: whether it can be scored, and which column identifies its messages."""
-    return check_uploads(inputs.uploads(spark, data_dir))
+    return check_uploads(inputs.uploads(spark, data_dir)).drop("fault_record")
 
 
 def read_upload_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all usable uploads, under their own ids or else numbered."""
     return upload_messages(inputs.uploads(spark, data_dir))
+
+
+def read_damaged_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of cut-off, merged or hand-edited files, or why and where each is refused."""
+    files = spread(read_table(spark, data_dir, "damaged_files"))
+    is_export = F.col("kind") == "export"
+    exports, uploads = parse_exports(files.where(is_export)), parse_uploads(files.where(~is_export))
+    return load_files(exports, uploads, new_folder(spark, "files"))

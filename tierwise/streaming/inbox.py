@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierwise.runtime import filesystem
+from tierwise.streaming.job import streaming_session
 
 
 class Inbox:
@@ -23,9 +24,14 @@ class Inbox:
         """Let the rows arrive."""
         rows.to(self._schema).write.mode("append").parquet(self._folder)
 
-    def stream(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """The arriving rows. Without a size limit, a batch is all that came since the last one."""
-        reader = self._spark.readStream.schema(self._schema)
+    def stream(
+        self, max_batch_bytes: int | None = None, state_partitions: int | None = None
+    ) -> DataFrame:
+        """The arriving rows, in a `streaming_session`.
+
+        Without a size limit, a batch is all that came since the last one.
+        """
+        reader = streaming_session(self._spark, state_partitions).readStream.schema(self._schema)
         if max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self._folder)

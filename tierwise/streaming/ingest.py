@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.labels import normalize_labels
 from tierwise.sinks.loads import AppendTable
-from tierwise.sources.csv_files import OK
-from tierwise.sources.exports import COLUMNS_BY_HEADER, check_exports, export_tickets, parse_exports
-from tierwise.streaming.job import StreamJob
+from tierwise.sources import csv_folders
+from tierwise.sources.csv_files import OK, CsvFiles
+from tierwise.sources.exports import (
+    COLUMNS_BY_HEADER,
+    DIALECT,
+    check_exports,
+    export_tickets,
+    parse_exports,
+)
+from tierwise.streaming.job import StreamJob, streaming_session
 
 TICKET_SCHEMA = (
     "source_file string, record_no bigint, "
@@ -26,17 +33,42 @@ class ExportIngest:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self.tickets = AppendTable(spark, f"{folder}/tickets", TICKET_SCHEMA)
         self.receipts = AppendTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
         self._checkpoint = f"{folder}/checkpoint"
 
     def job(self, files: DataFrame) -> StreamJob:
-        """The job for a stream of file_name and csv_text, such as `csv_folders.stream_files`."""
-        return StreamJob.by_load(files, self.process, self._checkpoint)
+        """The job for a stream of file_name and csv_text."""
+
+        def store_texts(texts: DataFrame, load_id: str) -> None:
+            self.store(parse_exports(texts), load_id)
+
+        return StreamJob.by_load(files, store_texts, self._checkpoint)
+
+    def watch(
+        self,
+        landing: str,
+        files_per_batch: int = 1000,
+        max_whole_bytes: int = csv_folders.MAX_WHOLE_FILE_BYTES,
+    ) -> StreamJob:
+        """The job for a folder into which finished `*.csv` files are moved.
+
+        The stream only tells their names. They are read like any batch, large ones in blocks.
+        """
+        spark = self._spark
+
+        def store_landed(landed: DataFrame, load_id: str) -> None:
+            empty = self.receipts.unseen(csv_folders.empty_files(spark, landing), "file_name")
+            if names := [name for (name,) in landed.union(empty).collect()]:
+                files = csv_folders.read_files(spark, landing, DIALECT, names, max_whole_bytes)
+                self.store(files, load_id)
+
+        names = csv_folders.stream_file_names(streaming_session(spark), landing, files_per_batch)
+        return StreamJob.by_load(names, store_landed, self._checkpoint, skip_empty=False)
 
-    def process(self, files: DataFrame, load_id: str) -> None:
+    def store(self, exports: CsvFiles, load_id: str) -> None:
         """Store one batch of files. The receipts count what really reached the ticket table."""
-        exports = parse_exports(files)
         self.tickets.append(normalize_labels(export_tickets(exports)), load_id)
         stored = self.tickets.read_load(load_id).groupBy(F.col("source_file").alias("file_name"))
         n_stored = F.zeroifnull("count")

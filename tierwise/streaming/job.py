@@ -1,34 +1,34 @@
 """Running a stream from its checkpoint, either for good or until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the user has left open, just long enough for a stream to copy them.
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session of its own for a stream, with the user's SQL settings and its state on disk.
 
-    State goes to disk instead of the heap, and into as many parts as there are cores.
+    A checkpoint keeps its first number of `state_partitions` for good, so choose it for the load
+    to come. By default it is left to Spark, except that a local session takes its cores.
     """
+    context = spark.sparkContext
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+    if context.master.partition("[")[0] == "local":
+        defaults[PARTITIONS_SETTING] = context.defaultParallelism
+    chosen = {PARTITIONS_SETTING: state_partitions} if state_partitions else {}
+    session = spark.newSession()
+    for name, value in (defaults | spark.conf.getAll | chosen).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,11 @@ class StreamJob:
 
     @classmethod
     def by_load(
-        cls, rows: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str
+        cls,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, str], None],
+        checkpoint: str,
+        skip_empty: bool = True,
     ) -> "StreamJob":
         """Hand each batch to `handle` with a load id, which a retry of the batch gets again."""
 
@@ -54,7 +58,7 @@ class StreamJob:
             batch.persist()
             try:
                 # Counting runs every partition, which stateful operators need in order to commit.
-                if batch.count():
+                if batch.count() or not skip_empty:
                     handle(batch, f"batch_{batch_id}")
             finally:
                 batch.unpersist()
@@ -64,13 +68,11 @@ class StreamJob:
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new input until the returned query is stopped."""
-        with _stream_defaults(self.spark):
-            return self.writer.trigger(processingTime=interval).start()
+        return self.writer.trigger(processingTime=interval).start()
 
     def drain(self) -> None:
         """Process all input that has arrived so far, then stop."""
-        with _stream_defaults(self.spark):
-            query = self.writer.trigger(availableNow=True).start()
+        query = self.writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
