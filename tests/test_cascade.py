@@ -2,24 +2,25 @@
 
 import pytest
 from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tierwise.config import MISSING
 from tierwise.errors import NotFittedError
-from tierwise.functions.arrays import named_vector
+from tierwise.functions.arrays import dense_values, named_vector, sparse_vector
 from tierwise.models.cascade import Cascade, FittedCascade
 from tierwise.models.classifiers import Custom
 from tierwise.models.examples import level_examples
 from tierwise.models.logistic import Logistic
 from tierwise.models.registry import ModelRegistry
+from tierwise.models.ticket_model import TicketModel, fit_model
 from tierwise.runtime.sizing import local_frame
 
 
 def labelled_vectors(spark, rows):
     frame = local_frame(spark, rows, "x array<double>, y2 string, y3 string, y4 string")
-    return frame.select("*", named_vector(array_to_vector(F.col("x")), "text_features", 1))
+    vector = sparse_vector(F.array(F.lit(0)), F.col("x"))
+    return frame.select("*", named_vector(vector, "text_features", 1))
 
 
 def test_levels_learn_from_known_rows_with_their_true_parents(spark):
@@ -27,8 +28,9 @@ def test_levels_learn_from_known_rows_with_their_true_parents(spark):
     rows += [([0.4], "a", "q", "v")]
     _, middle, leaf = level_examples(labelled_vectors(spark, rows))
     assert (middle.classes, middle.n_rows, middle.n_features) == (("p", "q"), 3, 3)
+    examples = leaf.rows.select(dense_values(F.col("features"), leaf.n_features), "label", "weight")
     assert_rows(
-        [(*row.features.toArray(), row.label, row.weight) for row in leaf.rows.collect()],
+        [(*features, *rest) for features, *rest in examples.collect()],
         [(0.1, 1, 0, 1, 0, 0, 1.5), (0.2, 0, 1, 0, 0, 1, 0.75), (0.4, 1, 0, 0, 1, 1, 0.75)],
     )
 
@@ -60,6 +62,18 @@ def test_levels_without_a_choice_or_without_probabilities(spark, tmp_path, caplo
     assert "y4 has too little to learn from: 0 rows, 0 classes" in caplog.text
 
 
+def test_an_unweighted_cascade_of_two_levels_with_its_own_token(spark, tmp_path):
+    rows = [("red apple", "fruit", "?")] * 8 + [("red apple", "toy", "?")] * 4
+    rows += [("red apple", "?", "?"), ("toy car", "toy", "?")] * 20
+    documents = local_frame(spark, rows, "text_combined string, kind string, sort string")
+    cascade = Cascade.of(Logistic(c=1e4, weighting="none"), ["kind", "sort"], missing="?")
+    fit_model(documents, cascade).save(spark, str(tmp_path))
+    loaded = TicketModel.load(spark, str(tmp_path))
+    assert [level.weighting for level in loaded.cascade.levels] == ["none", "none"]
+    answer = loaded.predict(documents).first()
+    assert answer[3:] == ("fruit", pytest.approx(2 / 3, abs=0.02), "?", 1.0)
+
+
 def test_a_cascade_needs_one_classifier_per_level():
     with pytest.raises(ValueError, match="3 levels"):
         Cascade([Logistic(), Logistic()])

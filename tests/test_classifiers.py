@@ -1,72 +1,73 @@
 """The logistic regression and the forest, on random sparse examples."""
 
-from collections import defaultdict
-from itertools import product
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
-from tierwise.models import forest as forest_module
+from tierwise.functions.arrays import named_vector, sparse_vector
+from tierwise.models import forest_model
+from tierwise.models.classifiers import Custom
 from tierwise.models.examples import LevelExamples
 from tierwise.models.forest import Forest
 from tierwise.models.forest_model import ForestModel
 from tierwise.models.logistic import Logistic
-from tierwise.models.tree_counts import ForestShape, merge_counts, postings_of
+from tierwise.models.tree_growth import Growth
+from tierwise.models.tree_rows import TreeRows
+from tierwise.runtime.sizing import local_frame
 from tierwise.runtime.workspace import checkpoint
 
 N_FEATURES = 12
 
 
-def random_problem(n_classes, n_rows=200, seed=0):
+def random_problem(n_classes, n_rows=200, seed=0, n_features=N_FEATURES):
     """Sparse rows whose class favours one feature; one row and one feature are all zeros."""
     random = np.random.default_rng(seed)
     labels = np.minimum(random.integers(n_classes + 2, size=n_rows), n_classes - 1)
-    chances = np.where(np.arange(N_FEATURES) == labels[:, None], 0.95, 0.08)
+    chances = np.where(np.arange(n_features) == labels[:, None], 0.95, 0.08)
     features = random.random(chances.shape) * (random.random(chances.shape) < chances)
     features[0], features[:, -1] = 0, 0
-    return features, labels, (n_rows / n_classes / np.bincount(labels))[labels]
+    return features, labels
 
 
-def as_examples(spark, features, labels, weights):
-    def vector(place, row):
-        stored = np.flatnonzero(row)
-        sparse = Vectors.sparse(len(row), stored, row[stored])
-        return Vectors.dense(row) if place % 3 == 1 else sparse
-
+def as_examples(spark, features, labels):
+    sizes = np.bincount(labels)
     rows = [
-        (vector(place, row), float(label), float(weight))
-        for place, (row, label, weight) in enumerate(zip(features, labels, weights))
+        (np.flatnonzero(row), row[row != 0], float(label), sizes.mean() / sizes[label], key)
+        for key, (row, label) in enumerate(zip(features, labels))
     ]
-    frame = spark.sparkContext.parallelize(rows, 3).toDF(["features", "label", "weight"])
-    classes = tuple(map(str, range(labels.max() + 1)))
-    return LevelExamples("y2", classes, (), len(rows), N_FEATURES, checkpoint(frame))
-
-
-def as_postings(features):
-    with_ones = np.column_stack([features, np.ones(len(features))])
-    offsets = np.append(0, np.cumsum(np.count_nonzero(with_ones, axis=1)))
-    return postings_of(offsets, np.nonzero(with_ones)[1], with_ones[with_ones != 0])
+    schema = "indices array<int>, values array<double>, label double, weight double, key long"
+    vector = sparse_vector(F.col("indices"), F.col("values"))
+    frame = local_frame(spark, rows, schema).select(
+        named_vector(vector, "features", features.shape[1]), "label", "weight", "key"
+    )
+    class_sizes = {str(label): size for label, size in enumerate(sizes.tolist())}
+    return LevelExamples("y2", class_sizes, (), features.shape[1], checkpoint(frame))
 
 
 def probabilities(model, examples):
-    return np.array([row.probability for row in model.transform(examples.rows).collect()])
+    rows = model.transform(examples.rows).select("key", "probability").collect()
+    return np.array([row.probability for row in sorted(rows)])
 
 
-@pytest.mark.parametrize("n_classes, c", [(2, 10.0), (4, 1.0)])
-def test_logistic_regression_finds_the_optimum_of_spark_ml(spark, n_classes, c):
+@pytest.mark.parametrize(
+    "n_classes, c, weighting", [(2, 10.0, "balanced"), (4, 1.0, "balanced"), (3, 1.0, "none")]
+)
+def test_logistic_regression_finds_the_optimum_of_spark_ml(spark, n_classes, c, weighting):
     examples = as_examples(spark, *random_problem(n_classes))
-    built_in = LogisticRegression(
+    estimator = LogisticRegression(
         family="multinomial",
         regParam=1 / (c * examples.n_rows),
         standardization=False,
-        weightCol="weight",
-    ).fit(examples.rows)
-    model = Logistic(c=c, tolerance=1e-10).fit(examples)
+        weightCol="weight" if weighting == "balanced" else "",
+    )
+    built_in = Custom(estimator).fit(examples)
+    model = Logistic(c=c, tolerance=1e-10, weighting=weighting).fit(examples)
     np.testing.assert_allclose(
-        model.coefficientMatrix.toArray(), built_in.coefficientMatrix.toArray(), atol=2e-3
+        model.coefficients[:, :-1], built_in.model.coefficientMatrix.toArray(), atol=2e-3
     )
     np.testing.assert_allclose(
         probabilities(model, examples), probabilities(built_in, examples), atol=1e-3
@@ -79,89 +80,119 @@ def test_a_fit_that_runs_out_of_iterations_is_reported(spark, caplog):
     assert "y2 has not converged in 2 iterations" in caplog.text
 
 
-def gini_gain(weights, labels, moves):
-    def purity(chosen):
-        return np.sum(np.bincount(labels[chosen], weights[chosen]) ** 2) / weights[chosen].sum()
-
-    return purity(moves) + purity(~moves) - purity(moves | ~moves)
-
-
-def gains_by_leaf(features, labels, weights, leaves, offered):
-    """Per leaf of one tree that has a useful split: the gain of each useful feature."""
-    gains = defaultdict(dict)
-    for leaf, feature in product(np.unique(leaves), offered):
-        inside, moves = weights * (leaves == leaf), features[:, feature] > 0
-        if inside[moves].any() and inside[~moves].any():
-            if (gain := gini_gain(inside, labels, moves)) > 1e-12:
-                gains[leaf][feature] = gain
-    return gains
-
-
-@pytest.mark.parametrize("leaves_per_layer", [2, 30])
-def test_each_layer_takes_the_splits_that_brute_force_finds_best(leaves_per_layer):
-    features, labels, _ = random_problem(3)
-    shape = ForestShape(n_trees=4, max_leaves=6 * leaves_per_layer, n_classes=3)
-    random = np.random.default_rng(1)
-    draws = random.poisson(size=(shape.n_trees, len(labels))).astype(np.uint8)
-    leaves = shape.roots(len(labels))
-    for budget in range(leaves_per_layer, shape.max_leaves + 1, leaves_per_layer):
-        offered = np.array([random.permutation(N_FEATURES)[:3] for _ in range(shape.n_trees)])
-        candidates = np.column_stack([np.full(shape.n_trees, N_FEATURES), offered])
-        blocks = [
-            (leaves[:, rows], as_postings(features[rows]), labels[rows], draws[:, rows])
-            for rows in (slice(70), slice(70, None))
-        ]
-        counts = [counted for block in blocks for _, counted in shape.count(candidates, *block)]
-        splits = shape.best_splits(candidates, budget, merge_counts(*counts))
-
-        expected = leaves.copy()
-        for tree in range(shape.n_trees):
-            weights = draws[tree] / np.bincount(labels, draws[tree])[labels] / shape.n_classes
-            gains = gains_by_leaf(features, labels, weights, leaves[tree], offered[tree])
-            best = sorted((max(each.values()) for each in gains.values()), reverse=True)
-            taken = splits[splits[:, 0] == tree, 1:]
-            room = budget - len(set(leaves[tree]))
-            gained = [gains[leaf][feature] for leaf, feature, _ in taken]
-            assert gained == pytest.approx(best[:room])
-            for leaf, feature, new_leaf in taken:
-                assert new_leaf not in expected[tree]
-                expected[tree, (leaves[tree] == leaf) & (features[:, feature] > 0)] = new_leaf
-        leaves = shape.descend(leaves, as_postings(features), splits)
-        np.testing.assert_array_equal(leaves, expected)
-    assert 4 < leaves.max() < shape.max_leaves
-
-
-def test_a_forest_generalises_and_answers_alike_after_loading(spark, tmp_path):
+def test_fits_share_one_cache_whose_loss_changes_nothing(spark, monkeypatch):
+    examples, logistic = as_examples(spark, *random_problem(3)), Logistic(max_iterations=3)
+    blocks, cached = examples.blocks(), logistic.fit(examples).coefficients
+    assert examples.blocks() is blocks and blocks.is_cached
+    examples.release()
+    assert not blocks.is_cached
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    np.testing.assert_array_equal(logistic.fit(examples).coefficients, cached)
+
+
+@pytest.mark.parametrize("classifier", [Logistic, Forest])
+def test_an_unknown_weighting_is_refused(classifier):
+    with pytest.raises(ValueError, match="balanced, none"):
+        classifier(weighting="heavy")
+
+
+def impurity(weights, labels):
+    return 1 - np.sum((np.bincount(labels, weights) / weights.sum()) ** 2)
+
+
+def impurities_by_threshold(values, weights, labels):
+    """The weighted impurity after a split at each midpoint between two values."""
+    distinct = np.unique(values)
+    return {
+        threshold: sum(
+            weights[side].sum() * impurity(weights[side], labels[side])
+            for side in (values > threshold, values <= threshold)
+        )
+        for threshold in (distinct[1:] + distinct[:-1]) / 2
+    }
+
+
+@pytest.mark.parametrize("weighting", ["balanced_subsample", "balanced", "none"])
+def test_every_node_takes_the_split_that_brute_force_finds_best(spark, weighting):
+    features, labels = random_problem(3, n_features=70)
+    features[-3:], labels[-3:] = features[1], [0, 1, 2]
+    features = features.round(1).astype(np.float16).astype(float)
+    examples, growth = as_examples(spark, features, labels), Growth(70, 3, 9, seed=42)
+    model = Forest(trees=3, max_depth=9, weighting=weighting).fit(examples)
+    nodes = {(row.tree, row.node): row for row in model.nodes.collect()}
+
+    def visit(tree, number, weights):
+        node, inside = nodes.pop((tree, number)), weights > 0
+        here = weights[inside], labels[inside]
+        assert (node.weight, node.impurity) == pytest.approx((weights.sum(), impurity(*here)))
+        splits = [impurities_by_threshold(column, *here) for column in features[inside].T]
+        assert (node.feature is None) == (number >= 2**9 or not node.impurity or not any(splits))
+        if node.feature is not None:
+            (drawn,) = growth.draw_features(np.array([tree]), np.array([number]))
+            offered = [feature for feature in drawn if splits[feature]] or [node.feature]
+            assert len(set(drawn)) == 8 and node.feature in offered
+            lowest = min(min(splits[feature].values()) for feature in offered)
+            assert splits[node.feature][node.threshold] == pytest.approx(lowest)
+            is_above = features[:, node.feature] > node.threshold
+            visit(tree, 2 * number, weights * ~is_above)
+            visit(tree, 2 * number + 1, weights * is_above)
+
+    rows = TreeRows(examples.rows.toArrow().sort_by("key").combine_chunks().to_batches()[0], 70)
+    for tree in range(3):
+        sampled, _, times = growth.bootstrap(rows, np.array([tree]))
+        draws = np.bincount(sampled, times, len(labels))
+        sizes = {"balanced": np.bincount(labels), "none": np.ones(3)}
+        class_sizes = sizes.get(weighting, np.bincount(labels, draws))
+        visit(tree, 1, draws * class_sizes.mean() / class_sizes[labels])
+    assert not nodes
+
+
+def test_every_node_draws_its_own_features():
+    drawn = Growth(2000, 2, 30, 42).draw_features(np.zeros(5000, int), np.arange(1, 5001))
+    assert len(np.unique(drawn, axis=0)) == 5000 and (np.diff(np.sort(drawn)) > 0).all()
+    assert drawn.shape[1] == 44 and 60 < np.bincount(drawn.ravel()).min()
+
+
+def test_only_the_seed_decides_a_forest_not_the_layout(spark):
+    examples, forest = as_examples(spark, *random_problem(3)), Forest(trees=5, max_depth=4)
+
+    def nodes(forest, n_partitions):
+        dealt = replace(examples, rows=checkpoint(examples.rows.repartition(n_partitions)))
+        return sorted(forest.fit(dealt).nodes.collect())
+
+    in_subtree_tasks = nodes(forest, 2)
+    assert nodes(forest, 7) == in_subtree_tasks
+    assert nodes(replace(forest, rows_per_task=90), 3) == in_subtree_tasks
+    assert nodes(replace(forest, seed=1), 2) != in_subtree_tasks
+
+
+def test_trees_grow_as_large_as_their_rows_need_and_split_on_values(spark):
+    random = np.random.default_rng(0)
+    features = 0.1 + random.random((6000, 3))
+    labels = 2 * (features[:, 0] > 0.6) + random.integers(2, size=len(features))
+    model = Forest(trees=9).fit(as_examples(spark, features[:5000], labels[:5000]))
+    leaves = model.nodes.where("feature IS NULL").groupBy("tree").count().collect()
+    assert min(count for _, count in leaves) > 500
+    votes = probabilities(model, as_examples(spark, features[5000:], labels[5000:]))
+    assert np.mean(votes.argmax(axis=1) // 2 == labels[5000:] // 2) > 0.97
+
+
+def test_a_forest_generalises_and_answers_alike_after_loading(spark, tmp_path, monkeypatch):
     model = Forest(trees=25, max_depth=8).fit(as_examples(spark, *random_problem(3)))
-    features, labels, weights = random_problem(3, seed=5)
-    unseen = as_examples(spark, features, labels, weights)
+    features, labels = random_problem(3, seed=5)
+    unseen = as_examples(spark, features, labels)
     votes = probabilities(model, unseen)
     assert np.mean(votes.argmax(axis=1) == labels) > 0.8
     np.testing.assert_allclose(votes.sum(axis=1), 1)
-    model.save(str(tmp_path))
-    np.testing.assert_array_equal(probabilities(ForestModel.load(str(tmp_path)), unseen), votes)
-
-
-def test_a_forest_follows_its_seed_however_its_counts_are_merged(spark, monkeypatch):
-    examples = as_examples(spark, *random_problem(3))
-    direct = probabilities(Forest(trees=12, max_depth=2).fit(examples), examples)
-    reseeded = probabilities(Forest(trees=12, max_depth=2, seed=1).fit(examples), examples)
-    monkeypatch.setattr(forest_module, "MAX_FAN_IN", 1)
-    in_two_steps = probabilities(Forest(trees=12, max_depth=2).fit(examples), examples)
-    np.testing.assert_array_equal(in_two_steps, direct)
-    assert not np.array_equal(reseeded, direct)
-
-
-@pytest.mark.parametrize("classifier", [Logistic(max_iterations=3), Forest(trees=12, max_depth=3)])
-def test_losing_every_cached_block_changes_nothing(spark, monkeypatch, classifier):
-    examples = as_examples(spark, *random_problem(3))
-    cached = probabilities(classifier.fit(examples), examples)
-    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
-    np.testing.assert_array_equal(probabilities(classifier.fit(examples), examples), cached)
+    model.save(spark, str(tmp_path))
+    loaded = ForestModel.load(spark, str(tmp_path))
+    np.testing.assert_array_equal(probabilities(loaded, unseen), votes)
+    monkeypatch.setattr(forest_model, "MAX_GROUP_BYTES", 9 * max(model.tree_bytes))
+    np.testing.assert_allclose(probabilities(loaded, unseen), votes)
 
 
 def test_without_any_signal_both_classifiers_call_it_even(spark):
-    features, labels, weights = random_problem(2)
-    examples = as_examples(spark, 0 * features, labels, weights)
+    features, labels = random_problem(2)
+    examples = as_examples(spark, 0 * features, labels)
     for classifier in (Logistic(), Forest(trees=3, max_depth=2)):
         np.testing.assert_allclose(probabilities(classifier.fit(examples), examples), 0.5)

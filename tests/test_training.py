@@ -43,27 +43,51 @@ def test_logistic_cascade(spark, medium_dir):
     assert_sound_predictions(rows, medium_dir, min_accuracy=0.75)
 
 
-def test_forest_cascade(spark, odd_dir):
-    rows = training.train_forest_cascade(spark, odd_dir).collect()
-    assert_sound_predictions(rows, odd_dir, min_accuracy=0.85)
-
-
-def test_mixed_cascade(spark, odd_dir):
-    rows = training.mixed_cascade(spark, odd_dir).collect()
-    assert_sound_predictions(rows, odd_dir, min_accuracy=0.85, levels_with_confidence=("y2", "y4"))
+@pytest.mark.parametrize("folder, floor", [("odd_dir", 0.85), ("medium_dir", 0.65)])
+def test_forest_cascade(spark, request, folder, floor):
+    data_dir = request.getfixturevalue(folder)
+    rows = training.train_forest_cascade(spark, data_dir).collect()
+    assert_sound_predictions(rows, data_dir, floor)
+
+
+@pytest.mark.parametrize("folder, floor", [("odd_dir", 0.85), ("medium_dir", 0.6)])
+def test_mixed_cascade(spark, request, folder, floor):
+    data_dir = request.getfixturevalue(folder)
+    rows = training.mixed_cascade(spark, data_dir).collect()
+    assert_sound_predictions(rows, data_dir, floor, levels_with_confidence=("y2", "y4"))
     name = "logistic_regression+custom+logistic_regression"
     assert {(row.y3_conf, row.model_name) for row in rows} == {(None, name)}
 
 
-def test_both_models_from_raw_files(spark, odd_dir):
-    loaded = files.load_ticket_exports(spark, odd_dir).collect()
+def test_a_hierarchy_of_four_levels(spark, medium_dir):
+    corpus, by_row = corpus_rows(medium_dir), defaultdict(list)
+    for row in training.train_custom_hierarchy(spark, medium_dir).collect():
+        by_row[row.row_id].append(row)
+    assert by_row.keys() == corpus.keys()
+    scores = []
+    for row_id, levels in by_row.items():
+        assert dict(row[1:3] for row in levels) == {"area": 1, "kind": 2, "topic": 3, "issue": 4}
+        area = corpus[row_id]["y1"]
+        truth = [MISSING if area in ("", "nan") else area, *map(corpus[row_id].get, LEVELS)]
+        assert [row.true_label for row in levels] == [it.replace(MISSING, "(none)") for it in truth]
+        score = brute_force.chained_score(truth, [row.predicted_label for row in levels])
+        states = [row.state for row in levels if row.state != "not_applicable"]
+        assert states.count("correct") / len(states) == score
+        scores += [score] * (levels[0].side == "test")
+    assert np.mean(scores) >= 0.72
+
+
+@pytest.mark.parametrize("folder, floor", [("odd_dir", 0.85), ("medium_dir", 0.5)])
+def test_both_models_from_raw_files(spark, request, folder, floor):
+    data_dir = request.getfixturevalue(folder)
+    loaded = files.load_ticket_exports(spark, data_dir).collect()
     n_rows = sum(bool((row.y2 or "").strip()) for row in loaded)
     n_test = -(-n_rows // 5)
-    sheet = training.train_all_models(spark, odd_dir).collect()
+    sheet = training.train_all_models(spark, data_dir).collect()
     assert_rows([row[:2] for row in sheet], product(("lr", "rf"), LEVELS))
     assert {row[2:5] for row in sheet} == {(n_rows, n_rows - n_test, n_test)}
     assert len({(row.level, row.n_samples) for row in sheet}) == len(LEVELS)
-    assert all(0.85 <= row.chained_accuracy <= 1 for row in sheet)
+    assert all(floor <= row.chained_accuracy <= 1 for row in sheet)
 
 
 def test_held_out_rows_do_not_reach_the_vocabulary(training_run):
@@ -149,22 +173,25 @@ def test_published_coefficients_minimise_the_stated_objective(spark, odd_dir):
         assert table.loc["(intercept)"].sum() == pytest.approx(0, abs=1e-9)
 
 
-def test_true_parents_help_and_the_root_is_unaffected(spark, small_dir):
+def test_true_parents_help_and_the_root_is_unaffected(spark, medium_dir):
     scores = defaultdict(dict)
-    for row in training.parent_signal_comparison(spark, small_dir).collect():
+    for row in training.parent_signal_comparison(spark, medium_dir).collect():
         scores[row.level][row.parents] = row
     assert [sorted(scores[level]) for level in LEVELS] == [["none", "predicted", "true"]] * 3
     assert len({row[2:] for row in scores["y2"].values()}) == 1
     for level in ("y3", "y4"):
         assert len({row.n_samples for row in scores[level].values()}) == 1
-        assert scores[level]["true"].accuracy > scores[level]["predicted"].accuracy > 0.3
+        assert scores[level]["true"].accuracy > scores[level]["predicted"].accuracy
+    assert all(row.accuracy >= 0.6 for level in LEVELS for row in scores[level].values())
 
 
-def test_tuning_scores_every_row_and_chooses_the_best_setting(spark, odd_dir):
-    results = training.tune_logistic_cascade(spark, odd_dir).collect()
+@pytest.mark.parametrize("folder, floor", [("odd_dir", 0.85), ("medium_dir", 0.72)])
+def test_tuning_scores_every_row_and_chooses_the_best_setting(spark, request, folder, floor):
+    data_dir = request.getfixturevalue(folder)
+    results = training.tune_logistic_cascade(spark, data_dir).collect()
     assert [row.setting for row in results] == ["C=0.1", "C=1", "C=10"]
-    assert {row.n_scored for row in results} == {len(corpus_rows(odd_dir))}
+    assert {row.n_scored for row in results} == {len(corpus_rows(data_dir))}
     assert all(row.worst_fold <= row.chained_accuracy <= row.best_fold for row in results)
     best = max(results, key=lambda row: row.chained_accuracy)
     assert [row for row in results if row.chosen] == [best]
-    assert best.chained_accuracy > 0.85
+    assert best.chained_accuracy > floor

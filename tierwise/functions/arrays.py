@@ -1,12 +1,12 @@
-"""Constant arrays and sparse vectors."""
+"""Constant arrays, and sparse vectors as structs of rising `indices` and their `values`."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from tierwise.functions.strings import evaluate_once
 
 
 def literal_array(values: Sequence, element_type: str) -> Column:
@@ -14,25 +14,43 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def sparse_entries(vector: Column | str) -> Column:
-    """The stored entries of a sparse vector, as an array of (index, value) structs."""
-    parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"].alias("index"), parts["values"].alias("value"))
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_shares(values: Column) -> Column:
+    """Each of an array of doubles divided by their sum."""
+    return evaluate_once(array_sum(values), lambda total: F.transform(values, lambda x: x / total))
+
+
+def sparse_vector(indices: Column, values: Column) -> Column:
+    """The vector with these entries."""
+    return F.struct(indices.alias("indices"), values.alias("values"))
+
+
+def sparse_entries(name: str) -> Column:
+    """The entries of a vector column, as an array of (index, value) structs."""
+    vector = F.col(name)
+    return F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("value"))
+
 
+def dense_values(vector: Column, size: int) -> Column:
+    """All `size` values of a vector, zeros included."""
+    indices = vector["indices"]
 
-def map_sparse_values(vector: Column | str, change: Callable[[Column], Column]) -> Column:
-    """A sparse vector with `change` applied to each stored value.
+    def zeros(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), before - F.coalesce(after, F.lit(-1)) - 1)
 
-    SQL can take a vector apart but has no constructor for one. The JSON reader can build one,
-    which keeps the rows inside the JVM.
-    """
-    parts = F.unwrap_udt(vector)
-    changed = parts.withField("values", F.transform(parts["values"], change))
-    return F.get(F.from_json(F.to_json(F.array(changed)), ArrayType(VectorUDT())), 0)
+    runs = F.transform(
+        vector["values"],
+        lambda value, at: F.concat(zeros(F.get(indices, at - 1), indices[at]), F.array(value)),
+    )
+    return F.concat(F.flatten(runs), zeros(F.array_max(indices), F.lit(size)))
 
 
 def named_vector(vector: Column, name: str, size: int) -> Column:
-    """The vector under a name, with its size declared so that Spark ML need not look at rows."""
+    """The vector under a name, with its size declared so that nobody need look at rows."""
     return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 

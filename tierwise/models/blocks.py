@@ -1,52 +1,45 @@
 """Feature vectors as NumPy blocks on the executors, for fits that pass over them many times."""
 
 import pickle
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# These functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# No task or process adds up more partial results than this.
-MAX_FAN_IN = 64
+from tierwise.runtime.shipping import ship_library
 
 # Rows in compressed sparse form: row offsets, feature indices, values, labels and weights.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def feature_lists(n_features: int) -> tuple[Column, Column]:
-    """The indices and values of `features`, followed by one more feature that is always 1."""
-    vector = F.unwrap_udt("features")
-    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
-    return (
-        F.array_append(indices, n_features).alias("indices"),
-        F.array_append(vector["values"], 1.0).alias("values"),
-    )
-
-
-def compress(indices: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """A batch of `feature_lists` as row offsets, feature indices and values."""
+def compress(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch of sparse vectors as row offsets, feature indices and values."""
+    indices, values = vectors.flatten()
     offsets = indices.offsets.to_numpy()
     return offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        indices, values, labels, weights = batch.columns
-        block = (*compress(indices, values), labels.to_numpy(), weights.to_numpy())
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
 def sparse_blocks(examples: DataFrame, n_features: int) -> RDD[Block]:
-    """Rows of `features`, `label` and `weight`, one block per Arrow batch.
+    """Rows of `features`, `label` and `weight`, with one more feature that is always 1.
 
     This is an RDD because every pass reuses the same cached arrays and needs no new query plan.
     """
-    rows = examples.select(*feature_lists(n_features), F.col("label").cast("int"), "weight")
-    return rows.mapInArrow(_pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, indices, values = compress(batch["features"])
+            block = (
+                offsets + np.arange(len(offsets)),
+                np.insert(indices, offsets[1:], n_features),
+                np.insert(values, offsets[1:], 1.0),
+                batch["label"].to_numpy(),
+                batch["weight"].to_numpy(),
+            )
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    ship_library(examples.sparkSession)
+    rows = examples.select("features", F.col("label").cast("int"), "weight")
+    return rows.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row.block))

@@ -1,21 +1,20 @@
 """A chain of classifiers in which each level also sees the labels of the levels above."""
 
-import importlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NoReturn
 
-from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, MISSING
 from tierwise.errors import NotFittedError
 from tierwise.functions.arrays import literal_array
-from tierwise.models.classifiers import LevelClassifier
-from tierwise.models.examples import LevelExamples, level_examples, with_features
+from tierwise.functions.chains import Chain
+from tierwise.models.classifiers import LevelClassifier, LevelModel, class_path, import_class
+from tierwise.models.examples import LevelExamples, level_examples, releasing, with_features
 from tierwise.runtime import filesystem
 from tierwise.runtime.concurrency import map_together
 
@@ -28,50 +27,41 @@ class FittedLevel:
 
     level: str
     classifier: str
+    weighting: str | None
+    missing: str
     classes: tuple[str, ...]
     parents: tuple[str, ...]
-    model: Model | None
+    model: LevelModel | None
 
     def predict(self, rows: DataFrame, parent_classes: dict[str, tuple[str, ...]]) -> DataFrame:
         """Add the level's label and confidence, given the classes of each parent label column."""
         scored = rows
-        label, confidence = F.lit(self.classes[0] if self.classes else MISSING), F.lit(1.0)
+        label, confidence = F.lit(self.classes[0] if self.classes else self.missing), F.lit(1.0)
         if self.model is not None:
             scored = self.model.transform(with_features(rows, parent_classes))
             index = F.col("prediction").cast("int")
             label = F.get(literal_array(self.classes, "string"), index)
             if "probability" in scored.columns:
-                confidence = F.get(vector_to_array(F.col("probability")), index)
+                confidence = F.get("probability", index)
             else:
                 confidence = F.lit(None).cast("double")
         return scored.select(
             *rows.columns, label.alias(f"{self.level}_pred"), confidence.alias(f"{self.level}_conf")
         )
 
-    def save(self, folder: str) -> dict:
+    def save(self, spark: SparkSession, folder: str) -> dict:
         """Write the model into the cascade's folder and return the level's description."""
-        model_class = None
         if self.model is not None:
-            self.model.save(f"{folder}/{self.level}")
-            model_class = f"{type(self.model).__module__}.{type(self.model).__name__}"
-        return {
-            "level": self.level,
-            "classifier": self.classifier,
-            "classes": self.classes,
-            "parents": self.parents,
-            "model_class": model_class,
-        }
+            self.model.save(spark, f"{folder}/{self.level}")
+        return vars(self) | {"model": self.model and class_path(self.model)}
 
     @classmethod
-    def load(cls, folder: str, saved: dict) -> "FittedLevel":
+    def load(cls, spark: SparkSession, folder: str, saved: dict) -> "FittedLevel":
         """The level that `save` described."""
-        model = None
-        if saved["model_class"]:
-            module, _, name = saved["model_class"].rpartition(".")
-            model_class = getattr(importlib.import_module(module), name)
-            model = model_class.load(f"{folder}/{saved['level']}")
-        classes, parents = tuple(saved["classes"]), tuple(saved["parents"])
-        return cls(saved["level"], saved["classifier"], classes, parents, model)
+        loaded = {name: tuple(saved[name]) for name in ("classes", "parents")}
+        if saved["model"]:
+            loaded["model"] = import_class(saved["model"]).load(spark, f"{folder}/{saved['level']}")
+        return cls(**saved | loaded)
 
 
 @dataclass(frozen=True)
@@ -85,21 +75,29 @@ class FittedCascade:
         """The names of the levels' classifiers, joined by '+'."""
         return "+".join(level.classifier for level in self.levels)
 
+    @property
+    def chain(self) -> Chain:
+        """The hierarchy along which its predictions are scored."""
+        return Chain(tuple(level.level for level in self.levels), self.levels[0].missing)
+
+    def parent_classes(self, level: FittedLevel, suffix: str = "") -> dict[str, tuple[str, ...]]:
+        """The classes of each of a level's parents, under the parent's name and a suffix."""
+        classes = {each.level: each.classes for each in self.levels}
+        return {parent + suffix: classes[parent] for parent in level.parents}
+
     def predict(self, rows: DataFrame, parent_suffix: str = "_pred") -> DataFrame:
         """Add `<level>_pred` and `<level>_conf` to rows with `text_features`, without a shuffle.
 
         Each level sees the labels predicted above it. Another `parent_suffix` points it at other
         columns, such as the true labels.
         """
-        classes = {level.level: level.classes for level in self.levels}
         for level in self.levels:
-            parent_classes = {parent + parent_suffix: classes[parent] for parent in level.parents}
-            rows = level.predict(rows, parent_classes)
+            rows = level.predict(rows, self.parent_classes(level, parent_suffix))
         return rows
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the cascade into a new folder. Its description goes last and marks it complete."""
-        described = map_together(spark, lambda level: level.save(folder), self.levels)
+        described = map_together(spark, lambda level: level.save(spark, folder), self.levels)
         filesystem.publish_json(spark, f"{folder}/levels.json", described)
 
     @classmethod
@@ -108,31 +106,36 @@ class FittedCascade:
         if not filesystem.exists(spark, f"{folder}/levels.json"):
             raise FileNotFoundError(f"No cascade at {folder}; fit and save one first")
         described = filesystem.read_json(spark, f"{folder}/levels.json")
-        levels = map_together(spark, lambda saved: FittedLevel.load(folder, saved), described)
-        return cls(tuple(levels))
+        return cls(tuple(map_together(spark, partial(FittedLevel.load, spark, folder), described)))
 
 
 @dataclass(frozen=True)
 class Cascade:
-    """The choice of one classifier per level."""
+    """One classifier for each level of a hierarchy, in which `missing` marks an unknown label."""
 
     classifiers: Sequence[LevelClassifier]
     levels: Sequence[str] = LEVELS
+    missing: str = MISSING
 
     def __post_init__(self) -> None:
+        if not self.levels or len(set(self.levels)) < len(self.levels):
+            raise ValueError("A cascade needs one or more levels with different names")
         if len(self.classifiers) != len(self.levels):
             raise ValueError(
                 f"{len(self.levels)} levels need as many classifiers, got {len(self.classifiers)}"
             )
 
     @classmethod
-    def of(cls, classifier: LevelClassifier) -> "Cascade":
+    def of(
+        cls, classifier: LevelClassifier, levels: Sequence[str] = LEVELS, missing: str = MISSING
+    ) -> "Cascade":
         """A cascade with the same kind of classifier at every level."""
-        return cls((classifier,) * len(LEVELS))
+        return cls((classifier,) * len(levels), levels, missing)
 
     def fit(self, rows: DataFrame) -> FittedCascade:
         """Fit on rows that hold `text_features` and the true labels."""
-        return self.fit_examples(rows.sparkSession, level_examples(rows, self.levels))
+        with releasing(level_examples(rows, self.levels, missing=self.missing)) as examples:
+            return self.fit_examples(rows.sparkSession, examples)
 
     def fit_examples(self, spark: SparkSession, examples: Sequence[LevelExamples]) -> FittedCascade:
         """Fit on prepared examples. These hold true parents, so no level waits for another."""
@@ -143,7 +146,8 @@ class Cascade:
             if given.rows is not None:
                 model = classifier.fit(given)
                 log.info("Fitted %s at %s on %d rows", classifier.name, given.level, given.n_rows)
-            return FittedLevel(given.level, classifier.name, given.classes, given.parents, model)
+            settings = classifier.name, classifier.weighting, self.missing
+            return FittedLevel(given.level, *settings, given.classes, given.parents, model)
 
         tasks = zip(self.classifiers, examples, strict=True)
         return FittedCascade(tuple(map_together(spark, fit_level, tasks)))

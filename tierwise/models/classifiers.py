@@ -1,33 +1,108 @@
 """What it takes to fill a level of the cascade, besides `Logistic` and `Forest`."""
 
+import importlib
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierwise.functions.arrays import dense_values, named_vector, vector_size
 from tierwise.models.examples import LevelExamples
+from tierwise.runtime import filesystem
+
+
+class LevelModel(Protocol):
+    """A fitted classifier."""
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add a class index `prediction` for the `features`, and perhaps a `probability` array."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model saved in a folder."""
 
 
 class LevelClassifier(Protocol):
-    """A named way to get from a level's examples to a Spark ML model.
+    """A named way to get from a level's examples to a model, with some weighting of the classes."""
 
-    The model reads `features` and adds `prediction`. If it adds `probability` too, the level's
-    predictions come with a confidence.
+    name: str
+    weighting: str | None
+
+    def fit(self, examples: LevelExamples) -> LevelModel:
+        """Learn from the examples' rows."""
+
+
+def with_prediction(rows: DataFrame, probability: Column) -> DataFrame:
+    """Add the classes' `probability`, and the first of the most probable as `prediction`.
+
+    The generator keeps the optimizer from copying all levels' scoring into a later filter.
     """
+    winner = F.array_position("probability", F.array_max("probability")) - 1
+    scored = rows.withColumn("probability", F.explode(F.array(probability)))
+    return scored.withColumn("prediction", winner)
 
-    name: str
 
-    def fit(self, examples: LevelExamples) -> Model:
-        """Learn from the columns `features`, `label` and `weight` of the examples' rows."""
+def class_path(value: object) -> str:
+    """The name by which `import_class` finds an object's class."""
+    return f"{type(value).__module__}.{type(value).__name__}"
+
+
+def import_class(path: str) -> type:
+    """The class of that dotted name."""
+    module, _, name = path.rpartition(".")
+    return getattr(importlib.import_module(module), name)
+
+
+def with_ml_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with their `features` as Spark ML's vectors, which the assembler makes sparse."""
+    size = vector_size(rows, "features")
+    dense = named_vector(array_to_vector(dense_values(F.col("features"), size)), "dense", size)
+    assembler = VectorAssembler(inputCols=["dense"], outputCol="assembled")
+    return assembler.transform(rows.select("*", dense)).select(
+        *rows.drop("features").columns, named_vector(F.col("assembled"), "features", size)
+    )
+
+
+@dataclass(frozen=True)
+class CustomModel:
+    """A fitted Spark ML classifier."""
+
+    model: Model
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, and `probability` if the classifier gives one."""
+        scored = self.model.transform(with_ml_vectors(rows))
+        if "probability" not in scored.columns:
+            return scored
+        return scored.withColumn("probability", vector_to_array(F.col("probability")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        self.model.save(f"{folder}/model")
+        filesystem.write_json(spark, f"{folder}/class.json", class_path(self.model))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model saved in a folder."""
+        model_class = import_class(filesystem.read_json(spark, f"{folder}/class.json"))
+        return cls(model_class.load(f"{folder}/model"))
 
 
 @dataclass(frozen=True)
 class Custom:
-    """Any Spark ML classifier."""
+    """Any Spark ML classifier. With `weightCol="weight"` it sees balanced classes."""
 
     estimator: Estimator
     name: str = "custom"
+    weighting = None
 
-    def fit(self, examples: LevelExamples) -> Model:
+    def fit(self, examples: LevelExamples) -> CustomModel:
         """Fit a copy of the estimator, as levels are fitted side by side."""
-        return self.estimator.copy().fit(examples.rows)
+        return CustomModel(self.estimator.copy().fit(with_ml_vectors(examples.rows)))

@@ -2,89 +2,150 @@
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, MISSING
-from tierwise.functions.arrays import literal_array, named_vector, vector_size
-from tierwise.functions.labels import one_hot
+from tierwise.functions.arrays import literal_array, named_vector, sparse_vector, vector_size
+from tierwise.functions.strings import evaluate_once
+from tierwise.models.blocks import Block, sparse_blocks
 from tierwise.operators.labels import class_sizes
-from tierwise.runtime.concurrency import map_together
-from tierwise.runtime.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 # Fitting makes many passes, and a task with fewer rows than this would be mostly overhead.
 MIN_ROWS_PER_TASK = 8_000
 
+BALANCED = "balanced"
+UNWEIGHTED = "none"
 
-@dataclass(frozen=True)
+
+def require_weighting(weighting: str, *choices: str) -> None:
+    """Refuse a class weighting that is not among the choices."""
+    if weighting not in choices:
+        raise ValueError(f"Unknown weighting {weighting!r}; choose one of {', '.join(choices)}")
+
+
+@dataclass
 class LevelExamples:
-    """A level's classes in index order and its rows; None if there is no choice to learn."""
+    """A level's rows per class, in index order, and the rows; None if there is nothing to learn.
+
+    A row has its `features`, its class index `label`, the `weight` that balances its class, and
+    a `key` from which random draws for it can be derived.
+    """
 
     level: str
-    classes: tuple[str, ...]
+    class_sizes: dict[str, int]
     parents: tuple[str, ...]
-    n_rows: int
     n_features: int
     rows: DataFrame | None
 
+    def __post_init__(self) -> None:
+        self._blocks: RDD[Block] | None = None
+        self._lock = threading.Lock()
+
+    @property
+    def classes(self) -> tuple[str, ...]:
+        """The labels in index order."""
+        return tuple(self.class_sizes)
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return sum(self.class_sizes.values())
+
+    def blocks(self) -> RDD[Block]:
+        """The rows as NumPy blocks, in one cache that all fits share until `release`."""
+        with self._lock:
+            if self._blocks is None:
+                blocks = sparse_blocks(self.rows, self.n_features)
+                self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            return self._blocks
+
+    def release(self) -> None:
+        """Free the cache of `blocks`."""
+        with self._lock:
+            if self._blocks is not None:
+                self._blocks.unpersist()
+                self._blocks = None
+
+
+@contextmanager
+def releasing(levels: list[LevelExamples]) -> Iterator[list[LevelExamples]]:
+    """Give the examples, and free their caches at the end of the block."""
+    try:
+        yield levels
+    finally:
+        for examples in levels:
+            examples.release()
+
+
+def _class_index(label: str, classes: Sequence[str]) -> Column:
+    """A label's place among the classes, or null."""
+    position = F.array_position(literal_array(classes, "string"), F.col(label))
+    return F.nullifzero(position).cast("int") - 1
+
 
 def with_features(rows: DataFrame, parent_classes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add `features`: the text features, then a one-hot block for each parent label column."""
-    n_terms, n_parents = vector_size(rows, "text_features"), sum(map(len, parent_classes.values()))
-    if not n_parents:
-        return rows.select("*", named_vector(F.col("text_features"), "features", n_terms))
-    blocks = F.concat(*(one_hot(column, classes) for column, classes in parent_classes.items()))
-    encoded = rows.select("*", named_vector(array_to_vector(blocks), "parents", n_parents))
-    assembler = VectorAssembler(inputCols=["text_features", "parents"], outputCol="assembled")
-    features = named_vector(F.col("assembled"), "features", n_terms + n_parents)
-    return assembler.transform(encoded).select(*rows.columns, features)
+    text, size, hot = F.col("text_features"), vector_size(rows, "text_features"), []
+    for column, classes in parent_classes.items():
+        hot.append(_class_index(column, classes) + size)
+        size += len(classes)
+
+    def extended(indices: Column) -> Column:
+        ones = F.array_repeat(F.lit(1.0), F.size(indices))
+        return sparse_vector(F.concat(text["indices"], indices), F.concat(text["values"], ones))
+
+    features = evaluate_once(F.array_compact(F.array(*hot)), extended) if hot else text
+    return rows.select("*", named_vector(features, "features", size))
 
 
 def _balanced(rows: DataFrame, level: str, sizes: dict[str, int]) -> DataFrame:
-    """The features, class index and weight of each row; every class gets the same total weight."""
+    """The rows as examples, in which every class has the same total weight."""
     n_rows = sum(sizes.values())
     weights = literal_array([n_rows / (len(sizes) * size) for size in sizes.values()], "double")
-    index = (F.array_position(literal_array(list(sizes), "string"), F.col(level)) - 1).cast("int")
+    index = _class_index(level, list(sizes))
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
+    identity = ["row_id"] if "row_id" in rows.columns else ["features", level]
     examples = rows.select(
         "features",
         index.cast("double").alias("label", metadata=nominal),
         F.get(weights, index).alias("weight"),
+        F.xxhash64(*identity).alias("key"),
     )
-    n_tasks = max(2, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    return checkpoint(examples).coalesce(n_tasks)
+    return examples.coalesce(max(2, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
 def level_examples(
-    rows: DataFrame, levels: Sequence[str] = LEVELS, chained: bool = True
+    rows: DataFrame, levels: Sequence[str] = LEVELS, chained: bool = True, missing: str = MISSING
 ) -> list[LevelExamples]:
-    """Per level, the rows whose label is known there, ready for any number of classifiers.
+    """Per level, the rows whose label there is not `missing`, for any number of classifiers.
 
-    `rows` holds `text_features` and the labels, and is read once per level. If `chained`, a level
-    also sees the true labels of all levels above it.
+    `rows` holds `text_features` and the labels. Fits read it several times, so it should be a
+    stored table. A row is known by its `row_id` or, without that column, by its content. If
+    `chained`, a level also sees the true labels of all levels above it.
     """
-    sizes = class_sizes(rows, levels)
+    sizes = class_sizes(rows, levels, missing)
     n_text_features = vector_size(rows, "text_features")
 
     def prepare(level: str) -> LevelExamples:
-        classes, n_rows = tuple(sizes[level]), sum(sizes[level].values())
         above = levels[: levels.index(level)] if chained else ()
         parents = {parent: list(sizes[parent]) for parent in above}
         n_features = n_text_features + sum(map(len, parents.values()))
-        if len(classes) < 2:
+        if len(sizes[level]) < 2:
             message = "Level %s has too little to learn from: %d rows, %d classes"
-            log.warning(message, level, n_rows, len(classes))
+            log.warning(message, level, sum(sizes[level].values()), len(sizes[level]))
             examples = None
         else:
-            known = rows.where(F.col(level) != MISSING)
+            known = rows.where(F.col(level) != missing)
             examples = _balanced(with_features(known, parents), level, sizes[level])
-        return LevelExamples(level, classes, tuple(parents), n_rows, n_features, examples)
+        return LevelExamples(level, sizes[level], tuple(parents), n_features, examples)
 
-    return map_together(rows.sparkSession, prepare, levels)
+    return [prepare(level) for level in levels]

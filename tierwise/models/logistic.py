@@ -3,22 +3,25 @@
 Spark ML's own fit divides each feature by its standard deviation even when asked not to
 standardise. Rare terms have almost none, so their penalty dominates the search, and TF-IDF input
 takes hundreds of passes. Scaling each step by the curvature of loss and penalty together reaches
-the same optimum in a few dozen. The result is an ordinary Spark ML model.
+the same optimum in a few dozen. The model scores by SQL expressions.
 """
 
 import logging
-import uuid
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tierwise.models.examples import LevelExamples
-from tierwise.models.softmax_loss import SoftmaxLoss
+from tierwise.functions.arrays import array_shares, literal_array, sparse_entries
+from tierwise.functions.strings import evaluate_once
+from tierwise.models.classifiers import with_prediction
+from tierwise.models.examples import BALANCED, UNWEIGHTED, LevelExamples, require_weighting
+from tierwise.models.softmax_loss import softmax_loss
+from tierwise.runtime import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -112,29 +115,76 @@ def _minimize(
             length *= STEP_SHRINK
 
 
+def _softmax(margins: Column) -> Column:
+    def odds_against(highest: Column) -> Column:
+        return F.transform(margins, lambda margin: F.exp(margin - highest))
+
+    return evaluate_once(evaluate_once(F.array_max(margins), odds_against), array_shares)
+
+
+@dataclass(frozen=True)
+class LogisticModel:
+    """One row of coefficients per class, ending in its intercept, and the objective they reach."""
+
+    coefficients: np.ndarray
+    objective: float
+
+    def by_feature(self) -> Column:
+        """The coefficients as a constant with one array per feature, the intercepts last."""
+        return literal_array(self.coefficients.T.tolist(), "array<double>")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the softmax `probability` of each class, and the largest as `prediction`."""
+
+        def add(margins: Column, entry: Column) -> Column:
+            slopes = self.by_feature()[entry["index"]]
+            return F.zip_with(margins, slopes, lambda old, slope: old + slope * entry["value"])
+
+        intercepts = literal_array(self.coefficients[:, -1].tolist(), "double")
+        probability = F.aggregate(sparse_entries("features"), intercepts, add, _softmax)
+        return with_prediction(rows, probability)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        saved = {"coefficients": self.coefficients.tolist(), "objective": self.objective}
+        filesystem.write_json(spark, f"{folder}/coefficients.json", saved)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model saved in a folder."""
+        saved = filesystem.read_json(spark, f"{folder}/coefficients.json")
+        return cls(np.array(saved["coefficients"]), saved["objective"])
+
+
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises the weighted log loss plus the squared coefficients divided by twice `c`."""
+    """Minimises the weighted log loss plus the squared coefficients divided by twice `c`.
+
+    `weighting` gives all classes the same weight ('balanced') or all rows ('none').
+    """
 
     name: ClassVar[str] = "logistic_regression"
     c: float = 1.0
     max_iterations: int = 1000
     tolerance: float = 1e-4
+    weighting: str = BALANCED
+
+    def __post_init__(self) -> None:
+        require_weighting(self.weighting, BALANCED, UNWEIGHTED)
 
     def solve(self, examples: LevelExamples) -> Solution:
         """The optimal coefficients, with unpenalised intercepts that add up to 0."""
         penalties = np.append(np.full(examples.n_features, 1 / self.c), 0.0)
-        start = np.zeros((len(examples.classes), len(penalties)))
-        with SoftmaxLoss(examples.rows, examples.n_features) as loss:
+        blocks, balanced = examples.blocks(), self.weighting == BALANCED
 
-            def measure(coefficients: np.ndarray, with_curvature: bool) -> _Measurement:
-                value, gradient, *curvature = loss.at(coefficients, with_curvature)
-                pull = penalties * coefficients
-                penalised = float(value) + _dot(pull, coefficients) / 2
-                scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
-                return _Measurement(penalised, gradient + pull, scale)
+        def measure(point: np.ndarray, with_curvature: bool) -> _Measurement:
+            value, gradient, *curvature = softmax_loss(blocks, point, balanced, with_curvature)
+            pull = penalties * point
+            scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
+            return _Measurement(float(value) + _dot(pull, point) / 2, gradient + pull, scale)
 
-            solution = _minimize(measure, start, self.tolerance, self.max_iterations)
+        start = np.zeros((len(examples.classes), len(penalties)))
+        solution = _minimize(measure, start, self.tolerance, self.max_iterations)
         if not solution.converged:
             log.warning(
                 "Level %s has not converged in %d iterations", examples.level, solution.iterations
@@ -142,15 +192,7 @@ class Logistic:
         solution.coefficients[:, -1] -= solution.coefficients[:, -1].mean()
         return solution
 
-    def fit(self, examples: LevelExamples) -> LogisticRegressionModel:
-        """The solution as a Spark ML model, which scores in the JVM and saves like any other."""
-        coefficients = self.solve(examples).coefficients
-        slopes, intercepts = coefficients[:, :-1], coefficients[:, -1]
-        return LogisticRegressionModel._create_from_java_class(
-            "org.apache.spark.ml.classification.LogisticRegressionModel",
-            f"logistic_{uuid.uuid4().hex[:12]}",
-            DenseMatrix(*slopes.shape, slopes.ravel(order="F")),
-            DenseVector(intercepts.copy()),
-            len(intercepts),
-            True,
-        )
+    def fit(self, examples: LevelExamples) -> LogisticModel:
+        """The solution as a model."""
+        solution = self.solve(examples)
+        return LogisticModel(solution.coefficients, solution.objective)

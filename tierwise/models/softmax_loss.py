@@ -1,24 +1,25 @@
 """The weighted softmax loss of a table and its derivatives, summed by Spark in one pass."""
 
 import math
-import sys
 from functools import partial
 
 import numpy as np
-from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import RDD
 
-from tierwise.models.blocks import MAX_FAN_IN, Block, sparse_blocks
+from tierwise.models.blocks import Block
 
-# These functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# No task or process adds up more partial results than this.
+MAX_FAN_IN = 64
 
 # Keeps the curvature of a class positive even where the model is certain about every row.
 MIN_DOUBT = 1e-5
 
 
-def _block_sums(coefficients: np.ndarray, with_curvature: bool, block: Block) -> list:
+def _block_sums(
+    coefficients: np.ndarray, balanced: bool, with_curvature: bool, block: Block
+) -> list:
     offsets, indices, values, labels, weights = block
+    weights = weights if balanced else np.ones_like(weights)
     indices, starts, lengths = indices.astype(np.intp), offsets[:-1], np.diff(offsets)
     truth = labels, np.arange(len(labels))
 
@@ -44,28 +45,15 @@ def _add(left: list, right: list) -> list:
     return [a + b for a, b in zip(left, right)]
 
 
-class SoftmaxLoss:
-    """The loss of some examples, whose last coefficient is the intercept.
+def softmax_loss(
+    blocks: RDD[Block], coefficients: np.ndarray, balanced: bool, with_curvature: bool
+) -> list:
+    """The loss and its gradient, for one row of coefficients per class that ends in the intercept.
 
-    Use it as a context manager, which keeps the examples cached on the executors meanwhile.
+    Unless `balanced`, every row weighs 1. `with_curvature` adds two more matrices: the sums of the
+    features and of their squares, with each row weighted by the loss's second derivative for that
+    class.
     """
-
-    def __init__(self, examples: DataFrame, n_features: int):
-        self._blocks = sparse_blocks(examples, n_features)
-        self._depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), MAX_FAN_IN))
-
-    def __enter__(self) -> "SoftmaxLoss":
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._blocks.unpersist()
-
-    def at(self, coefficients: np.ndarray, with_curvature: bool) -> list:
-        """The loss and its gradient, for a matrix with one row of coefficients per class.
-
-        `with_curvature` adds two more such matrices: the sums of the features and of their squares,
-        with each row weighted by the loss's second derivative for that class.
-        """
-        sums = self._blocks.map(partial(_block_sums, coefficients, with_curvature))
-        return sums.treeReduce(_add, self._depth)
+    depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MAX_FAN_IN))
+    sums = blocks.map(partial(_block_sums, coefficients, balanced, with_curvature))
+    return sums.treeReduce(_add, depth)

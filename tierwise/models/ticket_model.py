@@ -6,12 +6,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import LEVELS, Desk, Settings
-from tierwise.models.cascade import Cascade, FittedCascade
-from tierwise.models.examples import level_examples
+from tierwise.models.cascade import Cascade, FittedCascade, FittedLevel
+from tierwise.models.examples import level_examples, releasing
 from tierwise.models.vocabulary import Vocabulary
 from tierwise.runtime import filesystem
 from tierwise.runtime.concurrency import map_together, run_together
-from tierwise.runtime.workspace import materialize
+from tierwise.runtime.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,15 @@ class TicketModel:
         """Add `<level>_pred` and `<level>_conf` to rows with `text_combined`."""
         return self.cascade.predict(self.vocabulary.vectorize(documents)).drop("text_features")
 
+    def feature_names(self, level: FittedLevel) -> list[str | None]:
+        """A level's features in index order: the terms, then its parents' classes as 'y2=Defect'.
+
+        The one place that an empty vocabulary takes has no name.
+        """
+        parents = self.cascade.parent_classes(level)
+        terms = [entry.term for entry in self.vocabulary.entries] or [None]
+        return terms + [f"{parent}={name}" for parent in parents for name in parents[parent]]
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a new folder."""
         run_together(
@@ -48,21 +57,29 @@ class TicketModel:
         return cls(Desk(**filesystem.read_json(spark, f"{folder}/desk.json")), vocabulary, cascade)
 
 
-def fit_features(documents: DataFrame, settings: Settings) -> tuple[Vocabulary, DataFrame]:
+def fit_features(
+    documents: DataFrame, settings: Settings, scratch: Scratch, levels: Sequence[str] = LEVELS
+) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary of labelled documents, and their labels and vectors as a stored table."""
-    labelled = documents.select("text_combined", *LEVELS)
+    identity = ["row_id"] if "row_id" in documents.columns else []
+    labelled = documents.select(*identity, "text_combined", *levels)
     vocabulary = Vocabulary.fit(labelled, settings.vocabulary)
-    return vocabulary, materialize(vocabulary.vectorize(labelled).drop("text_combined"))
+    return vocabulary, scratch.table(vocabulary.vectorize(labelled).drop("text_combined"))
 
 
 def fit_models(
     documents: DataFrame, cascades: Sequence[Cascade], settings: Settings = Settings()
 ) -> list[TicketModel]:
-    """Fit several cascades on the same labelled documents, sharing vocabulary and features."""
+    """Fit cascades of one hierarchy on the same documents, sharing vocabulary and features."""
+    hierarchies = {(tuple(cascade.levels), cascade.missing) for cascade in cascades}
+    if len(hierarchies) != 1:
+        raise ValueError("Cascades that are fitted together need the same levels and missing token")
+    ((levels, missing),) = hierarchies
     spark = documents.sparkSession
-    vocabulary, vectors = fit_features(documents, settings)
-    examples = level_examples(vectors)
-    fitted = map_together(spark, lambda cascade: cascade.fit_examples(spark, examples), cascades)
+    with Scratch(spark) as scratch:
+        vocabulary, vectors = fit_features(documents, settings, scratch, levels)
+        with releasing(level_examples(vectors, levels, missing=missing)) as examples:
+            fitted = map_together(spark, lambda each: each.fit_examples(spark, examples), cascades)
     return [TicketModel(settings.desk, vocabulary, cascade) for cascade in fitted]
 
 

@@ -5,12 +5,19 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.config import VocabularySettings
-from tierwise.functions.arrays import map_sparse_values, named_vector, sparse_entries
+from tierwise.functions.arrays import (
+    array_sum,
+    literal_array,
+    named_vector,
+    sparse_entries,
+    sparse_vector,
+)
+from tierwise.functions.strings import evaluate_once
 from tierwise.functions.terms import terms_of_words, words
 from tierwise.operators.term_counts import ELIGIBLE, term_statistics
 from tierwise.runtime import filesystem
@@ -29,6 +36,11 @@ class Term(NamedTuple):
     idf: float
 
 
+def _unit_length(values: Column) -> Column:
+    length = F.sqrt(array_sum(F.transform(values, lambda value: value * value)))
+    return evaluate_once(length, lambda by: F.transform(values, lambda value: value / by))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The terms that are features, in index order.
@@ -112,20 +124,20 @@ class Vocabulary:
             terms_of_words(tokens, self.settings).alias("terms"),
         )
         return self._counter.transform(listed).select(
-            *documents.columns, "n_words", named_vector(F.col("counts"), "counts", self.width)
+            *documents.columns, "n_words", F.unwrap_udt("counts").alias("counts")
         )
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Add `text_features`, the sparse TF-IDF vector of unit length. Other terms are ignored."""
-        frequencies = F.col("counts")
-        if self.settings.sublinear_tf:
-            frequencies = map_sparse_values(frequencies, lambda count: 1 + F.log(count))
-        idf = [entry.idf for entry in self.entries] or [0.0]
-        weigh = ElementwiseProduct(scalingVec=idf, inputCol="frequencies", outputCol="weighted")
-        normalize = Normalizer(p=2.0, inputCol="weighted", outputCol="normalized")
-        counted = self.count_terms(documents).withColumn("frequencies", frequencies)
-        return normalize.transform(weigh.transform(counted)).select(
-            *documents.columns, named_vector(F.col("normalized"), "text_features", self.width)
+        idf = literal_array([entry.idf for entry in self.entries], "double")
+
+        def weight(index: Column, count: Column) -> Column:
+            return (1 + F.log(count) if self.settings.sublinear_tf else count) * idf[index]
+
+        weights = evaluate_once(F.zip_with("counts.indices", "counts.values", weight), _unit_length)
+        vector = sparse_vector(F.col("counts.indices"), weights)
+        return self.count_terms(documents).select(
+            *documents.columns, named_vector(vector, "text_features", self.width)
         )
 
     def weights(self, documents: DataFrame) -> DataFrame:

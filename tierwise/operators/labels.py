@@ -76,15 +76,19 @@ def label_counts(tickets: DataFrame, levels: Sequence[str] = LEVELS) -> DataFram
     )
 
 
-def class_counts(tickets: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
+def class_counts(
+    tickets: DataFrame, levels: Sequence[str] = LEVELS, missing: str = MISSING
+) -> DataFrame:
     """The rows per level and known label."""
-    return label_counts(tickets, levels).where(F.col("label") != MISSING)
+    return label_counts(tickets, levels).where(F.col("label") != missing)
 
 
-def class_sizes(rows: DataFrame, levels: Sequence[str] = LEVELS) -> dict[str, dict[str, int]]:
+def class_sizes(
+    rows: DataFrame, levels: Sequence[str] = LEVELS, missing: str = MISSING
+) -> dict[str, dict[str, int]]:
     """Per level, the number of rows of each known label, in code point order."""
     sizes: dict[str, dict[str, int]] = {level: {} for level in levels}
-    counts = collect_bounded(class_counts(rows, levels), MAX_CLASSES, "classes")
+    counts = collect_bounded(class_counts(rows, levels, missing), MAX_CLASSES, "classes")
     for level, label, n_rows in sorted(counts):
         sizes[level][label] = n_rows
     return sizes

@@ -83,7 +83,7 @@ def chain_breakdown(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _class_scores(outcomes: DataFrame) -> DataFrame:
+def class_scores(outcomes: DataFrame) -> DataFrame:
     """Counts and scores of every label that is true or predicted where the truth is known.
 
     Rows without truth leave a class of null with nothing but zeros, so that their level survives.
@@ -118,7 +118,7 @@ def level_metrics(outcomes: DataFrame) -> DataFrame:
         return _ratio(total, F.count("class_name"))
 
     return (
-        _class_scores(outcomes)
+        class_scores(outcomes)
         .groupBy(*MODEL_LEVEL)
         .agg(
             F.sum("support").alias("n_samples"),
@@ -135,7 +135,7 @@ def class_report(outcomes: DataFrame) -> DataFrame:
 
     The 'accuracy' row holds the accuracy in all four numbers.
     """
-    scores = _class_scores(outcomes.where(F.col("state") != NOT_APPLICABLE))
+    scores = class_scores(outcomes.where(F.col("state") != NOT_APPLICABLE))
     support = F.col("support").cast("double")
     accuracy = F.sum("n_correct") / F.sum(support)
 

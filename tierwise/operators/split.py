@@ -27,6 +27,7 @@ QUOTA_SCHEMA = "stratum string, n_rows bigint, n_train bigint, n_test bigint"
 # By Hoeffding's inequality, the chance that a quantile of n uniform hashes strays further than
 # this many times 1/sqrt(n) from its expected value is below 1e-20.
 QUANTILE_MARGIN = 6
+DRAW_BUCKET_BITS = 12
 
 
 class Quota(NamedTuple):
@@ -133,3 +134,29 @@ def stratified_folds(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
     dealt = with_position(rows.select("row_id", ROOT_LEVEL), [ROOT_LEVEL, _draw(seed)], "turn")
     folds = dealt.select("row_id", (F.col("turn") % n_folds).cast("int").alias("fold"))
     return rows.join(folds, "row_id")
+
+
+def split_by_ticket(rows: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Add a `side` that is the same for all rows of a ticket. A row without one is its own.
+
+    Tickets are lined up by a hash, and go to the test side while their middle row lies within its
+    share. So that side misses its size by at most half a ticket. The hashes' range is cut into
+    buckets, and only the tickets of the bucket in which the share ends are ranked.
+    """
+    own_unit = F.when(F.isnull("ticket_id"), F.col("row_id"))
+    draw = F.xxhash64(F.lit(settings.seed), F.isnull("ticket_id"), "ticket_id", own_unit)
+    bucket = F.shiftright(draw, 64 - DRAW_BUCKET_BITS)
+    sizes = sorted(rows.groupBy(bucket).count().collect())
+    room = math.ceil(sum(size for _, size in sizes) * Fraction(str(settings.test_share)))
+    last_bucket = None
+    for last_bucket, size in sizes:
+        if size >= room:
+            break
+        room -= size
+
+    tickets = rows.where(bucket == last_bucket).groupBy(bucket.alias("bucket"), draw.alias("draw"))
+    so_far = F.sum("count").over(Window.partitionBy("bucket").orderBy("draw"))
+    ranked = tickets.count().withColumn("middle", so_far - F.col("count") / 2)
+    (last_draw,) = ranked.where(F.col("middle") <= room).agg(F.max("draw")).first()
+    is_test = (bucket < last_bucket) | (draw <= last_draw)
+    return rows.withColumn("side", F.when(is_test, "test").otherwise("train"))

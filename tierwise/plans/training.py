@@ -1,10 +1,10 @@
 """The training run: from raw tickets to saved models and their evaluation reports."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, Settings
@@ -20,7 +20,7 @@ from tierwise.plans.corpus import describe_tickets, usable_tickets
 from tierwise.plans.evaluation import evaluate
 from tierwise.plans.ingest import load_exports
 from tierwise.runtime.concurrency import map_together, run_together
-from tierwise.runtime.workspace import materialize
+from tierwise.runtime.workspace import Scratch, materialize
 from tierwise.sources.csv_files import CsvFiles
 from tierwise.sources.exports import with_row_id
 
@@ -44,6 +44,12 @@ class SplitCorpus:
         """The held-out rows."""
         return self.rows.where(F.col("side") == "test")
 
+    def relabelled(self, levels: Sequence[str], labels: Sequence[Column]) -> "SplitCorpus":
+        """The same split with a hierarchy of one's own, given as one label column per level."""
+        if len(labels) != len(levels):
+            raise ValueError(f"{len(levels)} levels need as many label columns, got {len(labels)}")
+        return SplitCorpus(self.rows.withColumns(dict(zip(levels, labels))))
+
 
 @dataclass(frozen=True)
 class TrainingRun:
@@ -79,7 +85,8 @@ def split_corpus(tickets: DataFrame, settings: Settings = Settings()) -> SplitCo
 
 def predict_labelled(model: TicketModel, documents: DataFrame) -> DataFrame:
     """Labelled documents with `<level>_true`, `<level>_pred` and `<level>_conf`."""
-    return model.predict(documents).withColumnsRenamed(TRUTH_NAMES)
+    truths = {level: f"{level}_true" for level in model.cascade.chain.levels}
+    return model.predict(documents).withColumnsRenamed(truths)
 
 
 def fit_and_serve(
@@ -100,33 +107,45 @@ def fit_and_serve(
     return models
 
 
-def train(
-    raw: DataFrame, output: str, cascades: Mapping[str, Cascade], settings: Settings = Settings()
+def train_on_corpus(
+    corpus: SplitCorpus,
+    output: str,
+    cascades: Mapping[str, Cascade],
+    settings: Settings = Settings(),
+    summary: dict | None = None,
 ) -> TrainingRun:
-    """Train the named cascades on raw tickets and test them all on the same held-out rows.
+    """Train named cascades of one hierarchy, and test them all on the same held-out rows.
 
-    The models go to `<output>/models` and the evaluation to `<output>/reports`.
+    The models go to `<output>/models`, and the evaluation with the `summary` of the data to
+    `<output>/reports`.
     """
-    spark = raw.sparkSession
-    models_folder = f"{output}/models"
-    tickets = usable_tickets(raw)
-    corpus, summary = run_together(
-        spark, lambda: split_corpus(tickets, settings), lambda: describe_tickets(tickets)
-    )
-    if summary["n_rows"] < 2:
-        raise InvalidInputError("Training and testing need at least two rows with a root label")
+    spark, models_folder = corpus.rows.sparkSession, f"{output}/models"
     models = fit_and_serve(corpus.train, cascades, models_folder, settings)
-
-    cases = corpus.test.select(
-        F.col("row_id").alias("case_id"), "ticket_id", "ticket_summary", "text_combined", *LEVELS
-    )
+    chain = next(iter(models.values())).cascade.chain
+    case = F.col("row_id").alias("case_id"), "ticket_id", "ticket_summary", "text_combined"
+    cases = corpus.test.select(*case, *chain.levels)
     predictions, locations = [], {}
     for name, model in models.items():
         predictions.append(predict_labelled(model, cases).withColumn("model", F.lit(name)))
         registry = ModelRegistry(spark, models_folder, name)
         locations[name] = registry.location(registry.serving_version())
-    tested = materialize(reduce(DataFrame.union, predictions))
-    return TrainingRun(corpus, models, evaluate(tested, f"{output}/reports", summary, locations))
+    with Scratch(spark) as scratch:
+        tested = scratch.table(reduce(DataFrame.union, predictions))
+        sheet = evaluate(tested, f"{output}/reports", summary, locations, chain)
+    return TrainingRun(corpus, models, sheet)
+
+
+def train(
+    raw: DataFrame, output: str, cascades: Mapping[str, Cascade], settings: Settings = Settings()
+) -> TrainingRun:
+    """Tidy, clean and split raw tickets, then `train_on_corpus`."""
+    tickets = usable_tickets(raw)
+    corpus, summary = run_together(
+        raw.sparkSession, lambda: split_corpus(tickets, settings), lambda: describe_tickets(tickets)
+    )
+    if summary["n_rows"] < 2:
+        raise InvalidInputError("Training and testing need at least two rows with a root label")
+    return train_on_corpus(corpus, output, cascades, settings, summary)
 
 
 def train_from_exports(

@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.models.cascade import Cascade
+from tierwise.models.classifiers import LevelClassifier
 from tierwise.models.logistic import Logistic
 from tierwise.models.registry import ModelRegistry
+from tierwise.models.ticket_model import TicketModel, fit_model
 from tierwise.operators.corpus import build_corpus
 from tierwise.operators.labels import normalize_labels
 from tierwise.plans.retraining import Retrainer
 from tierwise.plans.training import choose_cascades, fit_and_serve, split_corpus
 from tierwise.runtime.sizing import spread
-from tierwise.runtime.workspace import new_folder
+from tierwise.runtime.workspace import Scratch, new_folder
 from tierwise.sources.csv_files import CsvFiles
 from tierwise.sources.exports import parse_exports
 from tierwise.sources.tables import read_table
 from tierwise.sources.uploads import parse_uploads
 
+# Published coefficients are fitted more closely than predictions need.
+CONVERGED_LOGISTIC = Logistic(tolerance=1e-6)
+
 
 def exports(spark: SparkSession, data_dir: str) -> CsvFiles:
     """The training files."""
@@ -45,6 +50,14 @@ def served_model(spark: SparkSession, data_dir: str, model: str) -> ModelRegistr
     return ModelRegistry(spark, models_folder, model)
 
 
+def model_of_all_rows(
+    spark: SparkSession, data_dir: str, classifier: LevelClassifier
+) -> TicketModel:
+    """A cascade of one kind of classifier, fitted on the whole corpus."""
+    with Scratch(spark) as scratch:
+        return fit_model(scratch.table(corpus(spark, data_dir)), Cascade.of(classifier))
+
+
 def logistic_retrainer(spark: SparkSession, data_dir: str) -> Retrainer:
     """A trainer of logistic cascades on the corpus, with a new, empty registry."""
     registry = ModelRegistry(spark, new_folder(spark, "models"), "lr")

@@ -1,8 +1,10 @@
 """Decisions that depend on how large a frame is."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -39,6 +41,16 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(computed) if computed.count() <= max_rows else computed
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value of checked size with the executors until the end of the block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _leaves_cores_idle(frame: DataFrame) -> bool:
     """Whether the optimizer expects fewer row groups in the frame than there are cores."""
     estimated_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
