@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import Desk, Settings, SplitSettings
 from tierwise.errors import InvalidInputError
-from tierwise.models.forest import Forest
+from tierwise.models.examples import BALANCED, UNWEIGHTED
+from tierwise.models.forest import BALANCED_SUBSAMPLE, Forest
 from tierwise.models.logistic import Logistic
 from tierwise.models.registry import ModelRegistry
 from tierwise.plans import scoring, training
@@ -34,8 +35,9 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train, save and evaluate cascades on a folder of ticket exports."""
     desk = Desk(**{field.name: getattr(options, field.name) for field in fields(Desk)})
     settings = Settings(desk, SplitSettings(options.test_share, options.seed))
-    forest = Forest(options.trees, options.max_depth, options.seed)
-    cascades = training.choose_cascades(options.model, forest, Logistic(options.c))
+    forest = Forest(options.trees, options.max_depth, options.seed, options.forest_weighting)
+    logistic = Logistic(options.c, weighting=options.logistic_weighting)
+    cascades = training.choose_cascades(options.model, forest, logistic)
     exports = read_exports(spark, options.input, options.files)
     run = training.train_from_exports(exports, options.output, cascades, settings, options.strict)
     return run.score_sheet.orderBy("model", "level")
@@ -56,6 +58,14 @@ def _score_uploads(spark: SparkSession, options: argparse.Namespace) -> DataFram
     )
 
 
+def _score_folder(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer all usable CSV files of a folder with one predictions file in input order."""
+    uploads = read_uploads(spark, options.input)
+    return scoring.score_folder(
+        uploads, options.output, options.models, options.model, options.run_time
+    )
+
+
 def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Label a single message."""
     message = local_frame(spark, [(1, options.summary, options.content, None)], MESSAGE_SCHEMA)
@@ -83,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, "input", "output")
     score = command("score", _score, "input", "output", "models")
     score_uploads = command("score-uploads", _score_uploads, "input", "output", "models")
+    score_folder = command("score-folder", _score_folder, "input", "output", "models")
     classify = command("classify", _classify, "models")
     command("evaluate", _evaluate, "input", "output")
 
@@ -95,12 +106,15 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--trees", type=int, default=Forest.trees)
     train.add_argument("--max-depth", type=int, default=Forest.max_depth)
     train.add_argument("--c", type=float, default=Logistic.c, help="inverse of the L2 penalty")
+    weightings = [BALANCED_SUBSAMPLE, BALANCED, UNWEIGHTED]
+    train.add_argument("--forest-weighting", choices=weightings, default=Forest.weighting)
+    train.add_argument("--logistic-weighting", choices=weightings[1:], default=Logistic.weighting)
     for field in fields(Desk):
         train.add_argument(f"--{field.name.replace('_', '-')}", default=field.default)
 
-    for each in (score, score_uploads, classify):
+    for each in (score, score_uploads, score_folder, classify):
         each.add_argument("--model", default="rf", help="the saved model's name, such as rf or lr")
-    for each in (score, score_uploads):
+    for each in (score, score_uploads, score_folder):
         each.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     classify.add_argument("--summary", default="")
     classify.add_argument("--content", default="")
