@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import with_fields
+from tierwise.llm.frames import columns_of
 from tierwise.llm.words import words
 from tierwise.runtime.sizing import MAX_BROADCAST_ROWS, collect_bounded, local_frame
 from tierwise.runtime.workspace import checkpoint, materialize
@@ -47,9 +47,9 @@ class Mix:
         `epoch` numbers a document's turns from 0. `mix_offset` counts the words of the stream
         before it, and so gives the training order.
         """
-        turns = self.schedule
+        turns, added = self.schedule, ("epoch", "mix_offset")
         joined = docs.join(turns, _row_key(docs) == turns["row_key"])
-        return with_fields(docs, F.struct(turns["epoch"], turns["mix_offset"]), joined)
+        return joined.select(*columns_of(docs, without=added), *(turns[name] for name in added))
 
 
 def share_budget(budget: int, weights: Sequence[float], limits: Sequence[int]) -> list[float]:
