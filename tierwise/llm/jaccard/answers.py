@@ -121,7 +121,9 @@ def _fill_blocks(members: DataFrame, layout: DataFrame, base_texts: DataFrame) -
     ).otherwise(part_number("set_id", n_loose))
     return (
         members.join(layout, "family")
-        .groupBy("family", block.alias("block"))
+        .withColumn("block", block)
+        .repartition("family", "block")
+        .groupBy("family", "block")
         .agg(F.collect_list(F.struct("set_id", "copies", "difference")).alias("members"))
         .join(base_texts, "family")
         .select("family", "block", "text", "members")

@@ -39,8 +39,12 @@ def index_entries(
         .join(shared, "shingle", "left_semi")
         .withColumn("rest", F.col("size") - F.greatest(F.col("position") - lookahead, F.lit(0)))
         .withColumn("reach", F.expr(f"rest * {numerator + denominator} div {numerator} - size"))
-        .groupBy("shingle", "family", F.floor(F.log(SIZE_STEP, "size")).alias("size_class"))
+        .withColumn("size_class", F.floor(F.log(SIZE_STEP, "size")))
+        # As a struct, the key does not tie the aggregate to the join's partitions. Spark can then
+        # split a hot shingle there, and merges a family's postings before it shuffles them again.
+        .groupBy(F.struct("shingle", "family", "size_class").alias("entry"))
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .select("entry.*", "size", "reach")
     )
     entries = settle(entries, scratch)
     lists = entries.groupBy("shingle").agg(F.count("*").alias("list_length"))
