@@ -26,7 +26,7 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     chosen = {PARTITIONS_SETTING: state_partitions} if state_partitions else {}
     session = spark.newSession()
     for name, value in (defaults | spark.conf.getAll | chosen).items():
-        if session.conf.isModifiable(name):
+        if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session
 
