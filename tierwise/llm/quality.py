@@ -3,6 +3,7 @@
 Everything here is a Spark SQL expression on one row, so there is no shuffle and no Python.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,31 +100,46 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
     )
 
 
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Sorting the items must put equal keys side by side."""
+
+    def has_equal_neighbour(keys: Column, at: Column) -> Column:
+        return (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1))
+
+    return evaluate_once(
+        F.sort_array(items),
+        lambda ordered: evaluate_once(
+            F.transform(ordered, key),
+            lambda keys: F.filter(ordered, lambda _, at: has_equal_neighbour(keys, at)),
+        ),
+    )
+
+
 def _count_repeat_words(all_words: Column) -> Column:
     """How many words lie in a window of three that occurs twice or more.
 
-    Each window is written with its position behind it, so sorting puts equal windows side by side.
+    Windows are first compared by a hash that has their position in its low half, as numbers sort
+    far quicker than texts. Only those that meet there are compared word for word.
     """
 
-    def labelled_window(start: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[start + step] for step in range(REPEAT_WIDTH)), start)
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(REPEAT_WIDTH)]
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return evaluate_once(
-            F.transform(ordered, lambda window: F.substring_index(window, " ", REPEAT_WIDTH)),
-            lambda bare: F.filter(
-                ordered,
-                lambda _, at: (bare[at] == F.get(bare, at - 1)) | (bare[at] == F.get(bare, at + 1)),
-            ),
-        )
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def spelt_out(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1)
+        return F.concat_ws(" ", *window(start), start)
 
-    def positions(window: Column) -> Column:
-        start = F.substring_index(window, " ", -1).cast("int")
+    def positions(text: Column) -> Column:
+        start = F.substring_index(text, " ", -1).cast("int")
         return F.sequence(start, start + REPEAT_WIDTH - 1)
 
     last_start = F.size(all_words) - REPEAT_WIDTH
-    windows = F.transform(F.sequence(F.lit(0), last_start), labelled_window)
-    repeated = evaluate_once(F.sort_array(windows), with_equal_neighbour)
+    codes = F.transform(F.sequence(F.lit(0), last_start), hashed)
+    suspects = F.transform(_recurring(codes, lambda code: F.shiftright(code, 32)), spelt_out)
+    repeated = _recurring(suspects, lambda text: F.substring_index(text, " ", REPEAT_WIDTH))
     covered = F.array_distinct(F.flatten(F.transform(repeated, positions)))
     return F.when(last_start > 0, F.size(covered)).otherwise(0)
 
