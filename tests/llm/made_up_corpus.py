@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "12345 !!!",
-    "  Leading, trailing  and　  wide \x1c blanks   ",
-    "nul\x00 inside, é and é, ́ ΟΔΟΣ İstanbul 日本語 🙂",
+    "  Leading, trailing\u00a0 and\u3000  wide \x1c blanks \u2028 ",
+    "nul\x00 inside, é and e\u0301, \u0301 ΟΔΟΣ İstanbul 日本語 🙂",
     "<|endoftext|> <|startoftext|>glued<|ENDOFTEXT|> it's isn't",
     "x" * 70_000,
 ]

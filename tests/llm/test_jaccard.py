@@ -7,8 +7,8 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, edited, prose, sample_texts
-from tests.support import assert_rows
-from tierwise.llm import queries
+from tests.support import assert_rows, run_sql
+from tierwise.llm import queries, queries_sql
 from tierwise.llm.components import connected_components
 from tierwise.llm.jaccard import answers, index, join
 from tierwise.llm.jaccard.join import drop_near_duplicates, jaccard_groups
@@ -69,9 +69,10 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
-def test_the_sample_equals_brute_force(spark, medium_dir):
+def test_the_sample_equals_brute_force_and_sql(spark, medium_dir):
     expected = brute_force.jaccard_groups(sample_texts(medium_dir))
     assert_rows(queries.near_duplicate_groups(spark, medium_dir), expected)
+    assert_rows(run_sql(queries_sql.JACCARD_GROUPS, medium_dir)[1], expected)
 
 
 def test_components_of_a_path_a_star_and_a_loop(spark):

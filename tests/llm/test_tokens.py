@@ -13,7 +13,7 @@ from tierwise.errors import InvalidInputError
 from tierwise.llm import queries, tokens
 from tierwise.llm.tokens import broadcast_encoder, count_tokens
 
-PARTS = [" ", " ", "  ", "\n", "\t", "\x85", " ", " ", " ", "　", "́", "'s"]
+PARTS = [" ", " ", "  ", "\n", "\t", "\x85", "\u00a0", "\u1680", "\u2009", "\u3000", "\u0301", "'s"]
 PARTS += ["the", "The", "é", "à", "Σ", "12", ".", "…", "日", "한", "🙂", "\x1c", "<|endoftext|>"]
 
 

@@ -124,7 +124,7 @@ def plan_mix(
     """Plan a stream of at most `budget` words, by default as many as the documents hold.
 
     `weights` maps each `source` to its weight, 0 if it is left out, or is a sequence that is dealt
-    round and round to the sorted sources, null last. No document is taken more than `max_epochs`
+    in rotation to the sorted sources, null last. No document is taken more than `max_epochs`
     times; what a source cannot supply goes to the others by weight. A source falls short of its
     target by less than one document.
 
