@@ -1,9 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import SLICE_BYTES, text_slices
@@ -12,6 +14,8 @@ from tierwise.runtime.workspace import Scratch
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleanup_lock = threading.Lock()
+
 
 def columns_of(frame: DataFrame, without: Iterable[str] = ()) -> list[Column]:
     """A frame's columns but for the named ones, whatever characters their names hold."""
@@ -62,6 +66,20 @@ def map_texts(
     return frame.mapInArrow(in_slices, schema)
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch Spark's cleanup on. Of overlapping blocks, the one that did so switches it off."""
+    with _cleanup_lock:
+        was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _cleanup_lock:
+                spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def settle(frame: DataFrame, scratch: Scratch) -> DataFrame:
     """Write a step's result to the shared folder and have Spark drop the shuffles behind it.
 
@@ -70,13 +88,8 @@ def settle(frame: DataFrame, scratch: Scratch) -> DataFrame:
     Settling an aggregate before a join also lets Spark split that join's hot keys, which it does
     not do while one side is partitioned by the aggregate.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _dropping_shuffles(frame.sparkSession):
         return scratch.table(frame, compression="zstd")
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def part_number(key: Column | str, n_parts: Column | str) -> Column:
