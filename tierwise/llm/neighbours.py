@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tierwise.llm.arrays import list_array, list_parts
 from tierwise.llm.cross_polytope import CrossPolytopeHash
 from tierwise.llm.frames import part_number, settle
-from tierwise.operators.ranking import first_per_key
+from tierwise.operators.ranking import first_per_key, top_per_key
 from tierwise.runtime.shipping import ship_library
 from tierwise.runtime.sizing import broadcast_if_small
 from tierwise.runtime.workspace import Scratch
@@ -49,6 +49,14 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return first_per_key(vectors, ["vec_id"], ["embedding"])
 
 
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so their k + 1 smallest ids stand for all of them in every answer.
+
+    This changes no result, and spares the queries in a large group of copies meeting each copy.
+    """
+    return top_per_key(vectors, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+
+
 def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
     values, bounds = list_parts(embeddings)
     matrix = np.zeros((len(embeddings), dimension))
@@ -188,7 +196,8 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     ship_library(spark)
     with Scratch(spark) as scratch:
-        vectors, queries = (settle(usable_vectors(side), scratch) for side in (vectors, queries))
+        vectors = settle(_contenders(usable_vectors(vectors), k), scratch)
+        queries = settle(usable_vectors(queries), scratch)
         longest = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 1
         dimension = 2 ** (longest - 1).bit_length()
         bits = max(dimension.bit_length(), (vectors.count() // BUCKET_VECTORS).bit_length())
