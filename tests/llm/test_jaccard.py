@@ -82,3 +82,17 @@ def test_components_of_a_path_a_star_and_a_loop(spark):
     with Scratch(spark) as scratch:
         found = connected_components(local_frame(spark, links, "a long, b long"), scratch)
         assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_close_copies_are_counted_without_being_compared(spark, monkeypatch):
+    compare = join.compare_families
+
+    def find_nothing(*given):
+        compared = compare(*given)
+        assert compared.isEmpty()
+        return compared
+
+    monkeypatch.setattr(join, "compare_families", find_nothing)
+    texts = [f"{prose(0, 300)} copy{number // 2}" for number in range(2000)]
+    groups = jaccard_groups(documents(spark, enumerate(texts)))
+    assert_rows(groups.drop("doc_id").distinct(), [(297, 0, 1999)])

@@ -104,20 +104,20 @@ def _read_blocks(base_texts: pa.Array, member_lists: pa.Array, width: int) -> It
 
 
 def _count_blocks(members: DataFrame) -> DataFrame:
-    """Per family: `n_blocks`, of which the first `n_loose` hold members unlinked with the base."""
+    """Per family: `n_blocks`, of which the first `n_loose` hold the members that are not close."""
     load = 1 / BLOCK_MEMBERS + F.size("difference") / BLOCK_SHINGLES
 
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, load).otherwise(0)))
 
-    loose, close = blocks_for(~F.col("links_base")), blocks_for(F.col("links_base"))
+    loose, close = blocks_for(~F.col("is_close")), blocks_for(F.col("is_close"))
     return members.groupBy("family").agg(loose.alias("n_loose"), (loose + close).alias("n_blocks"))
 
 
 def _fill_blocks(members: DataFrame, layout: DataFrame, base_texts: DataFrame) -> DataFrame:
     n_loose = F.col("n_loose")
     block = F.when(
-        F.col("links_base"), n_loose + part_number("set_id", F.col("n_blocks") - n_loose)
+        F.col("is_close"), n_loose + part_number("set_id", F.col("n_blocks") - n_loose)
     ).otherwise(part_number("set_id", n_loose))
     return (
         members.join(layout, "family")
@@ -130,14 +130,10 @@ def _fill_blocks(members: DataFrame, layout: DataFrame, base_texts: DataFrame) -
     )
 
 
-def _tiles(pairs: DataFrame, layout: DataFrame, count_links: bool) -> DataFrame:
-    """The pairs of blocks to compare, each once.
-
-    Members that link with their common base are connected already, so they are compared with one
-    another only if links are counted.
-    """
+def _tiles(pairs: DataFrame, layout: DataFrame) -> DataFrame:
+    """The pairs of blocks to compare, each once."""
     is_inner, n_blocks = F.col("left") == F.col("right"), F.col("n_blocks")
-    n_left = n_blocks if count_links else F.when(is_inner, F.col("n_loose")).otherwise(n_blocks)
+    n_left = F.when(is_inner, F.col("n_loose")).otherwise(n_blocks)
     first_right = F.when(is_inner, F.col("left_block")).otherwise(0)
     return (
         pairs.join(layout.select(F.col("family").alias("left"), "n_loose", "n_blocks"), "left")
@@ -153,18 +149,18 @@ def compare_families(
     members: DataFrame,
     base_texts: DataFrame,
     similarity: Similarity,
-    count_links: bool,
     scratch: Scratch,
 ) -> DataFrame:
     """Rows of a `set_id`, a `root` that it is connected with, and a number of linked documents.
 
     `pairs` names the families to compare, also with themselves, and `base_texts` holds their
-    bases. A set has one row for each tile in which it has a link.
+    bases. A set has one row for each tile in which it has a link. Two members of a family that
+    are both marked `is_close` are not compared, as their base answers for them.
     """
     layout = settle(_count_blocks(members).join(base_texts, "family", "left_semi"), scratch)
     blocks = settle(_fill_blocks(members, layout, base_texts), scratch)
     tiles = (
-        _tiles(pairs, layout, count_links)
+        _tiles(pairs, layout)
         .join(blocks.toDF("left", "left_block", "text", "members"), ["left", "left_block"])
         .join(blocks.toDF("right", "right_block", "other_text", "others"), ["right", "right_block"])
         .select("text", "members", "other_text", "others")

@@ -14,6 +14,10 @@ from tierwise.llm.frames import map_texts, settle
 from tierwise.llm.jaccard.sets import Similarity, separate_sets
 from tierwise.runtime.workspace import Scratch
 
+MEMBER_SCHEMA = (
+    "set_id long, family long, difference array<long>, n_common long, n_lost long, n_added long"
+)
+
 
 def propose_bases(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """Pair each set (`own`) with the earlier `base` that is first in most of its bands, if any is.
@@ -41,11 +45,29 @@ def propose_bases(sets: DataFrame, scratch: Scratch) -> DataFrame:
     return ballots.select("own", winner.alias("base"))
 
 
+def links_base(similarity: Similarity) -> Column:
+    """Whether a member links with its base."""
+    numerator, denominator = similarity.ratio
+    common = F.col("n_common")
+    return common * denominator >= (common + F.col("n_lost") + F.col("n_added")) * numerator
+
+
+def links_its_like(similarity: Similarity) -> Column:
+    """Whether a member would link with its base even if it differed twice as much.
+
+    Two members share at least what neither has lost of the base, and have at most the base and
+    what both have added. So any two members for which this holds link with each other.
+    """
+    numerator, denominator = similarity.ratio
+    common, lost = F.col("n_common"), F.col("n_lost")
+    return (common - lost) * denominator >= (common + lost + 2 * F.col("n_added")) * numerator
+
+
 def join_families(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that have at least as much in common with their proposed base as they differ.
 
-    Each has its `set_id`, its `family`, the `difference` of the two sets, and whether it
-    `links_base`.
+    Each has its `set_id`, its `family`, the `difference` of the two sets, and how many shingles it
+    has in common with the base (`n_common`), has lost (`n_lost`) and has added (`n_added`).
     """
     requests = proposals.select(
         F.col("own.doc_id").alias("set_id"),
@@ -65,19 +87,18 @@ def join_families(proposals: DataFrame, texts: DataFrame, similarity: Similarity
     def subtract(pairs: pa.RecordBatch) -> dict:
         both = [separate_sets(pairs[name], similarity.width) for name in ("text", "base_text")]
         differences = [np.setxor1d(own, base, assume_unique=True) for own, base in zip(*both)]
-        n_different = np.array([len(difference) for difference in differences])
-        n_together = np.array([len(own) + len(base) for own, base in zip(*both)])
+        sizes = [list(map(len, sets)) for sets in (*both, differences)]
+        own_size, base_size, n_different = np.array(sizes)
+        n_common = (own_size + base_size - n_different) // 2
         flat = np.concatenate(differences).view(np.int64)
         return {
             "set_id": pairs["set_id"],
             "family": pairs["family"],
             "difference": list_array(flat, bounds_of(n_different)),
-            "common": (n_together - n_different) // 2,
+            "n_common": n_common,
+            "n_lost": base_size - n_common,
+            "n_added": own_size - n_common,
         }
 
-    schema = "set_id long, family long, difference array<long>, common long"
-    common, different = F.col("common"), F.size("difference")
-    numerator, denominator = similarity.ratio
-    links_base = common * denominator >= (common + different) * numerator
-    members = map_texts(paired, subtract, schema).where(common >= different)
-    return members.select("set_id", "family", "difference", links_base.alias("links_base"))
+    members = map_texts(paired, subtract, MEMBER_SCHEMA)
+    return members.where(F.col("n_common") >= F.col("n_lost") + F.col("n_added"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierwise.llm.components import connected_components
 from tierwise.llm.frames import columns_of, settle
 from tierwise.llm.jaccard.answers import compare_families
-from tierwise.llm.jaccard.families import join_families, propose_bases
+from tierwise.llm.jaccard.families import join_families, links_base, links_its_like, propose_bases
 from tierwise.llm.jaccard.index import candidate_families, index_entries
 from tierwise.llm.jaccard.sets import Similarity, summarise
 from tierwise.operators.ranking import first_per_key, top_per_key
@@ -35,6 +35,13 @@ def _base_texts(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFram
     return found.select(F.col("doc_id").alias("family"), "text")
 
 
+def _links_within(cliques: DataFrame, scratch: Scratch) -> DataFrame:
+    """The answers for members that are known to link with all others of their family."""
+    totals = cliques.groupBy("family").agg(F.sum("copies").alias("total"), F.count("*").alias("n"))
+    known = cliques.join(settle(totals.where(F.col("n") > 1), scratch), "family")
+    return known.select("set_id", "family", F.col("total") - F.col("copies"))
+
+
 def _link_sets(
     sets: DataFrame,
     summaries: DataFrame,
@@ -43,13 +50,18 @@ def _link_sets(
     count_links: bool,
     scratch: Scratch,
 ) -> DataFrame:
-    """Rows of `set_id`, `root` and `n_links` that connect all linked sets and count their links."""
+    """Rows of `set_id`, `root` and `n_links` that connect all linked sets and count their links.
+
+    Members that link with their base are connected through it. If links are counted, they must be
+    closer to it than that to go without a comparison among themselves.
+    """
+    is_close = links_its_like(similarity) if count_links else links_base(similarity)
     relatives = settle(join_families(propose_bases(sets, scratch), texts, similarity), scratch)
     members = sets.join(relatives, "set_id", "left").withColumns(
         {
             "family": F.coalesce("family", "set_id"),
             "difference": F.coalesce("difference", F.array()),
-            "links_base": F.coalesce("links_base", F.lit(True)),
+            "is_close": F.coalesce(is_close, F.lit(True)),
         }
     )
     family_of = members.withColumnRenamed("set_id", "doc_id").select(*DOCUMENT, "family")
@@ -57,9 +69,11 @@ def _link_sets(
     inner = relatives.select("family").distinct().select("family", "family")
     pairs = settle(candidate_families(entries, similarity).union(inner), scratch)
     base_texts = settle(_base_texts(pairs, sets, texts), scratch)
-    answers = compare_families(pairs, members, base_texts, similarity, count_links, scratch)
-    to_bases = relatives.where("links_base").select("set_id", "family", F.lit(0))
-    return settle(answers.union(to_bases), scratch)
+    answers = compare_families(pairs, members, base_texts, similarity, scratch)
+    answers = answers.union(relatives.where(is_close).select("set_id", "family", F.lit(0)))
+    if count_links:
+        answers = answers.union(_links_within(members.where("is_close"), scratch))
+    return settle(answers, scratch)
 
 
 def jaccard_groups(
@@ -68,9 +82,9 @@ def jaccard_groups(
     """Per document: `n_shingles`, and as `component_id` the smallest id that it reaches by links.
 
     No link is missed, and each is confirmed on the whole sets of 64-bit shingle hashes.
-    `n_links` counts the other documents that a document links with directly. That compares near
-    copies with one another, in work that grows with the square of their number, though it is
-    shared among tasks. Without `count_links` the column is left out and that work saved.
+    `n_links` counts the other documents that a document links with directly. Close copies are
+    counted as a clique. Looser ones have to be compared with the rest of their group, in tiles
+    that tasks share. Without `count_links` the column is left out and most of that work saved.
 
     A null or wordless text links with nothing. Rows without an id are left out. Rows with the
     same id are one document, for which the text with the lowest hash stands.
