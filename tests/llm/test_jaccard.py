@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tests.llm import brute_force
@@ -39,6 +40,19 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(index, "BLOCK_ENTRIES", 3)
 
 
+def test_overlaps_follow_from_bases_and_differences():
+    generator = np.random.default_rng(0)
+    bases = generator.random((2, 6000)) < 0.5
+    members = bases[:, None] ^ (generator.random((2, 9, 6000)) < 0.2)
+
+    def block(base, own):
+        owner, shingles = np.nonzero(base ^ own)
+        return answers.Block(np.flatnonzero(base), np.arange(9), np.ones(9), shingles, owner)
+
+    derived = answers.overlaps(*map(block, bases, members))
+    np.testing.assert_array_equal(derived, members[0].astype(int) @ members[1].T)
+
+
 def test_groups_and_link_counts_equal_brute_force(spark, small_blocks):
     texts = related_texts()
     assert_rows(jaccard_groups(documents(spark, texts.items())), brute_force.jaccard_groups(texts))
