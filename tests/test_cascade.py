@@ -15,6 +15,7 @@ from tierwise.models.logistic import Logistic
 from tierwise.models.registry import ModelRegistry
 from tierwise.models.ticket_model import TicketModel, fit_model
 from tierwise.runtime.sizing import local_frame
+from tierwise.runtime.workspace import SHARED_FOLDER_SETTING
 
 
 def labelled_vectors(spark, rows):
@@ -74,6 +75,16 @@ def test_an_unweighted_cascade_of_two_levels_with_its_own_token(spark, tmp_path)
     assert answer[3:] == ("fruit", pytest.approx(2 / 3, abs=0.02), "?", 1.0)
 
 
+def test_a_fit_leaves_no_scratch_table_behind(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    rows = [("red apple", "fruit"), ("toy car", "toy")] * 4
+    documents = local_frame(session, rows, "text_combined string, kind string")
+    fit_model(documents, Cascade.of(Logistic(), ["kind"]))
+    assert (tmp_path / "tierwise").exists() and not list(tmp_path.rglob("*.parquet"))
+
+
 def test_a_cascade_needs_one_classifier_per_level():
     with pytest.raises(ValueError, match="3 levels"):
         Cascade([Logistic(), Logistic()])
