@@ -78,12 +78,12 @@ def jaccard_groups(texts, width=5, threshold=Fraction(3, 4)):
     return [(doc_id, len(own), roots[doc_id], degrees[doc_id]) for doc_id, own in sets.items()]
 
 
-def count_phrases(text, reference):
-    """Into how many longest substrings of the reference, or single bytes, a text falls."""
+def count_phrases(text, specimen):
+    """Into how many longest substrings of the specimen, or single bytes, a text falls."""
     start = count = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in specimen:
             end += 1
         start, count = end, count + 1
     return count

@@ -20,16 +20,16 @@ RUSSIAN = "погода хорошая и дети играют в саду "
 
 def test_phrase_counts_equal_brute_force():
     draw = random.Random(0)
-    reference = "".join(draw.choices("abé", k=400)).encode()
+    specimen = "".join(draw.choices("abé", k=400)).encode()
     lengths = [0, 1, LANE_BYTES, 3 * LANE_BYTES + 1, *range(2, 60)]
     texts = ["".join(draw.choices("abéz", (9, 9, 9, 1), k=length)) for length in lengths]
-    texts.append(reference.decode())
-    counted = CrossParser(automaton_edges(reference)).count_phrases(
+    texts.append(specimen.decode())
+    counted = CrossParser(automaton_edges(specimen)).count_phrases(
         *into_lanes(*text_bytes(pa.array(texts)))
     )
     assert counted.tolist() == [
         sum(
-            brute_force.count_phrases(text[start : start + LANE_BYTES], reference)
+            brute_force.count_phrases(text[start : start + LANE_BYTES], specimen)
             for start in range(0, len(text), LANE_BYTES)
         )
         for text in map(str.encode, texts)

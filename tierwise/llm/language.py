@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy.
 
-Each language has a reference of labelled text, held as a suffix automaton. A document is cut into
-the longest phrases that occur in the reference. In its own language these are long and few.
+Each language has a specimen of labelled text, held as a suffix automaton. A document is cut into
+the longest phrases that occur in the specimen. In its own language these are long and few.
 """
 
 from dataclasses import dataclass
@@ -18,10 +18,11 @@ from tierwise.llm.frames import text_function, with_fields
 from tierwise.llm.suffix_automaton import CrossParser, automaton_edges, into_lanes
 from tierwise.operators.ranking import top_per_key
 from tierwise.runtime.shipping import ship_library
-from tierwise.runtime.sizing import collect_bounded
+from tierwise.runtime.sizing import collect_bounded, local_frame
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+SHORTLIST_MARGIN = 64
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,10 +38,10 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, sorted by name: the length of its reference and its automaton's edges."""
+    """Per language, sorted by name: the length of its specimen and its automaton's edges."""
 
     languages: list[str]
-    reference_bytes: np.ndarray
+    specimen_bytes: np.ndarray
     edges: list[np.ndarray]
 
     @cached_property
@@ -55,9 +56,9 @@ class LanguageModel:
         if self.languages:
             lanes = into_lanes(*normalise(texts.filter(has_letter)))
             phrases = np.stack([parser.count_phrases(*lanes) for parser in self.parsers], axis=1)
-            # A phrase costs a position in the reference and a byte for its length. That evens out
-            # the longer matches which a longer reference gives by chance.
-            bits = np.log2(self.reference_bytes) + 8
+            # A phrase costs a position in the specimen and a byte for its length. That evens out
+            # the longer matches which a longer specimen gives by chance.
+            bits = np.log2(self.specimen_bytes) + 8
             normalised = phrases * bits / bits.max()
             rows = has_letter.to_numpy(zero_copy_only=False)
             names[rows] = np.array(self.languages, object)[normalised.argmin(axis=1)]
@@ -66,52 +67,62 @@ class LanguageModel:
 
 
 def _build_automaton(passages: pa.Table) -> pa.Table:
-    reference, _ = normalise(pa.array([" ".join(passages.sort_by("rank")["text"].to_pylist())]))
-    edges = automaton_edges(reference.tobytes()).ravel()
+    specimen, _ = normalise(pa.array([" ".join(passages.sort_by("rank")["text"].to_pylist())]))
+    edges = automaton_edges(specimen.tobytes()).ravel()
     return pa.table(
         {
             "lang": passages["lang"][:1],
-            "reference_bytes": [len(reference)],
+            "specimen_bytes": [len(specimen)],
             "edges": list_array(edges, np.array([0, len(edges)])),
         }
     )
 
 
+def _sample_passages(labelled: DataFrame, max_passages: int, passage_chars: int) -> DataFrame:
+    """Each language's distinct passages of lowest hash, with their `rank`.
+
+    Hashes are uniform, so a language's number of passages tells below which hash these lie. Only a
+    few times as many as are wanted are shuffled and ranked, however common the language is.
+    """
+    n_places = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("text"), n_places).cast("int") + 1
+    passages = labelled.select(
+        F.col("lang").cast("string"), F.substring("text", start, passage_chars).alias("text")
+    ).where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
+
+    counted = passages.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_passages"))
+    sizes = collect_bounded(counted, max_passages, "languages")
+    n_wanted, draw = max_passages // max(len(sizes), 1), F.xxhash64("text")
+    shortlist = passages.join(
+        F.broadcast(local_frame(labelled.sparkSession, sizes, counted.schema)), "lang"
+    ).where((draw / 2.0**64 + 0.5) * F.col("n_passages") <= 2 * n_wanted + SHORTLIST_MARGIN)
+    return top_per_key(shortlist.distinct(), ["lang"], [draw, "text"], n_wanted, "rank")
+
+
 def fit_languages(
     labelled: DataFrame, max_passages: int = 1024, passage_chars: int = 256
 ) -> LanguageModel:
     """Learn the languages of rows with a `text` and a `lang`.
 
-    The references are a sample of at most `max_passages` distinct passages in all, shared equally
+    The specimens are a sample of at most `max_passages` distinct passages in all, shared equally
     among the languages; more languages than that are an error. A passage has `passage_chars`
     characters from anywhere in a document. This bounds the model: a worker needs about 200 bytes
     per sampled Latin character. Rows without a label or without a letter teach nothing.
     """
     ship_library(labelled.sparkSession)
-    known = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-    n_languages = len(collect_bounded(known.select("lang").distinct(), max_passages, "languages"))
-    n_places = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text"), n_places).cast("int") + 1
-    passages = known.withColumn("text", F.substring("text", start, passage_chars))
-    sample = top_per_key(
-        passages.where(F.col("text").rlike(LETTER)).distinct(),
-        ["lang"],
-        [F.xxhash64("text"), "text"],
-        max_passages // max(n_languages, 1),
-        "rank",
-    )
-    schema = "lang string, reference_bytes long, edges array<int>"
+    sample = _sample_passages(labelled, max_passages, passage_chars)
+    schema = "lang string, specimen_bytes long, edges array<int>"
     built = sample.groupBy("lang").applyInArrow(_build_automaton, schema)
     automata = built.toArrow().sort_by("lang")
     return LanguageModel(
         automata["lang"].to_pylist(),
-        automata["reference_bytes"].to_numpy(),
+        automata["specimen_bytes"].to_numpy(),
         [edges.values.to_numpy().reshape(-1, 3) for edges in automata["edges"]],
     )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with `lang_pred`, the language whose reference parses its whole text best.
+    """Every row with `lang_pred`, the language whose specimen parses its whole text best.
 
     `score` is that language's share of the evidence, where each further phrase that a language
     needs halves its own. Ties go to the first language by name. A text that is null or has no

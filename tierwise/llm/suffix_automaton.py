@@ -10,8 +10,8 @@ LANE_BYTES = 256
 PADDING = 0xFF
 
 
-def automaton_edges(reference: bytes) -> np.ndarray:
-    """Rows of (state, byte, next state) that spell, from 0, just the reference's substrings."""
+def automaton_edges(specimen: bytes) -> np.ndarray:
+    """Rows of (state, byte, next state) that spell, from 0, just the specimen's substrings."""
     moves: list[dict[int, int]] = [{}]
     suffix, depth, last = [-1], [0], 0
 
@@ -21,7 +21,7 @@ def automaton_edges(reference: bytes) -> np.ndarray:
         depth.append(its_depth)
         return len(moves) - 1
 
-    for byte in reference:
+    for byte in specimen:
         state, last = last, add_state({}, 0, depth[last] + 1)
         while state >= 0 and byte not in moves[state]:
             moves[state][byte] = last
@@ -47,11 +47,11 @@ def into_lanes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class CrossParser:
-    """Cuts texts greedily into the longest phrases that occur in a reference (Ziv and Merhav).
+    """Cuts texts greedily into the longest phrases that occur in a specimen (Ziv and Merhav).
 
-    The automaton becomes a table with a row per state and a column per byte of the reference.
+    The automaton becomes a table with a row per state and a column per byte of the specimen.
     Where a match cannot go on, the table leads to the state in which the next phrase starts,
-    and says so in its lowest bit. A byte that the reference lacks is a phrase of its own.
+    and says so in its lowest bit. A byte that the specimen lacks is a phrase of its own.
     """
 
     def __init__(self, edges: np.ndarray):
