@@ -81,13 +81,6 @@ def subfolders(spark: SparkSession, folder: str, holding: str | None = None) ->
     return sorted(posixpath.basename(path.removesuffix(suffix)) for path in paths)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
-    storage, location = _locate(spark, path)
-    with closing(storage.open(location)) as stream:
-        return bytes(stream.readAllBytes())
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write or rewrite a small file."""
     storage, location = _locate(spark, path)
@@ -96,8 +89,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """The value of a small JSON file."""
-    return json.loads(read_bytes(spark, path))
+    """The value of a small JSON file. It leaves the JVM as text, since bytes do so one by one."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as stream:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
