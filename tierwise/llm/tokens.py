@@ -9,7 +9,7 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -34,6 +34,8 @@ IDS_PER_SLOT = 10
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_TASKS = 4
 NOMINEES_PER_TASK = 40_000
+# The tokenizer's results take about a kilobyte each, so it gets only so many texts at a time.
+TEXTS_AT_ONCE = 1000
 
 # A tokenizer that joins tokens across spaces, or marks a text's start, fails on this text.
 PROBE_TEXT = "It's one of the  best:\n 12 345 cafés, isn't it ? In the U.S. of A"
@@ -88,8 +90,9 @@ def _worker_cache(definition: str, id_type: np.dtype | None) -> PreTokenTable:
 
 def _encode_each(definition: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The number of tokens of each text, and all their ids end to end."""
-    encodings = _load_tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)
-    ids = [encoding.ids for encoding in encodings]
+    encode = partial(_load_tokenizer(definition).encode_batch_fast, add_special_tokens=False)
+    parts = (texts[start : start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
+    ids = [encoding.ids for part in parts for encoding in encode(part)]
     return np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.uint32)
 
 
