@@ -23,17 +23,13 @@ def test_phrase_counts_equal_brute_force():
     specimen = "".join(draw.choices("abé", k=400)).encode()
     lengths = [0, 1, LANE_BYTES, 3 * LANE_BYTES + 1, *range(2, 60)]
     texts = ["".join(draw.choices("abéz", (9, 9, 9, 1), k=length)) for length in lengths]
-    texts.append(specimen.decode())
+    texts += ["".join(draw.choices("abé", k=length)) for length in range(200, 3000, 100)]
+    # Matches longer than a lane, and repeats in which two parses never fall into step.
+    texts += [specimen.decode(), specimen.decode() * 5, "a" * 5000, "ab" * 2500, "abé" * 1000]
     counted = CrossParser(automaton_edges(specimen)).count_phrases(
         *into_lanes(*text_bytes(pa.array(texts)))
     )
-    assert counted.tolist() == [
-        sum(
-            brute_force.count_phrases(text[start : start + LANE_BYTES], specimen)
-            for start in range(0, len(text), LANE_BYTES)
-        )
-        for text in map(str.encode, texts)
-    ]
+    assert counted.tolist() == [brute_force.count_phrases(it.encode(), specimen) for it in texts]
 
 
 def test_whole_texts_decide_and_odd_rows_are_undetermined(spark):

@@ -4,8 +4,10 @@ import numpy as np
 
 from tierwise.llm.arrays import bounds_of
 
-# Texts are parsed side by side in lanes of this many bytes. A phrase ends where its lane does.
+# Texts are parsed side by side in lanes of this many bytes. A lane guesses the state in which it
+# starts from a run-up through the end of the one before. Neither number changes a result.
 LANE_BYTES = 256
+RUN_UP_BYTES = 64
 # UTF-8 never uses this byte, so it can fill up a text's last lane.
 PADDING = 0xFF
 
@@ -69,13 +71,39 @@ class CrossParser:
         self.table = np.tile(from_root | 1, (dead_end + 1, 1))
         self.table[source, self.column_of[byte]] = entry_of[target]
         self.table[:, padding] = entry_of
-        self.start = entry_of[dead_end]
+        self.start = entry_of[dead_end] >> 1
 
-    def count_phrases(self, lanes: np.ndarray, lane_bounds: np.ndarray) -> np.ndarray:
-        """The number of phrases of each text in `into_lanes`."""
-        entries = np.full(lanes.shape[1], self.start)
+    def _parse_abreast(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, ...]:
+        """From a state per lane: the states in which they end, and the phrases begun in each."""
         phrases = np.zeros(lanes.shape[1], np.uint32)
         for step in lanes:
-            entries = self.table.take((entries >> 1) + self.column_of.take(step))
+            entries = self.table.take(states + self.column_of.take(step))
+            states = entries >> 1
             phrases += entries & 1
+        return states, phrases
+
+    def _parse_alone(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        phrases = 0
+        for column in self.column_of[lane].tolist():
+            state, begins_phrase = divmod(self.table.item(state + column), 2)
+            phrases += begins_phrase
+        return state, phrases
+
+    def count_phrases(self, lanes: np.ndarray, lane_bounds: np.ndarray) -> np.ndarray:
+        """The number of phrases of each text in `into_lanes`, as if it were parsed in one go.
+
+        Two parses agree from the first border that they share, so nearly every guess is right.
+        The other lanes are parsed once more, in order, from where the one before really ended.
+        """
+        goes_on = np.ones(lanes.shape[1] + 1, bool)
+        goes_on[lane_bounds] = False
+        fresh = np.full(lanes.shape[1], self.start)
+        guesses, _ = self._parse_abreast(lanes[-RUN_UP_BYTES:], fresh)
+        starts = np.where(goes_on[:-1], np.roll(guesses, 1), fresh)
+        ends, phrases = self._parse_abreast(lanes, starts)
+        for lane in np.flatnonzero(goes_on[:-1] & (starts != np.roll(ends, 1))).tolist():
+            while goes_on[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = self._parse_alone(lanes[:, lane], starts.item(lane))
+                lane += 1
         return np.diff(bounds_of(phrases)[lane_bounds])
