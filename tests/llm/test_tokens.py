@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, sample_texts
 from tests.support import assert_rows
@@ -15,9 +17,16 @@ from tierwise.llm.tokens import broadcast_encoder, count_tokens
 
 PARTS = [" ", " ", "  ", "\n", "\t", "\x85", "\u00a0", "\u1680", "\u2009", "\u3000", "\u0301", "'s"]
 PARTS += ["the", "The", "é", "à", "Σ", "12", ".", "…", "日", "한", "🙂", "\x1c", "<|endoftext|>"]
+PARTS += ["▁", "<s>"]
+
+
+def tokenizer_file(name):
+    return str(Path(queries.tokenizer_path()).with_name(name))
 
 
 def encode(path, texts):
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode([text or "" for text in texts])
     tokenizer = Tokenizer.from_file(path)
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
@@ -30,13 +39,13 @@ def expected_counts(rows):
     ]
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_ids_are_right_from_either_tier_and_after_evictions(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "FREQUENT_SLOTS", 16)
     monkeypatch.setattr(tokens, "CACHE_SLOTS", 512)
     draw = random.Random(0)
     texts = ODD_TEXTS + ["".join(draw.choices(PARTS, k=draw.randrange(30))) for _ in range(2000)]
-    path = str(Path(queries.tokenizer_path()).with_name(name))
+    path = tokenizer_file(name)
     encoder = broadcast_encoder(documents(spark, enumerate(texts)), path, with_ids=True).value
     assert encoder.frequent.keys.all()
     expected = encode(path, texts)
@@ -54,6 +63,21 @@ def test_odd_rows_and_an_empty_table(spark):
     assert count_tokens(documents(spark, []), queries.tokenizer_path()).collect() == []
 
 
+def test_tokenizers_that_mark_the_start_of_a_text(spark, small_dir, tmp_path):
+    prefixing = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    prefixing.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    prefixing.save(str(tmp_path / "prefixing.json"))
+    texts = [*ODD_TEXTS, " the the ", "the the", " ", *sample_texts(small_dir).values()]
+    for path in (tokenizer_file("piece_bpe_32k.model"), str(tmp_path / "prefixing.json")):
+        counted = count_tokens(documents(spark, enumerate(texts)), path)
+        assert_rows(counted["doc_id", "n_tokens"], list(enumerate(map(len, encode(path, texts)))))
+
+
+def test_a_file_of_another_kind_is_refused(spark):
+    with pytest.raises(InvalidInputError, match="is no .json or .model file"):
+        count_tokens(documents(spark, []), "vocabulary.txt")
+
+
 def test_a_tokenizer_that_does_not_split_is_refused(spark, tmp_path):
     tokenizer = Tokenizer(Tokenizer.from_file(queries.tokenizer_path()).model)
     tokenizer.save(str(tmp_path / "whole.json"))

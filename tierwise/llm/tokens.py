@@ -9,21 +9,18 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import chain
-from pathlib import Path
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tierwise.errors import InvalidInputError
 from tierwise.functions.strings import or_empty
 from tierwise.llm.arrays import bounds_of, hash_spans, ranges, text_bytes, text_slices
 from tierwise.llm.frames import text_function, with_fields
+from tierwise.llm.tokenizer_files import TokenizerFile, read_tokenizer
 from tierwise.runtime.shipping import ship_library
 
 FREQUENT_SLOTS = 2**18
@@ -34,11 +31,6 @@ IDS_PER_SLOT = 10
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_TASKS = 4
 NOMINEES_PER_TASK = 40_000
-# The tokenizer's results take about a kilobyte each, so it gets only so many texts at a time.
-TEXTS_AT_ONCE = 1000
-
-# A tokenizer that joins tokens across spaces, or marks a text's start, fails on this text.
-PROBE_TEXT = "It's one of the  best:\n 12 345 cafés, isn't it ? In the U.S. of A"
 
 
 class PreTokenTable:
@@ -73,29 +65,13 @@ class PreTokenTable:
 
 
 @lru_cache(maxsize=1)
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@lru_cache(maxsize=1)
-def _worker_cache(definition: str, id_type: np.dtype | None) -> PreTokenTable:
+def _worker_cache(tokenizer: TokenizerFile, id_type: np.dtype | None) -> PreTokenTable:
     """This process's cache for one tokenizer, kept from task to task."""
     # A task has one core, while the tokenizer would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PreTokenTable(CACHE_SLOTS, id_type)
 
 
-def _encode_each(definition: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of tokens of each text, and all their ids end to end."""
-    encode = partial(_load_tokenizer(definition).encode_batch_fast, add_special_tokens=False)
-    parts = (texts[start : start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
-    ids = [encoding.ids for part in parts for encoding in encode(part)]
-    return np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.uint32)
-
-
 def _cut_points(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of all pre-tokens: those of the texts, and each space that follows a non-space.
 
@@ -124,16 +100,21 @@ def _pre_tokens(texts: pa.Array) -> list[str]:
 class TwoTierEncoder:
     """A tokenizer behind a table of frequent pre-tokens and the worker's cache."""
 
-    definition: str
+    tokenizer: TokenizerFile
     frequent: PreTokenTable
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray | None]:
         """Each text's number of tokens and, if the tables hold ids, all ids end to end."""
         id_type = None if self.frequent.ids is None else self.frequent.ids.dtype
-        cache = _worker_cache(self.definition, id_type)
+        cache = _worker_cache(self.tokenizer, id_type)
         data, text_bounds = text_bytes(texts)
         cuts = _cut_points(data, text_bounds)
         keys = hash_spans(data, cuts[:-1], cuts[1:])
+        text_cuts = np.searchsorted(cuts, text_bounds)
+        openers = text_cuts[text_cuts < len(keys)]
+        # A space may be encoded otherwise where it opens a text, so that gets a key of its own.
+        indented = openers[data[cuts[openers]] == 0x20]
+        keys[indented] = ~keys[indented]
 
         lengths = np.zeros(len(keys), np.int64)
         missing, found = np.arange(len(keys)), []
@@ -144,13 +125,14 @@ class TwoTierEncoder:
             found.append((present, known_ids))
 
         new_keys, first, which = np.unique(keys[missing], return_index=True, return_inverse=True)
-        new_texts = _decode(data, cuts[missing[first]], cuts[missing[first] + 1])
-        new_lengths, new_ids = _encode_each(self.definition, new_texts)
+        new = missing[first]
+        new_texts, is_inner = _decode(data, cuts[new], cuts[new + 1]), ~np.isin(new, openers)
+        new_lengths, new_ids = self.tokenizer.encode(new_texts, is_inner.tolist())
         cache.put(new_keys, new_lengths, new_ids)
         lengths[missing] = new_lengths[which]
 
         bounds = bounds_of(lengths)
-        counts = np.diff(bounds[np.searchsorted(cuts, text_bounds)])
+        counts = np.diff(bounds[text_cuts])
         if id_type is None:
             return counts, None
         found.append((missing, new_ids[ranges(bounds_of(new_lengths)[which], lengths[missing])]))
@@ -195,16 +177,15 @@ def _frequent_pre_tokens(docs: DataFrame) -> pa.Array:
 def broadcast_encoder(
     docs: DataFrame, tokenizer_path: str, with_ids: bool
 ) -> Broadcast[TwoTierEncoder]:
-    """An encoder of fixed size for a `tokenizers` JSON file, tuned to the documents."""
+    """An encoder of fixed size for a file that `read_tokenizer` takes, tuned to the documents."""
     ship_library(docs.sparkSession)
-    definition = _read_definition(tokenizer_path)
-    highest_id = max(_load_tokenizer(definition).get_vocab().values())
-    table = PreTokenTable(FREQUENT_SLOTS, np.min_scalar_type(highest_id) if with_ids else None)
+    tokenizer = read_tokenizer(tokenizer_path)
+    table = PreTokenTable(FREQUENT_SLOTS, tokenizer.id_type() if with_ids else None)
     texts = _frequent_pre_tokens(docs)
     data, bounds = text_bytes(texts)
     keys = hash_spans(data, bounds[:-1], bounds[1:])
-    table.put(keys, *_encode_each(definition, texts.to_pylist()))
-    return docs.sparkSession.sparkContext.broadcast(TwoTierEncoder(definition, table))
+    table.put(keys, *tokenizer.encode(texts.to_pylist()))
+    return docs.sparkSession.sparkContext.broadcast(TwoTierEncoder(tokenizer, table))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
