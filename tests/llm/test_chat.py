@@ -1,5 +1,6 @@
 """Formatting conversations and reading them back. All turns here are made up."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.llm.made_up_corpus import ODD_TEXTS, documents
 from tests.support import assert_rows
 from tierwise.llm.chat import ChatTemplate, format_conversations, loss_text, parse_turns
+from tierwise.llm.queries import chat_digests
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -64,6 +66,24 @@ def test_a_long_conversation_can_be_cut_into_parts(spark):
     assert_rows(parts, [(0, "012"), (1, "345"), (2, "6")])
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 512])
+def test_digests_cover_all_parts_of_a_conversation_in_order(spark, turns_per_part):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    numbers = {1: [0, 1, 2], 2: range(3000), 3: [-4, 0, 7, 7, None], 4: [None], None: range(600)}
+    rows, expected = [], []
+    for conv_id, own in numbers.items():
+        turns = [(at, "user" if at and at % 3 == 0 else "assistant", f"é</s>{at}") for at in own]
+        rows += [(conv_id, *turn) for turn in turns]
+        listed = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        loss = "".join(text for _, role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(listed), len(loss), digest(loss)))
+    digests = chat_digests(documents(spark, rows, SCHEMA), turns_per_part)
+    assert_rows(digests.drop("formatted_chars"), expected)
+    assert chat_digests(documents(spark, [], SCHEMA), turns_per_part).collect() == []
+
+
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(block_end="<<end>")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.strings import or_empty, squeeze
 from tierwise.llm.chat import format_conversations, loss_text, parse_turns
+from tierwise.llm.digests import digest_parts, digest_rows
 from tierwise.llm.jaccard.join import jaccard_groups
 from tierwise.llm.language import fit_languages, identify_languages
 from tierwise.llm.mixing import plan_mix
@@ -18,6 +19,7 @@ from tierwise.llm.substrings import remove_repeated_passages
 from tierwise.llm.tokens import count_tokens
 from tierwise.llm.warc import WarcArchive, payload_digest
 from tierwise.llm.words import GAP
+from tierwise.runtime.sizing import broadcast_if_small
 from tierwise.runtime.workspace import Scratch, materialize
 from tierwise.sources.tables import read_table
 
@@ -25,6 +27,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
+TURNS_PER_EXAMPLE = 512
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -60,25 +63,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).report()
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the trained text read back from the result."""
-    read_back = format_conversations(turns).select(
+def _read_back(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per formatted example: its turns as lines, its trained text, and their sizes."""
+    examples = format_conversations(turns, turns_per_part=turns_per_part).select(
         "conv_id",
+        "part",
         parse_turns("formatted").alias("turns"),
         loss_text("segments").alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
+    return examples.select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.concat_ws("", lines).alias("turns"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "loss",
         "formatted_chars",
     )
 
 
+def chat_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_EXAMPLE) -> DataFrame:
+    """Format conversations, and digest the turns and the trained text read back from the result.
+
+    A conversation is cut into examples of `turns_per_part` turn numbers, so that many tasks share
+    a long one. Its row covers all its examples. Only those that may have several are shuffled anew.
+    """
+    in_first_part = F.col("turn").between(0, turns_per_part - 1)
+    overflow = turns.where(F.isnull("turn") | ~in_first_part)
+    long_ids = broadcast_if_small(overflow.select(F.col("conv_id").alias("long_id")).distinct())
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    short = _read_back(turns.join(long_ids, is_listed, "left_anti"), turns_per_part)
+    long = _read_back(turns.join(long_ids, is_listed, "left_semi"), turns_per_part)
+    texts = ["turns", "loss"]
+    return (
+        digest_rows(short.drop("part"), texts)
+        .unionByName(digest_parts(long, "conv_id", "part", texts))
+        .withColumnsRenamed({name: f"{name}_sha256" for name in texts})
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, among all, of each one whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
