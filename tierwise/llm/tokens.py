@@ -142,15 +142,6 @@ class TwoTierEncoder:
         return counts, ids
 
 
-def _read_definition(tokenizer_path: str) -> str:
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _, whole = _encode_each(definition, [PROBE_TEXT])
-    _, piecewise = _encode_each(definition, _pre_tokens(pa.array([PROBE_TEXT])))
-    if _load_tokenizer(definition).pre_tokenizer is None or not np.array_equal(whole, piecewise):
-        raise InvalidInputError(f"The tokenizer {tokenizer_path} does not split texts at spaces")
-    return definition
-
-
 def _nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The short pre-tokens that a task has seen most often, counted in bounded memory."""
     counts: Counter[str] = Counter()
