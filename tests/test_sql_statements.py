@@ -25,6 +25,7 @@ STATEMENTS = {
     labels.data_summary: labels_sql.DATA_SUMMARY,
     labels.label_distribution: labels_sql.LABEL_DISTRIBUTION,
     labels.label_path_counts: labels_sql.LABEL_PATHS,
+    labels.misspelt_labels: labels_sql.MISSPELT_LABELS,
     labels.class_weights: labels_sql.CLASS_WEIGHTS,
     labels.level_training_sets: labels_sql.LEVEL_TRAINING_SETS,
     labels.split_quotas: labels_sql.SPLIT_QUOTAS,
@@ -35,6 +36,7 @@ STATEMENTS = {
     text.dedup_ticket_fragments: text_sql.DEDUPED_CONTENTS,
     text.build_training_corpus: text_sql.TRAINING_CORPUS,
     text.prepare_messages: text_sql.PREPARED_MESSAGES,
+    text.label_conflicts: text_sql.LABEL_CONFLICTS,
     text.train_serve_skew: text_sql.TRAIN_SERVE_SKEW,
     features.parent_one_hot: features_sql.PARENT_BLOCKS,
     evaluation.evaluate_models: evaluation_sql.SCORE_SHEET,
@@ -50,6 +52,7 @@ STATEMENTS = {
     evaluation.confidence_threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     monitoring.merge_current_predictions: monitoring_sql.CURRENT_PREDICTIONS,
     monitoring.merge_feedback_store: monitoring_sql.APPROVED_LABELS,
+    monitoring.review_agreement: monitoring_sql.REVIEW_AGREEMENT,
     monitoring.review_queue: monitoring_sql.REVIEW_QUEUE,
     monitoring.prediction_drift: monitoring_sql.PREDICTION_DRIFT,
     monitoring.performance_monitor: monitoring_sql.WEEKLY_PERFORMANCE,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.operators import labels, split
+from tierwise.operators import label_quality, labels, split
 from tierwise.plans.corpus import TICKET_COLUMNS, write_summary
 from tierwise.queries import inputs
 from tierwise.runtime.workspace import new_folder
@@ -34,6 +34,11 @@ def label_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_paths(inputs.tickets(spark, data_dir))
 
 
+def misspelt_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare labels that are one slip away from a common one, which is suggested in their place."""
+    return label_quality.misspelt_labels(inputs.tickets(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each level's classes, with their index and the weight that balances them."""
     return labels.class_weights(inputs.tickets(spark, data_dir))

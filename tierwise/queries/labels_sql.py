@@ -125,3 +125,20 @@ SELECT stratum, n_rows::BIGINT AS n_rows, n_train::BIGINT AS n_train,
        (n_rows - n_train)::BIGINT AS n_test
 FROM quotas
 """
+
+MISSPELT_LABELS = f"""
+WITH classes AS (
+    SELECT *, lower(label) AS low,
+           CASE WHEN length(low) <= 3 THEN [low]
+                ELSE [left(low, kept) || substr(low, kept + 2) FOR kept IN range(length(low) + 1)]
+           END AS spellings
+    FROM ({LABEL_COUNTS})
+    WHERE label <> '__MISSING__'
+)
+SELECT level, rare.label, rare.n_rows, usual.label AS suggested_label, usual.n_rows AS n_suggested
+FROM classes AS rare JOIN classes AS usual USING (level)
+WHERE list_has_any(rare.spellings, usual.spellings) AND usual.n_rows >= 10 * rare.n_rows
+QUALIFY row_number() OVER (
+    PARTITION BY level, rare.label ORDER BY usual.n_rows DESC, usual.label
+) = 1
+"""

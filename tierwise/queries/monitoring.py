@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.config import LEVELS
 from tierwise.functions.times import utc_week
 from tierwise.models.vocabulary import Vocabulary
+from tierwise.operators import label_quality
 from tierwise.operators.corpus import distinct_messages, prepare_messages
 from tierwise.operators.drift import text_drift
 from tierwise.operators.feedback import approved_labels
@@ -45,6 +46,11 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.write_review_queue(_log(spark, data_dir), _reviews(spark, data_dir), output)
 
 
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per level: how well people agree with each other, as a yardstick for a model's accuracy."""
+    return label_quality.review_agreement(_reviews(spark, data_dir))
+
+
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week: how far the incoming text is from the training text."""
     dated = distinct_messages(read_table(spark, data_dir, "new_messages").dropna(subset="sent_at"))

@@ -122,3 +122,30 @@ SELECT *, EXISTS (
 ) AS child_known
 FROM unseen
 """
+
+REVIEW_AGREEMENT = f"""
+WITH approved AS (
+    SELECT DISTINCT feedback_id, message_id,
+           {tidied("type_2")} AS y2, {tidied("type_3")} AS y3, {tidied("type_4")} AS y4
+    FROM label_feedback
+    WHERE message_id IS NOT NULL AND verdict = 'approved' AND {trimmed("type_2")} <> ''
+),
+votes AS (
+    FROM approved UNPIVOT (label FOR level IN (y2, y3, y4))
+    WHERE label <> '__MISSING__'
+    QUALIFY count(*) OVER (PARTITION BY message_id, level) > 1
+),
+compared AS (
+    SELECT level, avg((own.label = other.label)::INT) AS with_any,
+           avg((own.label = other.label)::INT) FILTER (own.message_id = other.message_id)
+               AS with_panel
+    FROM votes AS own JOIN votes AS other USING (level)
+    WHERE own.feedback_id <> other.feedback_id
+    GROUP BY level, own.feedback_id
+)
+SELECT level, count(*) AS n_reviews, avg(with_panel) AS agreement,
+       avg(with_any) AS chance_agreement,
+       1 - (1 - agreement) / nullif(1 - chance_agreement, 0) AS alpha
+FROM compared
+GROUP BY level
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions import cleaning, quoting
-from tierwise.operators import corpus
+from tierwise.operators import corpus, label_quality
 from tierwise.operators.dedup import dedup_passages
 from tierwise.plans.corpus import write_corpus
 from tierwise.queries import inputs
@@ -66,3 +66,8 @@ def prepare_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root class: how far scoring's view of the same mails differs from training's."""
     return corpus.train_serve_skew(inputs.tickets(spark, data_dir))
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training texts that occur with different labels, and how their rows divide."""
+    return label_quality.label_conflicts(inputs.corpus(spark, data_dir))

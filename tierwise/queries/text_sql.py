@@ -158,3 +158,13 @@ SELECT y2, count(*) AS n_rows, count(*) FILTER (text_combined <> serving) AS n_d
 FROM ({TRAINING_CORPUS}) JOIN served USING (row_id)
 GROUP BY y2
 """
+
+LABEL_CONFLICTS = f"""
+SELECT sha256(text_combined) AS text_sha256, level, label, count(*) AS n_rows,
+       min(row_id) AS first_row_id, count(*) / sum(count(*)) OVER same_text AS share
+FROM ({TRAINING_CORPUS}) UNPIVOT (label FOR level IN (y2, y3, y4))
+WHERE label <> '__MISSING__'
+GROUP BY text_combined, level, label
+WINDOW same_text AS (PARTITION BY text_combined, level)
+QUALIFY count(*) OVER same_text > 1
+"""
