@@ -10,21 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.config import Desk, Settings, SplitSettings
 from tierwise.errors import InvalidInputError
+from tierwise.models.cascade import Cascade
 from tierwise.models.examples import BALANCED, UNWEIGHTED
 from tierwise.models.forest import BALANCED_SUBSAMPLE, Forest
 from tierwise.models.logistic import Logistic
 from tierwise.models.registry import ModelRegistry
-from tierwise.plans import scoring, training
+from tierwise.operators.labels import class_counts, normalize_labels
+from tierwise.plans import monitoring, scoring, training
+from tierwise.plans.corpus import usable_tickets
 from tierwise.plans.evaluation import evaluate
+from tierwise.plans.ingest import load_exports
+from tierwise.plans.retraining import Retrainer, list_versions
 from tierwise.runtime.session import build_session
 from tierwise.runtime.sizing import local_frame
-from tierwise.sources.exports import check_exports, read_exports
+from tierwise.sources.exports import check_exports, read_exports, with_row_id
 from tierwise.sources.schemas import MESSAGE_SCHEMA
+from tierwise.sources.tables import LEVEL_NAMES
 from tierwise.sources.uploads import read_uploads
 
 SHOWN_ROWS = 20
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).withColumnsRenamed(LEVEL_NAMES)
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    desk = Desk(**{field.name: getattr(options, field.name) for field in fields(Desk)})
+    return Settings(desk, SplitSettings(options.test_share, options.seed))
+
+
+def _cascades(options: argparse.Namespace) -> dict[str, Cascade]:
+    forest = Forest(options.trees, options.max_depth, options.seed, options.forest_weighting)
+    logistic = Logistic(options.c, weighting=options.logistic_weighting)
+    return training.choose_cascades(options.model, forest, logistic)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Check ticket exports without loading them."""
     checked = check_exports(read_exports(spark, options.input, options.files))
@@ -33,16 +54,41 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train, save and evaluate cascades on a folder of ticket exports."""
-    desk = Desk(**{field.name: getattr(options, field.name) for field in fields(Desk)})
-    settings = Settings(desk, SplitSettings(options.test_share, options.seed))
-    forest = Forest(options.trees, options.max_depth, options.seed, options.forest_weighting)
-    logistic = Logistic(options.c, weighting=options.logistic_weighting)
-    cascades = training.choose_cascades(options.model, forest, logistic)
+    cascades, settings = _cascades(options), _settings(options)
     exports = read_exports(spark, options.input, options.files)
     run = training.train_from_exports(exports, options.output, cascades, settings, options.strict)
     return run.score_sheet.orderBy("model", "level")
 
 
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Train a version without and one with the approved reviews, and serve the better one."""
+    cascade, settings = _cascades(options)[options.model], _settings(options)
+    reviews = _table(spark, options.reviews)
+    exports = read_exports(spark, options.input, options.files)
+    tickets = usable_tickets(with_row_id(load_exports(exports, options.output, options.strict)))
+    corpus = training.split_corpus(tickets, settings)
+    registry = ModelRegistry(spark, f"{options.output}/models", options.model)
+    Retrainer(corpus, cascade, registry, settings).retrain(reviews)
+    return list_versions(registry).orderBy("version", ascending=False)
+
+
+def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a model's versions, newest first, or put another one into service."""
+    registry = ModelRegistry(spark, options.models, options.model)
+    if options.serve is not None:
+        registry.promote(options.serve)
+    return list_versions(registry).orderBy("version", ascending=False)
+
+
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the review queue and the retraining alerts for a log of served predictions."""
+    log, reviews = _table(spark, options.log), _table(spark, options.reviews)
+    baseline = class_counts(normalize_labels(_table(spark, options.tickets)))
+    monitoring.write_review_queue(log, reviews, options.output)
+    alerts = monitoring.write_alerts(log, reviews, baseline, options.output)
+    return alerts.orderBy(alerts.week_start.desc(), "model_version", "reason")
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Label the messages of a CSV file or a Parquet table."""
     return scoring.score_batch(
@@ -78,6 +124,20 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return evaluate(spark.read.parquet(options.input), options.output).orderBy("model", "level")
 
 
+def _add_training_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="fail on an unusable file")
+    parser.add_argument("--test-share", type=float, default=SplitSettings.test_share)
+    parser.add_argument("--seed", type=int, default=SplitSettings.seed)
+    parser.add_argument("--trees", type=int, default=Forest.trees)
+    parser.add_argument("--max-depth", type=int, default=Forest.max_depth)
+    parser.add_argument("--c", type=float, default=Logistic.c, help="inverse of the L2 penalty")
+    weightings = [BALANCED_SUBSAMPLE, BALANCED, UNWEIGHTED]
+    parser.add_argument("--forest-weighting", choices=weightings, default=Forest.weighting)
+    parser.add_argument("--logistic-weighting", choices=weightings[1:], default=Logistic.weighting)
+    for field in fields(Desk):
+        parser.add_argument(f"--{field.name.replace('_', '-')}", default=field.default)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierwise")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -91,28 +151,24 @@ def _parser() -> argparse.ArgumentParser:
 
     validate = command("validate", _validate, "input")
     train = command("train", _train, "input", "output")
+    retrain = command("retrain", _retrain, "input", "reviews", "output")
+    versions = command("versions", _versions, "models")
     score = command("score", _score, "input", "output", "models")
     score_uploads = command("score-uploads", _score_uploads, "input", "output", "models")
     score_folder = command("score-folder", _score_folder, "input", "output", "models")
     classify = command("classify", _classify, "models")
     command("evaluate", _evaluate, "input", "output")
+    command("monitor", _monitor, "log", "reviews", "tickets", "output")
 
-    for each in (validate, train):
+    for each in (validate, train, retrain):
         each.add_argument("--files", nargs="+", help="read only these files of the input folder")
     train.add_argument("--model", choices=["rf", "lr", "all"], default="all")
-    train.add_argument("--strict", action="store_true", help="fail on an unusable file")
-    train.add_argument("--test-share", type=float, default=SplitSettings.test_share)
-    train.add_argument("--seed", type=int, default=SplitSettings.seed)
-    train.add_argument("--trees", type=int, default=Forest.trees)
-    train.add_argument("--max-depth", type=int, default=Forest.max_depth)
-    train.add_argument("--c", type=float, default=Logistic.c, help="inverse of the L2 penalty")
-    weightings = [BALANCED_SUBSAMPLE, BALANCED, UNWEIGHTED]
-    train.add_argument("--forest-weighting", choices=weightings, default=Forest.weighting)
-    train.add_argument("--logistic-weighting", choices=weightings[1:], default=Logistic.weighting)
-    for field in fields(Desk):
-        train.add_argument(f"--{field.name.replace('_', '-')}", default=field.default)
+    retrain.add_argument("--model", choices=["rf", "lr"], default="rf")
+    for each in (train, retrain):
+        _add_training_options(each)
+    versions.add_argument("--serve", type=int, metavar="VERSION", help="serve this version")
 
-    for each in (score, score_uploads, score_folder, classify):
+    for each in (score, score_uploads, score_folder, classify, versions):
         each.add_argument("--model", default="rf", help="the saved model's name, such as rf or lr")
     for each in (score, score_uploads, score_folder):
         each.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tierwise.errors import InvalidInputError
 from tierwise.models.ticket_model import TicketModel
 from tierwise.runtime import filesystem
 
@@ -35,7 +36,7 @@ class ModelRegistry:
     def promote(self, version: int) -> None:
         """Make a registered version the one that scoring loads."""
         if version not in self.versions():
-            raise ValueError(f"Model {self.name!r} has no version {version}")
+            raise InvalidInputError(f"Model {self.name!r} has no version {version}")
         entry = self._entry("promotions", self._next_number("promotions"))
         filesystem.publish_json(self.spark, f"{entry}/{PROMOTION_FILE}", {"version": version})
 
