@@ -3,23 +3,33 @@
 Spark ML's own fit divides each feature by its standard deviation even when asked not to
 standardise. Rare terms have almost none, so their penalty dominates the search, and TF-IDF input
 takes hundreds of passes. Scaling each step by the curvature of loss and penalty together reaches
-the same optimum in a few dozen. The model scores by SQL expressions.
+the same optimum in a few dozen. More rows outweigh the penalty and would need more passes, so the
+search over a large table starts from the optimum of a part of it. The model scores by SQL
+expressions.
 """
 
 import logging
 from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple, Self
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.functions.arrays import array_shares, literal_array, sparse_entries
 from tierwise.functions.strings import evaluate_once
+from tierwise.models.blocks import Block, sparse_blocks
 from tierwise.models.classifiers import with_prediction
-from tierwise.models.examples import BALANCED, UNWEIGHTED, LevelExamples, require_weighting
+from tierwise.models.examples import (
+    BALANCED,
+    MIN_ROWS_PER_TASK,
+    UNWEIGHTED,
+    LevelExamples,
+    require_weighting,
+)
 from tierwise.models.softmax_loss import softmax_loss
 from tierwise.runtime import filesystem
 
@@ -29,6 +39,12 @@ REMEMBERED_STEPS = 10
 SUFFICIENT_DECREASE = 1e-4
 STEP_SHRINK = 0.3
 
+# A search over more rows than this starts from a rough solution for one in `THINNING` of them.
+MAX_COLD_START_ROWS = 100_000
+THINNING = 6
+START_TOLERANCE = 1e-4
+MAX_START_ITERATIONS = 40
+
 
 class _Measurement(NamedTuple):
     """The objective at a point and, if it was measured, a stand-in for its inverse Hessian."""
@@ -115,6 +131,16 @@ def _minimize(
             length *= STEP_SHRINK
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """A draw of the rows, whose expected loss is that of all rows divided by `THINNING`.
+
+    A row's chance follows its weight, so the few heavy rows of a rare class are all drawn.
+    """
+    key, chance = F.xxhash64("key"), F.col("weight") / THINNING
+    drawn = rows.where(key / 2.0**64 + 0.5 < chance)
+    return drawn.withColumns({"key": key, "weight": F.greatest(chance, F.lit(1.0))})
+
+
 def _softmax(margins: Column) -> Column:
     def odds_against(highest: Column) -> Column:
         return F.transform(margins, lambda margin: F.exp(margin - highest))
@@ -174,17 +200,10 @@ class Logistic:
 
     def solve(self, examples: LevelExamples) -> Solution:
         """The optimal coefficients, with unpenalised intercepts that add up to 0."""
-        penalties = np.append(np.full(examples.n_features, 1 / self.c), 0.0)
-        blocks, balanced = examples.blocks(), self.weighting == BALANCED
-
-        def measure(point: np.ndarray, with_curvature: bool) -> _Measurement:
-            value, gradient, *curvature = softmax_loss(blocks, point, balanced, with_curvature)
-            pull = penalties * point
-            scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
-            return _Measurement(float(value) + _dot(pull, point) / 2, gradient + pull, scale)
-
-        start = np.zeros((len(examples.classes), len(penalties)))
-        solution = _minimize(measure, start, self.tolerance, self.max_iterations)
+        balanced = self.weighting == BALANCED
+        rows = examples.rows if balanced else examples.rows.withColumn("weight", F.lit(1.0))
+        start = self._starting_point(examples, rows, examples.n_rows)
+        solution = self._search(examples.blocks(), balanced, start)
         if not solution.converged:
             log.warning(
                 "Level %s has not converged in %d iterations", examples.level, solution.iterations
@@ -196,3 +215,33 @@ class Logistic:
         """The solution as a model."""
         solution = self.solve(examples)
         return LogisticModel(solution.coefficients, solution.objective)
+
+    def _starting_point(self, examples: LevelExamples, rows: DataFrame, n_rows: int) -> np.ndarray:
+        """Zeros for few weighted rows; for many, a rough solution for a draw of them."""
+        if n_rows <= MAX_COLD_START_ROWS:
+            return np.zeros((len(examples.classes), examples.n_features + 1))
+        drawn, n_drawn = _thinned(rows), n_rows // THINNING
+        start = self._starting_point(examples, drawn, n_drawn)
+        n_tasks = max(1, n_drawn // MIN_ROWS_PER_TASK)
+        blocks = sparse_blocks(drawn.coalesce(n_tasks), examples.n_features)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # Equal rows without an id share a key, so a draw can miss them all.
+            if not blocks.count():
+                return start
+            iterations = min(self.max_iterations, MAX_START_ITERATIONS)
+            rough = replace(self, tolerance=START_TOLERANCE, max_iterations=iterations)
+            return rough._search(blocks, True, start).coefficients
+        finally:
+            blocks.unpersist()
+
+    def _search(self, blocks: RDD[Block], weighted: bool, start: np.ndarray) -> Solution:
+        penalties = np.append(np.full(start.shape[1] - 1, 1 / self.c), 0.0)
+
+        def measure(point: np.ndarray, with_curvature: bool) -> _Measurement:
+            value, gradient, *curvature = softmax_loss(blocks, point, weighted, with_curvature)
+            pull = penalties * point
+            scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
+            return _Measurement(float(value) + _dot(pull, point) / 2, gradient + pull, scale)
+
+        return _minimize(measure, start, self.tolerance, self.max_iterations)
