@@ -62,7 +62,7 @@ class RollingScorer:
         """Score and store the messages of one batch that have no prediction yet."""
         version = self._registry.serving_version()
         unscored = spread(self._predictions.unseen(messages, "message_id"))
-        scored = round_confidences(answer(unscored, self._load_version(version)))
+        scored = round_confidences(answer(unscored, self._load_version(version).in_batches()))
         self._predictions.append(scored.withColumn("version", F.lit(version)), load_id)
 
     def read(self) -> DataFrame:
