@@ -66,7 +66,7 @@ def serve_and_review(
     and in `quarantine` the reviews of messages that were never served. A rerun replaces them all.
     """
     version = registry.serving_version()
-    log = answer(distinct_messages(messages), registry.load(version)).select(
+    log = answer(distinct_messages(messages), registry.load(version).in_batches()).select(
         "message_id",
         utc_week("sent_at").alias("week_start"),
         *ANSWER_COLUMNS,
