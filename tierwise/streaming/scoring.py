@@ -31,7 +31,7 @@ class MessageClassifier:
 
     def job(self, messages: DataFrame) -> StreamJob:
         """The job that classifies a stream with the version that is serving now."""
-        classified = classify(messages, self._registry.load(), self._registry.name)
+        classified = classify(messages, self._registry.load().in_batches(), self._registry.name)
         stamped = classified.withColumn("prediction_timestamp_utc", F.current_timestamp())
         return StreamJob.to_table(stamped, f"{self._folder}/answers", f"{self._folder}/checkpoint")
 
