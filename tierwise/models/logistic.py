@@ -151,7 +151,7 @@ def _softmax(margins: Column) -> Column:
 
 
 def _batch_margins(by_feature: np.ndarray) -> Column:
-    """The margins of `features`. A row's entries are added in their order, exactly as in SQL."""
+    """The margins of `vector`. A row's entries are added in their order, exactly as in SQL."""
 
     @F.arrow_udf("array<double>")
     def margins(vectors: pa.Array) -> pa.Array:
@@ -166,7 +166,7 @@ def _batch_margins(by_feature: np.ndarray) -> Column:
         return pa.ListArray.from_arrays(bounds, sums[np.argsort(longest_first)].ravel())
 
     # The mark keeps the optimizer from copying the call into each level that uses its result.
-    return margins.asNondeterministic()("features")
+    return margins.asNondeterministic()("vector")
 
 
 @dataclass(frozen=True)
@@ -189,8 +189,10 @@ class LogisticModel:
         """Add the softmax `probability` of each class, and the largest as `prediction`."""
         if self.batched:
             ship_library(rows.sparkSession)
-            scored = rows.withColumn("margins", _batch_margins(self.coefficients.T.copy()))
-            return with_prediction(scored, _softmax(F.col("margins"))).drop("margins")
+            # The generator keeps nested lambdas out of the call, where Spark cannot plan them.
+            given = rows.withColumn("vector", F.explode(F.array("features")))
+            scored = given.withColumn("margins", _batch_margins(self.coefficients.T.copy()))
+            return with_prediction(scored, _softmax(F.col("margins"))).drop("vector", "margins")
 
         def add(margins: Column, entry: Column) -> Column:
             slopes = self.by_feature()[entry["index"]]
