@@ -4,8 +4,9 @@ Spark ML's own fit divides each feature by its standard deviation even when aske
 standardise. Rare terms have almost none, so their penalty dominates the search, and TF-IDF input
 takes hundreds of passes. Scaling each step by the curvature of loss and penalty together reaches
 the same optimum in a few dozen. More rows outweigh the penalty and would need more passes, so the
-search over a large table starts from the optimum of a part of it. The model scores by SQL
-expressions or, with the same results, in Arrow batches.
+search over a large table starts from the optimum of a part of it, and allows for the correlation
+of the features there. The model scores by SQL expressions or, with the same results, in Arrow
+batches.
 """
 
 import logging
@@ -32,6 +33,7 @@ from tierwise.models.examples import (
     require_weighting,
 )
 from tierwise.models.softmax_loss import softmax_loss
+from tierwise.models.whitening import inverse_correlation
 from tierwise.runtime import filesystem
 from tierwise.runtime.shipping import ship_library
 
@@ -56,6 +58,13 @@ class _Measurement(NamedTuple):
     scale: Callable[[np.ndarray], np.ndarray] | None
 
 
+class _Start(NamedTuple):
+    """Where a search begins and, if a draw has shown it, the features' inverse correlation."""
+
+    coefficients: np.ndarray
+    whitening: np.ndarray | None = None
+
+
 class Solution(NamedTuple):
     """One row of coefficients per class, ending in its intercept, and the objective there."""
 
@@ -69,16 +78,27 @@ def _dot(left: np.ndarray, right: np.ndarray) -> float:
     return float(np.einsum("ij,ij->", left, right))
 
 
-def _curvature_scaling(sums: np.ndarray, squares: np.ndarray, penalty: float) -> Callable:
-    """An inverse Hessian that is diagonal once each class's features are centred."""
+def _centred(by_class: np.ndarray) -> np.ndarray:
+    """Without the part that all classes share, which changes no probability."""
+    return by_class - by_class.mean(axis=0)
+
+
+def _curvature_scaling(
+    sums: np.ndarray, squares: np.ndarray, penalty: float, whitening: np.ndarray | None
+) -> Callable:
+    """An inverse Hessian that is diagonal once each class's features are centred and whitened."""
     totals = sums[:, -1:]
     means = sums[:, :-1] / totals
     curvature = squares[:, :-1] - totals * means**2 + penalty
 
     def scale(gradient: np.ndarray) -> np.ndarray:
         slopes = (gradient[:, :-1] - gradient[:, -1:] * means) / curvature
+        if whitening is not None:
+            spread = np.sqrt(curvature)
+            slopes = (slopes * spread).astype(whitening.dtype) @ whitening / spread
         intercepts = gradient[:, -1:] / totals - (slopes * means).sum(axis=1, keepdims=True)
-        return np.hstack([slopes, intercepts])
+        step = np.hstack([slopes, intercepts])
+        return step if whitening is None else _centred(step)
 
     return scale
 
@@ -248,32 +268,40 @@ class Logistic:
         solution = self.solve(examples)
         return LogisticModel(solution.coefficients, solution.objective)
 
-    def _starting_point(self, examples: LevelExamples, rows: DataFrame, n_rows: int) -> np.ndarray:
+    def _starting_point(self, examples: LevelExamples, rows: DataFrame, n_rows: int) -> _Start:
         """Zeros for few weighted rows; for many, a rough solution for a draw of them."""
         if n_rows <= MAX_COLD_START_ROWS:
-            return np.zeros((len(examples.classes), examples.n_features + 1))
+            return _Start(np.zeros((len(examples.classes), examples.n_features + 1)))
         drawn, n_drawn = _thinned(rows), n_rows // THINNING
         start = self._starting_point(examples, drawn, n_drawn)
         n_tasks = max(1, n_drawn // MIN_ROWS_PER_TASK)
         blocks = sparse_blocks(drawn.coalesce(n_tasks), examples.n_features)
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # Equal rows without an id share a key, so a draw can miss them all.
-            if not blocks.count():
-                return start
-            iterations = min(self.max_iterations, MAX_START_ITERATIONS)
-            rough = replace(self, tolerance=START_TOLERANCE, max_iterations=iterations)
-            return rough._search(blocks, True, start).coefficients
+            return self._improved(start, blocks, n_drawn, examples.n_rows)
         finally:
             blocks.unpersist()
 
-    def _search(self, blocks: RDD[Block], weighted: bool, start: np.ndarray) -> Solution:
-        penalties = np.append(np.full(start.shape[1] - 1, 1 / self.c), 0.0)
+    def _improved(self, start: _Start, draw: RDD[Block], n_drawn: int, n_rows: int) -> _Start:
+        """A rough solution for a draw. The smallest draw gives the whitening for all rows."""
+        # Equal rows without an id share a key, so a draw can miss them all.
+        if not draw.count():
+            return start
+        iterations = min(self.max_iterations, MAX_START_ITERATIONS)
+        rough = replace(self, tolerance=START_TOLERANCE, max_iterations=iterations)
+        found = _centred(rough._search(draw, True, start).coefficients)
+        if n_drawn > MAX_COLD_START_ROWS:
+            return _Start(found, start.whitening)
+        return _Start(found, inverse_correlation(draw, found, n_drawn / n_rows / self.c))
+
+    def _search(self, blocks: RDD[Block], weighted: bool, start: _Start) -> Solution:
+        coefficients, whitening = start
+        penalties = np.append(np.full(coefficients.shape[1] - 1, 1 / self.c), 0.0)
 
         def measure(point: np.ndarray, with_curvature: bool) -> _Measurement:
             value, gradient, *curvature = softmax_loss(blocks, point, weighted, with_curvature)
             pull = penalties * point
-            scale = _curvature_scaling(*curvature, 1 / self.c) if curvature else None
+            scale = _curvature_scaling(*curvature, 1 / self.c, whitening) if curvature else None
             return _Measurement(float(value) + _dot(pull, point) / 2, gradient + pull, scale)
 
-        return _minimize(measure, start, self.tolerance, self.max_iterations)
+        return _minimize(measure, coefficients, self.tolerance, self.max_iterations)

@@ -5,6 +5,7 @@ lookup of whole dense rows and one batched multiplication, both within the proce
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -79,14 +80,31 @@ class SparseMatrix(NamedTuple):
         """The product with a matrix that has a row per column of this one."""
         return self.by_row.multiply(self.columns, self.values, dense)
 
+    def _row_widths(self) -> np.ndarray:
+        """The cells of each row that has any, from the longest down."""
+        heights, widths = np.array(self.by_row.shapes, np.int64).reshape(-1, 2).T
+        return np.repeat(widths, heights)
+
     def transposed_times(self, dense: np.ndarray) -> np.ndarray:
         """The product of the transpose with a matrix that has a row per row of this one."""
-        heights, widths = np.array(self.by_row.shapes, np.int64).reshape(-1, 2).T
-        row_of = np.repeat(self.by_row.lines[: heights.sum()], np.repeat(widths, heights))
+        widths = self._row_widths()
+        row_of = np.repeat(self.by_row.lines[: len(widths)], widths)
         pointers = self.pointers.astype(np.intp)
         rows, values = (part.take(pointers, mode="clip") for part in (row_of, self.values))
         return self.by_column.multiply(rows, values, dense)
 
+    def dense_rows(self, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows at a time: their numbers, and all their values at single precision."""
+        widths = self._row_widths()
+        cells = np.flatnonzero(self.values != 0)
+        places = np.repeat(np.arange(len(widths)), widths)[cells]
+        for start in range(0, len(self.by_row.lines), at_once):
+            rows = self.by_row.lines[start : start + at_once]
+            part = slice(*np.searchsorted(places, [start, start + at_once]))
+            dense = np.zeros((len(rows), len(self.by_column.lines)), np.float32)
+            dense[places[part] - start, self.columns[cells[part]]] = self.values[cells[part]]
+            yield rows, dense
+
     def squared(self) -> Self:
         """The matrix of the squares of all values."""
         return self._replace(values=self.values**2)

@@ -1,7 +1,7 @@
 """A complete model: the desk's wording, a vocabulary and the cascade fitted on it."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +23,8 @@ class TicketModel:
     cascade: FittedCascade
 
     def in_batches(self) -> "TicketModel":
-        """The same model for large tables, as `FittedCascade.in_batches` gives it."""
-        return replace(self, cascade=self.cascade.in_batches())
+        """The same model for large tables: it counts terms and scores in Arrow batches."""
+        return TicketModel(self.desk, self.vocabulary.in_batches(), self.cascade.in_batches())
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add `<level>_pred` and `<level>_conf` to rows with `text_combined`."""
@@ -67,8 +67,9 @@ def fit_features(
     """The vocabulary of labelled documents, and their labels and vectors as a stored table."""
     identity = ["row_id"] if "row_id" in documents.columns else []
     labelled = documents.select(*identity, "text_combined", *levels)
-    vocabulary = Vocabulary.fit(labelled, settings.vocabulary)
-    return vocabulary, scratch.table(vocabulary.vectorize(labelled).drop("text_combined"))
+    vocabulary = Vocabulary.fit(labelled, settings.vocabulary, in_batches=True)
+    vectors = vocabulary.in_batches().vectorize(labelled)
+    return vocabulary, scratch.table(vectors.drop("text_combined"))
 
 
 def fit_models(

@@ -1,7 +1,7 @@
 """The TF-IDF vocabulary: fitted by aggregation, applied row by row without a shuffle."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from tierwise.functions.arrays import (
 )
 from tierwise.functions.strings import evaluate_once
 from tierwise.functions.terms import terms_of_words, words
+from tierwise.operators.term_batches import count_known_terms
 from tierwise.operators.term_counts import ELIGIBLE, term_statistics
 from tierwise.runtime import filesystem
 from tierwise.runtime.sizing import collect_bounded, local_frame
@@ -46,20 +47,25 @@ class Vocabulary:
     """The terms that are features, in index order.
 
     There are never more than `settings.max_terms`, which makes a vocabulary safe to broadcast.
-    All methods take frames with a `text_combined` column, batch or streaming.
+    All methods take frames with a `text_combined` column, batch or streaming. A `batched`
+    vocabulary counts terms in Arrow batches, which needs Python workers but suits large tables.
     """
 
     entries: tuple[Term, ...]
     settings: VocabularySettings = VocabularySettings()
+    batched: bool = False
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, settings: VocabularySettings = VocabularySettings()
+        cls,
+        documents: DataFrame,
+        settings: VocabularySettings = VocabularySettings(),
+        in_batches: bool = False,
     ) -> "Vocabulary":
         """The most frequent terms that are neither too rare nor too common, with smoothed IDF."""
         n_documents = documents.count()
         most_frequent = (
-            term_statistics(documents, n_documents, settings)
+            term_statistics(documents, n_documents, settings, in_batches)
             .where(F.col("status") == ELIGIBLE)
             .orderBy(F.desc("total_count"), "term")
             .limit(settings.max_terms)
@@ -110,13 +116,22 @@ class Vocabulary:
         """One row per term."""
         return local_frame(spark, self.entries, SCHEMA)
 
+    def in_batches(self) -> "Vocabulary":
+        """The same vocabulary for large tables."""
+        return replace(self, batched=True)
+
+    @property
+    def _known(self) -> list[str]:
+        return [entry.term for entry in self.entries] or [""]
+
     @cached_property
     def _counter(self) -> CountVectorizerModel:
-        known = [entry.term for entry in self.entries] or [""]
-        return CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="counts")
+        return CountVectorizerModel.from_vocabulary(self._known, "terms", outputCol="counts")
 
     def count_terms(self, documents: DataFrame) -> DataFrame:
         """Add the number of all words, `n_words`, and the sparse `counts` of the known terms."""
+        if self.batched:
+            return count_known_terms(documents, self._known, self.settings)
         tokens = F.col("tokens")
         listed = documents.withColumn("tokens", words("text_combined")).select(
             *documents.columns,

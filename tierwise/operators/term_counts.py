@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierwise.config import ROOT_LEVEL, VocabularySettings
 from tierwise.functions.terms import terms, word_count
+from tierwise.operators.term_batches import count_all_terms
 from tierwise.runtime.workspace import checkpoint
 
 ELIGIBLE = "eligible"
@@ -19,10 +20,8 @@ DISTINCT_SKETCH_BITS = 14
 SKETCH_MERGE_GROUPS = 256
 
 
-def term_statistics(
-    documents: DataFrame, n_documents: int, settings: VocabularySettings = VocabularySettings()
-) -> DataFrame:
-    """Per term of `text_combined`: its documents, its occurrences and whether it is eligible.
+def _count_terms(documents: DataFrame, settings: VocabularySettings) -> DataFrame:
+    """Per term of `text_combined`, its documents and its occurrences.
 
     Each document lists its distinct terms and then all occurrences. Counting the two parts
     separately gives both frequencies from one aggregation that shuffles only partial counts.
@@ -34,10 +33,23 @@ def term_statistics(
         F.size("distinct_terms").alias("n_distinct"),
         F.concat("distinct_terms", "terms").alias("entries"),
     ).select("n_distinct", F.posexplode("entries").alias("place", "term"))
-    counts = entries.groupBy("term").agg(
+    return entries.groupBy("term").agg(
         F.count_if(F.col("place") < F.col("n_distinct")).alias("doc_freq"),
         F.count_if(F.col("place") >= F.col("n_distinct")).alias("total_count"),
     )
+
+
+def term_statistics(
+    documents: DataFrame,
+    n_documents: int,
+    settings: VocabularySettings = VocabularySettings(),
+    in_batches: bool = False,
+) -> DataFrame:
+    """Per term of `text_combined`: its documents, its occurrences and whether it is eligible.
+
+    Counting `in_batches` needs Python workers, but is faster on large tables.
+    """
+    counts = (count_all_terms if in_batches else _count_terms)(documents, settings)
     max_doc_freq = math.floor(n_documents * Fraction(str(settings.max_doc_share)))
     status = (
         F.when(F.col("doc_freq") < settings.min_doc_freq, "too_rare")
