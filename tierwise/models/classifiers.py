@@ -4,13 +4,14 @@ import importlib
 from dataclasses import dataclass
 from typing import Protocol, Self
 
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.functions.arrays import dense_values, named_vector, vector_size
+from tierwise.functions.arrays import named_vector, vector_size
 from tierwise.models.examples import LevelExamples
 from tierwise.runtime import filesystem
 
@@ -61,13 +62,19 @@ def import_class(path: str) -> type:
 
 
 def with_ml_vectors(rows: DataFrame) -> DataFrame:
-    """The rows with their `features` as Spark ML's vectors, which the assembler makes sparse."""
+    """The rows with their `features` as Spark ML's sparse vectors, to which SQL cannot cast."""
     size = vector_size(rows, "features")
-    dense = named_vector(array_to_vector(dense_values(F.col("features"), size)), "dense", size)
-    assembler = VectorAssembler(inputCols=["dense"], outputCol="assembled")
-    return assembler.transform(rows.select("*", dense)).select(
-        *rows.drop("features").columns, named_vector(F.col("assembled"), "features", size)
-    )
+
+    @F.arrow_udf(VectorUDT())
+    def as_ml_vector(stored: pa.Array) -> pa.Array:
+        return stored
+
+    sparse = F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size")
+    stored = F.struct(*sparse, "features.indices", "features.values")
+    # The generator evaluates `features` once and keeps its nested lambdas out of the call.
+    given = rows.withColumn("features", F.explode(F.array("features")))
+    vector = as_ml_vector.asNondeterministic()(stored)
+    return given.select(*rows.drop("features").columns, named_vector(vector, "features", size))
 
 
 @dataclass(frozen=True)
