@@ -9,11 +9,11 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.models.sparse_products import SparseMatrix
+from tierwise.models.sparse_products import SomeColumns, SparseMatrix
 from tierwise.runtime.shipping import ship_library
 
 # Some rows' features, labels and weights.
-Block = tuple[SparseMatrix, np.ndarray, np.ndarray]
+Block = tuple[SparseMatrix | SomeColumns, np.ndarray, np.ndarray]
 
 
 def compress(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -23,6 +23,17 @@ def compress(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return offsets - offsets[0], indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
+def with_intercept(vectors: pa.StructArray, n_features: int) -> SparseMatrix:
+    """The vectors as a matrix, with one more feature that is always 1."""
+    offsets, indices, values = compress(vectors)
+    return SparseMatrix.of(
+        offsets + np.arange(len(offsets)),
+        np.insert(indices, offsets[1:], n_features),
+        np.insert(values, offsets[1:], 1.0),
+        n_features + 1,
+    )
+
+
 def sparse_blocks(examples: DataFrame, n_features: int) -> RDD[Block]:
     """Rows of `features`, `label` and `weight`, with one more feature that is always 1.
 
@@ -31,13 +42,7 @@ def sparse_blocks(examples: DataFrame, n_features: int) -> RDD[Block]:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            offsets, indices, values = compress(batch["features"])
-            features = SparseMatrix.of(
-                offsets + np.arange(len(offsets)),
-                np.insert(indices, offsets[1:], n_features),
-                np.insert(values, offsets[1:], 1.0),
-                n_features + 1,
-            )
+            features = with_intercept(batch["features"], n_features)
             block = features, batch["label"].to_numpy(), batch["weight"].to_numpy()
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 

@@ -15,6 +15,7 @@ from tierwise.config import LEVELS, MISSING
 from tierwise.functions.arrays import literal_array, named_vector, sparse_vector, vector_size
 from tierwise.functions.strings import evaluate_once
 from tierwise.models.blocks import Block, sparse_blocks
+from tierwise.models.shared_blocks import SharedBlocks
 from tierwise.operators.labels import class_sizes
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ class LevelExamples:
 
     def __post_init__(self) -> None:
         self._blocks: dict[Hashable, RDD[Block]] = {}
+        self._shared: tuple[SharedBlocks, int] | None = None
         self._lock = threading.Lock()
 
     @property
@@ -60,9 +62,19 @@ class LevelExamples:
         """The number of rows."""
         return sum(self.class_sizes.values())
 
+    def share(self, blocks: SharedBlocks, place: int) -> None:
+        """Take the blocks from those of several levels, among which this one has that place."""
+        self._shared = blocks, place
+
     def blocks(self) -> RDD[Block]:
         """The rows as NumPy blocks, in one cache that all fits share until `release`."""
-        return self.blocks_of(None, self.rows)
+        if self._shared is None:
+            return self.blocks_of(None, self.rows)
+        with self._lock:
+            if None not in self._blocks:
+                (shared, place), weights = self._shared, _class_weights(self.class_sizes)
+                self._blocks[None] = shared.of_level(place, self.n_features, weights)
+            return self._blocks[None]
 
     def blocks_of(self, name: Hashable, rows: DataFrame) -> RDD[Block]:
         """Some of the rows as blocks, in one cache for all fits that give them the same name."""
@@ -77,6 +89,8 @@ class LevelExamples:
         with self._lock:
             while self._blocks:
                 self._blocks.popitem()[1].unpersist()
+            if self._shared is not None:
+                self._shared[0].release()
 
 
 @contextmanager
@@ -110,10 +124,19 @@ def with_features(rows: DataFrame, parent_classes: Mapping[str, Sequence[str]])
     return rows.select("*", named_vector(features, "features", size))
 
 
+def _class_weights(sizes: dict[str, int]) -> list[float]:
+    """Per class, the weight of a row that gives every class the same total."""
+    n_rows = sum(sizes.values())
+    return [n_rows / (len(sizes) * size) for size in sizes.values()]
+
+
+def _in_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    return rows.coalesce(max(2, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+
+
 def _balanced(rows: DataFrame, level: str, sizes: dict[str, int]) -> DataFrame:
     """The rows as examples, in which every class has the same total weight."""
-    n_rows = sum(sizes.values())
-    weights = literal_array([n_rows / (len(sizes) * size) for size in sizes.values()], "double")
+    weights = literal_array(_class_weights(sizes), "double")
     index = _class_index(level, list(sizes))
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
     identity = ["row_id"] if "row_id" in rows.columns else ["features", level]
@@ -123,7 +146,20 @@ def _balanced(rows: DataFrame, level: str, sizes: dict[str, int]) -> DataFrame:
         F.get(weights, index).alias("weight"),
         F.xxhash64(*identity).alias("key"),
     )
-    return examples.coalesce(max(2, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    return _in_tasks(examples, sum(sizes.values()))
+
+
+def _share_blocks(
+    rows: DataFrame, levels: Sequence[LevelExamples], sizes: Mapping[str, dict[str, int]]
+) -> None:
+    """Let the levels keep one copy of the features between them."""
+    lowest = levels[-1]
+    featured = with_features(rows, {parent: list(sizes[parent]) for parent in lowest.parents})
+    indices = [_class_index(each.level, each.classes) for each in levels]
+    n_rows = max(each.n_rows for each in levels)
+    blocks = SharedBlocks(_in_tasks(featured, n_rows), indices, lowest.n_features)
+    for place, examples in enumerate(levels):
+        examples.share(blocks, place)
 
 
 def level_examples(
@@ -151,4 +187,7 @@ def level_examples(
             examples = _balanced(with_features(known, parents), level, sizes[level])
         return LevelExamples(level, sizes[level], tuple(parents), n_features, examples)
 
-    return [prepare(level) for level in levels]
+    prepared = [prepare(level) for level in levels]
+    if len(learning := [examples for examples in prepared if examples.rows is not None]) > 1:
+        _share_blocks(rows, learning, sizes)
+    return prepared

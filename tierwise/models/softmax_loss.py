@@ -19,7 +19,7 @@ def _block_sums(
     coefficients: np.ndarray, balanced: bool, with_curvature: bool, block: Block
 ) -> list:
     features, labels, weights = block
-    weights = weights if balanced else np.ones_like(weights)
+    weights = weights if balanced else np.sign(weights)
     truth = np.arange(len(labels)), labels
 
     margins = features.times(coefficients.T)
@@ -47,9 +47,9 @@ def softmax_loss(
 ) -> list:
     """The loss and its gradient, for one row of coefficients per class that ends in the intercept.
 
-    Unless `balanced`, every row weighs 1. `with_curvature` adds two more matrices: the sums of the
-    features and of their squares, with each row weighted by the loss's second derivative for that
-    class.
+    Unless `balanced`, every row that has a weight weighs 1. `with_curvature` adds two more
+    matrices: the sums of the features and of their squares, with each row weighted by the loss's
+    second derivative for that class.
     """
     depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), MAX_FAN_IN))
     sums = blocks.map(partial(_block_sums, coefficients, balanced, with_curvature))

@@ -108,3 +108,28 @@ class SparseMatrix(NamedTuple):
     def squared(self) -> Self:
         """The matrix of the squares of all values."""
         return self._replace(values=self.values**2)
+
+
+class SomeColumns(NamedTuple):
+    """The chosen columns of a matrix, which multiply like a matrix of their own."""
+
+    whole: SparseMatrix
+    chosen: np.ndarray
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has a row per chosen column."""
+        padded = np.zeros((len(self.whole.by_column.lines), dense.shape[1]))
+        padded[self.chosen] = dense
+        return self.whole.times(padded)
+
+    def transposed_times(self, dense: np.ndarray) -> np.ndarray:
+        """The product of the transpose with a matrix that has a row per row of this one."""
+        return self.whole.transposed_times(dense)[self.chosen]
+
+    def dense_rows(self, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows at a time: their numbers, and their chosen values at single precision."""
+        return ((rows, dense[:, self.chosen]) for rows, dense in self.whole.dense_rows(at_once))
+
+    def squared(self) -> Self:
+        """The matrix of the squares of all values."""
+        return self._replace(whole=self.whole.squared())
