@@ -34,11 +34,13 @@ class Noise(NamedTuple):
 
     If `hints` are given, every match contains one of them. A substring search is far cheaper
     than a regular expression, so texts without a hint skip the pattern. Hints leave out the
-    letters that have `CASE_VARIANTS`.
+    letters that have `CASE_VARIANTS`. A pattern with a look-behind of its own needs an equal one
+    without it, `for_ascii`.
     """
 
     pattern: str
     hints: tuple[str, ...] = ()
+    for_ascii: str | None = None
 
 
 REPLY_PREFIXES = Noise(rf"(?=[swyfr])(?:sv|wg|ynt|fwd?|{WORD_START}re?)\s*:", (":",))
@@ -59,7 +61,11 @@ def _content_noise(desk: Desk) -> list[Noise]:
         Noise(whole_words(*MONTHS.split(), *SHORT_MONTHS.split(), *WEEKDAYS.split())),
         Noise(r"\d\d[:.]\d\d"),
         Noise(rf"{address}|\*{{5}}\([a-zA-Z]+\)", (caseless_hint(desk.address_mask), "*")),
-        Noise(rf"dear(?: (?:customer|user)|(?<=^dear){WORD_END})", ("dear",)),
+        Noise(
+            rf"dear(?: (?:customer|user)|(?<=^dear){WORD_END})",
+            ("dear",),
+            for_ascii=rf"dear (?:customer|user)|^dear{WORD_END}",
+        ),
         Noise(whole_words("hello", "hallo", "hi", "good morning")),
         Noise(
             "thank you(?: very (?:much|kindly)| for (?:your )?"
@@ -82,6 +88,19 @@ def _ignoring_case(noise: Noise) -> Noise:
     return noise._replace(pattern=pattern)
 
 
+def ascii_patterns(desk: Desk) -> list[str]:
+    """What `clean_content` blanks out of ASCII text, for RE2, which cannot look around."""
+
+    def rewritten(noise: Noise) -> str:
+        pattern = noise.for_ascii or noise.pattern
+        # A look-ahead at the start only saves time.
+        pattern = re.sub(r"^\(\?=[^)]*\)", "", _ignoring_case(Noise(pattern)).pattern)
+        pattern = pattern.replace(WORD_START, r"\b").replace(WORD_END, r"\b")
+        return re.sub(r"\\.", lambda it: "[[:space:]]" if it[0] == r"\s" else it[0], pattern)
+
+    return [rewritten(noise) for noise in _content_noise(desk)]
+
+
 def _blank_out(text: Column, noise: Noise) -> Column:
     pattern = f"(?U){noise.pattern}"
     if not noise.hints:

@@ -7,20 +7,32 @@ from tierwise.config import LEVELS, ROOT_LEVEL, Desk
 from tierwise.functions.cleaning import clean_content, clean_summary, combine_texts
 from tierwise.functions.strings import is_blank
 from tierwise.functions.terms import word_count
+from tierwise.operators.cleaning_batches import CLEANED_BODY, with_cleaned_body
 from tierwise.operators.dedup import dedup_passages
 from tierwise.runtime.sizing import spread
 
 
-def with_training_text(deduped: DataFrame, desk: Desk = Desk()) -> DataFrame:
+def with_training_text(
+    deduped: DataFrame, desk: Desk = Desk(), in_batches: bool = False
+) -> DataFrame:
     """Add `cleaned_summary` and `text_combined` to mails that have their `deduped_content`."""
-    return deduped.withColumn("cleaned_summary", clean_summary("ticket_summary")).withColumn(
-        "text_combined", combine_texts("cleaned_summary", clean_content("deduped_content", desk))
+    if in_batches:
+        cleaned = with_cleaned_body(deduped, "deduped_content", desk)
+    else:
+        cleaned = deduped.withColumn(CLEANED_BODY, clean_content("deduped_content", desk))
+    return (
+        cleaned.withColumn("cleaned_summary", clean_summary("ticket_summary"))
+        .withColumn("text_combined", combine_texts("cleaned_summary", CLEANED_BODY))
+        .drop(CLEANED_BODY)
     )
 
 
-def build_corpus(tickets: DataFrame, desk: Desk = Desk()) -> DataFrame:
-    """Tidied tickets as labelled training texts: de-duplicated, cleaned and combined."""
-    return with_training_text(dedup_passages(tickets, desk), desk).select(
+def build_corpus(tickets: DataFrame, desk: Desk = Desk(), in_batches: bool = False) -> DataFrame:
+    """Tidied tickets as labelled training texts: de-duplicated, cleaned and combined.
+
+    Cleaning `in_batches` needs Python workers, but is faster on large tables.
+    """
+    return with_training_text(dedup_passages(tickets, desk), desk, in_batches).select(
         "row_id",
         "ticket_id",
         F.col("cleaned_summary").alias("ticket_summary"),

@@ -77,7 +77,7 @@ def split_corpus(tickets: DataFrame, settings: Settings = Settings()) -> SplitCo
     """Clean tidied tickets once and divide them. The split needs no text, so both run at once."""
     corpus, assign_sides = run_together(
         tickets.sparkSession,
-        lambda: materialize(build_corpus(tickets, settings.desk)),
+        lambda: materialize(build_corpus(tickets, settings.desk, in_batches=True)),
         lambda: plan_split(tickets, settings.split),
     )
     return SplitCorpus(corpus.transform(assign_sides))
