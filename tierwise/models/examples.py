@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tierwise.config import LEVELS, MISSING
 from tierwise.functions.arrays import literal_array, named_vector, sparse_vector, vector_size
-from tierwise.functions.strings import evaluate_once
 from tierwise.models.blocks import Block, sparse_blocks
 from tierwise.models.shared_blocks import SharedBlocks
 from tierwise.operators.labels import class_sizes
@@ -123,14 +122,15 @@ def with_features(rows: DataFrame, parent_classes: Mapping[str, Sequence[str]])
     """Add `features`: the text features, then a one-hot block for each parent label column."""
     text, size, hot = F.col("text_features"), vector_size(rows, "text_features"), []
     for column, classes in parent_classes.items():
-        hot.append(_class_index(column, classes) + size)
+        hot.append(F.coalesce(_class_index(column, classes) + size, F.lit(-1)))
         size += len(classes)
 
-    def extended(indices: Column) -> Column:
+    features = text
+    if hot:
+        # Within a lambda, Spark would box every value that it copies.
+        indices = F.array_remove(F.array(*hot), -1)
         ones = F.array_repeat(F.lit(1.0), F.size(indices))
-        return sparse_vector(F.concat(text["indices"], indices), F.concat(text["values"], ones))
-
-    features = evaluate_once(F.array_compact(F.array(*hot)), extended) if hot else text
+        features = sparse_vector(F.concat(text["indices"], indices), F.concat(text["values"], ones))
     return rows.select("*", named_vector(features, "features", size))
 
 
