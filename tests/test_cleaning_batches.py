@@ -45,3 +45,16 @@ def test_a_corpus_is_the_same_in_batches(spark, odd_dir):
     in_sql, in_batches = (build_corpus(tickets, in_batches=choice) for choice in (False, True))
     assert in_batches.dtypes == in_sql.dtypes
     assert sorted(in_batches.collect()) == sorted(in_sql.collect())
+
+
+def test_a_model_of_all_rows_learns_from_bodies_cleaned_in_batches(spark, odd_dir, monkeypatch):
+    calls = []
+
+    def recording(*given):
+        calls.append(given)
+        return with_cleaned_body(*given)
+
+    monkeypatch.setattr("tierwise.operators.corpus.with_cleaned_body", recording)
+    monkeypatch.setattr(inputs, "fit_model", lambda documents, _: sorted(documents.collect()))
+    learnt_from = inputs.model_of_all_rows(spark, odd_dir, inputs.CONVERGED_LOGISTIC)
+    assert learnt_from == sorted(inputs.corpus(spark, odd_dir).collect()) and len(calls) == 1
